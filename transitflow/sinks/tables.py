@@ -40,9 +40,29 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame:
     return df
 
 
+def has_data(spark: SparkSession, path: str) -> bool:
+    """True when a stored table has at least one data file (an empty write leaves none)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return False
+    files = fs.listFiles(hpath, True)
+    while files.hasNext():
+        name = files.next().getPath().getName()
+        if not name.startswith(("_", ".")):
+            return True
+    return False
+
+
 def partition_counts(spark: SparkSession, path: str, table_name: str,
                      key: str = "service_date") -> DataFrame:
-    """``table_name, service_date, rows`` of a stored table, read back from storage."""
+    """``table_name, service_date, rows`` of a stored table, read back from storage.
+
+    A table that holds no rows gives no rows.
+    """
+    if not has_data(spark, path):
+        return spark.createDataFrame([], "table_name string, service_date date, rows bigint")
     df = read_stored(spark, path)
     return df.groupBy(F.col(key).cast("date").alias("service_date")).agg(
         F.count(F.lit(1)).alias("rows")).select(F.lit(table_name).alias("table_name"), "service_date", "rows")
