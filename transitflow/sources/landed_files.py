@@ -92,11 +92,56 @@ def land_payloads(files: DataFrame, root: str) -> int:
     return written.count()
 
 
+def _list_files(spark: SparkSession, root: str) -> list[str]:
+    """Data files under ``root`` (hidden and marker files left out), via Hadoop's listing."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    out, it = [], fs.listFiles(path, True)
+    while it.hasNext():
+        p = it.next().getPath()
+        if not p.getName().startswith(("_", ".")):
+            out.append(p.toUri().toString())
+    return out
+
+
+_READ_RESULT = T.StructType([T.StructField("path", T.StringType()), T.StructField("bytes", T.LongType()),
+                             T.StructField("content", T.StringType())])
+_READ_RESULT_ARROW = pa.schema([("path", pa.string()), ("bytes", pa.int64()), ("content", pa.string())])
+
+
+def _reader(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    from pyarrow import fs as pafs
+
+    for batch in batches:
+        paths, sizes, texts = [], [], []
+        for uri in batch.column("path").to_pylist():
+            local = uri.removeprefix("file:")
+            if "://" in local:
+                filesystem, inner = pafs.FileSystem.from_uri(uri)
+            else:
+                filesystem, inner = pafs.LocalFileSystem(), local
+            with filesystem.open_input_stream(inner) as stream:
+                data = stream.read()
+            paths.append(uri)
+            sizes.append(len(data))
+            texts.append(data.decode("utf-8"))
+        yield pa.RecordBatch.from_pydict({"path": paths, "bytes": sizes, "content": texts},
+                                         schema=_READ_RESULT_ARROW)
+
+
 def read_landed_payloads(spark: SparkSession, root: str) -> DataFrame:
-    """Stored payloads read back: ``ingest_date, file_name, bytes, content``."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*").load(root)
+    """Stored payloads read back: ``ingest_date, file_name, bytes, content``.
+
+    Spark's file sources skip zero-length files, so the files are listed and
+    then read inside tasks with the same filesystem layer that wrote them;
+    empty payloads come back as empty text.
+    """
+    paths = spark.createDataFrame([(p,) for p in _list_files(spark, root)], "path string")
+    files = paths.repartition(max(1, spark.sparkContext.defaultParallelism)).mapInArrow(_reader, _READ_RESULT)
     return files.select(
-        F.col("ingest_date").cast("date").alias("ingest_date"),
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("length").cast("bigint").alias("bytes"),
-        F.col("content").cast("string").alias("content"))
+        F.to_date(F.regexp_extract("path", r"ingest_date=(\d{4}-\d{2}-\d{2})", 1)).alias("ingest_date"),
+        F.regexp_extract("path", r"([^/]+)$", 1).alias("file_name"),
+        "bytes", "content")
