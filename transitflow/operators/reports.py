@@ -64,17 +64,21 @@ def crowded_trips(average_loads: DataFrame, threshold: float = CROWDED_LOAD) ->
     return average_loads.where(F.col("average_estimated_load") > threshold).select("trip_id").distinct()
 
 
-def selected_timeline(trips: DataFrame, breadcrumbs_of, stops: DataFrame,
-                      chosen_trips: DataFrame) -> DataFrame:
-    """Positioned timeline rows of ``chosen_trips`` only.
+def crowded_trip_rows(trips: DataFrame, stops: DataFrame, threshold: float = CROWDED_LOAD) -> DataFrame:
+    """Trip rows (with route and vehicle) of the crowded trips."""
+    loads = trip_average_load(trips, stops).where(F.col("average_estimated_load") > threshold)
+    return loads.select("trip_id", "route_id", "vehicle_id")
+
+
+def selected_timeline(chosen_trips: DataFrame, breadcrumbs_of, stops: DataFrame) -> DataFrame:
+    """Positioned timeline rows of ``chosen_trips`` (trip rows with route and vehicle) only.
 
     ``breadcrumbs_of(trip_ids)`` builds breadcrumb rows for the given trips;
     building them after the selection keeps the speed windows to those trips.
     """
     ids = chosen_trips.select("trip_id")
-    kept_trips = trips.join(ids, "trip_id", "left_semi")
     kept_stops = stops.join(ids, "trip_id", "left_semi")
-    timeline = trip_timeline(kept_trips, breadcrumbs_of(ids), kept_stops)
+    timeline = trip_timeline(chosen_trips, breadcrumbs_of(ids), kept_stops)
     return positioned(fill_stop_positions(timeline))
 
 

@@ -14,7 +14,7 @@ from transitflow.operators import geo
 from transitflow.operators import reports as rp
 from transitflow.operators.timeline import fill_stop_positions, trip_timeline
 from transitflow.plans import inputs
-from transitflow.session import new_run_dir
+from transitflow.session import ensure_checkpoint_dir, new_run_dir
 from transitflow.sinks.geojson import read_feature_collections, write_feature_collections
 
 
@@ -39,11 +39,21 @@ def run_busiest_vehicle(spark: SparkSession, root: str) -> DataFrame:
     return rp.busiest_vehicle(rp.vehicle_trip_counts(inputs.enriched_trips(spark, root)))
 
 
+def _materialized(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Compute a small selection once and cut its lineage (reliable checkpoint).
+
+    The selection is read by several branches of the report; without this
+    each branch would re-derive the trip table from the raw feeds.
+    """
+    ensure_checkpoint_dir(spark)
+    return df.checkpoint()
+
+
 def busiest_vehicle_track(spark: SparkSession, root: str) -> DataFrame:
     """Positioned timeline rows of the busiest vehicle's trips on routes above 1."""
-    trips = inputs.enriched_trips(spark, root)
-    filled = rp.selected_timeline(trips, inputs.breadcrumbs_of_trips(spark, root), inputs.stops(spark, root),
-                                  rp.busiest_vehicle_trips(trips))
+    chosen = _materialized(spark, rp.busiest_vehicle_trips(inputs.enriched_trips(spark, root)).select(
+        "trip_id", "route_id", "vehicle_id"))
+    filled = rp.selected_timeline(chosen, inputs.breadcrumbs_of_trips(spark, root), inputs.stops(spark, root))
     return rp.busiest_vehicle_track(filled)
 
 
@@ -64,10 +74,9 @@ def run_crowded_trips(spark: SparkSession, root: str) -> DataFrame:
 
 def crowded_trip_tracks(spark: SparkSession, root: str) -> DataFrame:
     """Positioned timeline rows of the crowded trips."""
-    trips = inputs.enriched_trips(spark, root)
     stops = inputs.stops(spark, root)
-    chosen = rp.crowded_trips(rp.trip_average_load(trips, stops))
-    filled = rp.selected_timeline(trips, inputs.breadcrumbs_of_trips(spark, root), stops, chosen)
+    chosen = _materialized(spark, rp.crowded_trip_rows(inputs.enriched_trips(spark, root), stops))
+    filled = rp.selected_timeline(chosen, inputs.breadcrumbs_of_trips(spark, root), stops)
     return rp.crowded_trip_tracks(filled)
 
 
