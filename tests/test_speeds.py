@@ -71,3 +71,62 @@ def test_speeds_do_not_depend_on_partitioning(spark):
     a = sorted(sp.build_breadcrumbs(df).collect())
     b = sorted(sp.build_breadcrumbs(df.repartition(7)).collect())
     assert a == b
+
+
+def _brute_force(rows, infinite):
+    """Row-at-a-time speeds: in-trip (infinite=False) or the original whole-order fill."""
+    def key(r):
+        t = 86400 * 0 + r["act"]
+        return (r["trip"] is None, r["trip"] or 0, t, r["vehicle"] is None, r["vehicle"] or 0, r["seq"])
+    ordered = sorted(rows, key=key)
+    raw = {}
+    prev = None
+    for r in ordered:
+        value = None
+        if r["trip"] is not None and prev is not None and prev["trip"] == r["trip"]:
+            if r["meters"] is not None and prev["meters"] is not None:
+                dm, dt = r["meters"] - prev["meters"], r["act"] - prev["act"]
+                if dt != 0:
+                    value = dm / dt
+                elif infinite and dm != 0:
+                    value = math.inf if dm > 0 else -math.inf
+        raw[r["seq"]] = value
+        prev = r
+    out, nxt, nxt_trip = {}, None, object()
+    for r in reversed(ordered):
+        if not infinite and r["trip"] != nxt_trip:
+            nxt = None
+        if raw[r["seq"]] is not None:
+            nxt = raw[r["seq"]]
+        nxt_trip = r["trip"]
+        v = raw[r["seq"]] if raw[r["seq"]] is not None else nxt
+        if r["trip"] is None and not infinite:
+            v = None
+        out[r["seq"]] = None if v is None else (0.0 if v < 0 else v)
+    return out
+
+
+def test_chunked_speeds_match_brute_force(spark):
+    import random
+
+    rng = random.Random(7)
+    rows = []
+    for seq in range(600):
+        trip = rng.choice([1, 2, 3, 4, None]) if seq % 50 else 5
+        rows.append(dict(seq=seq, trip=trip, act=rng.randrange(0, 6 * 3600, 7),
+                         meters=None if rng.random() < 0.1 else rng.randrange(0, 40000),
+                         vehicle=rng.choice([3001, 3002, None])))
+    df = readings(spark, rows)
+    want = _brute_force(rows, infinite=False)
+    want_ref = _brute_force(rows, infinite=True)
+    # Default: no trip is hot.  hot_trip_rows=20: every trip is split into hour chunks.
+    for hot_trip_rows in (sp.HOT_TRIP_ROWS, 20):
+        got = _by_seq(sp.speeds(df, hot_trip_rows), "speed")
+        assert all((got[s] is None and want[s] is None) or abs(got[s] - want[s]) < 1e-9 for s in want)
+        raw = _by_seq(sp.derive_speed(df, hot_trip_rows), "raw_speed")
+        plain = _by_seq(sp.derive_speed(df), "raw_speed")
+        assert raw == plain
+        got_ref = _by_seq(sp.reference_speeds(df, hot_trip_rows), "speed")
+        for s in want_ref:
+            a, b = got_ref[s], want_ref[s]
+            assert (a is None and b is None) or a == b or abs(a - b) < 1e-9, (hot_trip_rows, s, a, b)

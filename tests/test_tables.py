@@ -106,3 +106,23 @@ def test_report_plans_have_no_python_or_cartesian_steps(spark, sf0001):
     plan = report_jobs.run_busiest_vehicle_track(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in plan
+
+
+def test_stop_positions_same_when_trips_are_split(spark):
+    import random
+
+    rng = random.Random(3)
+    crumbs, stops = [], []
+    for i in range(200):
+        act = rng.randrange(0, 5 * 3600, 3)
+        if rng.random() < 0.6:
+            crumbs.append(dict(seq=i, trip=10 + i % 2, act=act, lat=None if rng.random() < 0.1 else 45.0 + i / 1000))
+        else:
+            stops.append(dict(seq=1000 + i, trip=10 + i % 2, stop_time=act))
+    raw = readings(spark, crumbs)
+    stop_rows = st.build_stops(stop_events(spark, stops))
+    trips = tr.enrich_trips(tr.trips_from_readings(raw), stop_rows)
+    timeline = tl.trip_timeline(trips, sp.build_breadcrumbs(raw), stop_rows)
+    plain = sorted(tuple(r) for r in tl.fill_stop_positions(timeline).collect())
+    split = sorted(tuple(r) for r in tl.fill_stop_positions(timeline, hot_trip_rows=10).collect())
+    assert plain == split

@@ -3,13 +3,22 @@
 A reading's speed is the distance it covered since the previous reading of the
 same trip divided by the time that passed.  Readings of one trip are ordered by
 event time, then vehicle (nulls last), then arrival (``seq``), so that equal
-times still have one defined order.
-
-Plan shape: every window here is partitioned by trip, so the speed chain costs
-one shuffle on the trip id and two sorts (forward for the previous reading,
-reverse for the backfill).  Readings without a trip id get a window partition
-of their own each (keyed by their arrival number) instead of sharing one null
-partition, so a large number of trip-less readings never lands in one task.
+times still have one defined order.  A missing speed takes the next speed of
+the same trip, however far ahead; negative speeds are then clipped to zero.
+
+Plan shape.  The windows are partitioned by trip: one shuffle of the readings
+on the trip id and two sorts (forward for the previous reading, reverse for the
+backfill).  A trip is normally one vehicle's run of one day, but a feed can
+send a sentinel trip id for many readings, so trips with more than
+``hot_trip_rows`` readings are found first (a count per trip, pre-aggregated
+on the map side) and split into *chunks* of one hour of event time.  Chunks
+are contiguous in trip order; what crosses a chunk boundary -- the previous
+reading of a chunk's first row, and the next speed after a chunk's last gap --
+is carried by a small edge table (first and last row of every chunk),
+windowed per trip and joined back.  Only the hot trips' rows feed that extra
+branch, so without hot trips the plan is the plain single-shuffle window.
+Readings without a trip id get no speed; they are spread by a hash of their
+arrival key instead of sharing one null partition.
 """
 
 from __future__ import annotations
@@ -21,6 +30,16 @@ from transitflow.functions.calendar import event_timestamp, operating_date
 
 TRIP = "EVENT_NO_TRIP"
 
+# Width of a chunk of a hot trip, in seconds of event time.
+CHUNK_SECONDS = 3600
+
+# Trips with more readings than this are split into chunks.
+HOT_TRIP_ROWS = 2_000_000
+
+
+def _epoch() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
 
 def with_event_time(readings: DataFrame) -> DataFrame:
     """Add ``tstamp`` (operating day plus ACT_TIME) and ``service_date``."""
@@ -30,53 +49,120 @@ def with_event_time(readings: DataFrame) -> DataFrame:
     })
 
 
-def _trip_key() -> list[Column]:
-    # Trip-less readings each form their own partition: they have no previous
-    # or next reading, and must not pile up in a single null-key partition.
-    return [F.col(TRIP), F.when(F.col(TRIP).isNull(), F.col("seq"))]
+def hot_trips(readings: DataFrame, hot_trip_rows: int = HOT_TRIP_ROWS) -> list:
+    """Trip ids with more than ``hot_trip_rows`` readings (usually none)."""
+    counts = readings.where(F.col(TRIP).isNotNull()).groupBy(TRIP).agg(F.count(F.lit(1)).alias("_n"))
+    return [r[0] for r in counts.where(F.col("_n") > hot_trip_rows).select(TRIP).collect()]
 
 
-def trip_order(reverse: bool = False) -> Window:
-    """Window over one trip's readings in trip order (or its reverse)."""
+def _with_chunk(rows: DataFrame, hot: list) -> DataFrame:
+    hour = F.floor(F.timestamp_diff("SECOND", _epoch(), F.col("tstamp")) / F.lit(CHUNK_SECONDS))
+    chunk = F.when(F.col(TRIP).isNull(), F.xxhash64("seq"))
+    if hot:
+        chunk = chunk.when(F.col(TRIP).isin(hot), hour)
+    return rows.withColumn("_chunk", chunk.otherwise(F.lit(0).cast("bigint")))
+
+
+def chunk_order(reverse: bool = False) -> Window:
+    """Window over one chunk of a trip, in trip order (or its reverse)."""
     if reverse:
         order = [F.col("tstamp").desc_nulls_first(), F.col("VEHICLE_ID").desc_nulls_first(),
                  F.col("seq").desc()]
     else:
         order = [F.col("tstamp").asc_nulls_last(), F.col("VEHICLE_ID").asc_nulls_last(),
                  F.col("seq").asc()]
-    return Window.partitionBy(*_trip_key()).orderBy(*order)
+    return Window.partitionBy(TRIP, "_chunk").orderBy(*order)
+
+
+def _speed(dm: Column, dt: Column, infinite: bool) -> Column:
+    """Metres per second from odometer and clock differences."""
+    speed = F.when(dt != 0, F.try_divide(dm, dt))
+    if infinite:
+        speed = speed.when(dm > 0, F.lit(float("inf"))).when(dm < 0, F.lit(float("-inf")))
+    return F.when(F.col(TRIP).isNotNull(), speed)
+
+
+def _speed_chain(readings: DataFrame, fill: bool, infinite: bool = False,
+                 hot_trip_rows: int = HOT_TRIP_ROWS) -> DataFrame:
+    """Readings with ``raw_speed`` and, with ``fill``, the unclipped in-trip fill ``_filled``."""
+    rows = readings if "tstamp" in readings.columns else with_event_time(readings)
+    hot = hot_trips(rows, hot_trip_rows)
+    rows = _with_chunk(rows, hot)
+    w = chunk_order()
+    rows = rows.withColumns({
+        "_raw": _speed(F.col("METERS") - F.lag("METERS").over(w),
+                       F.col("ACT_TIME") - F.lag("ACT_TIME").over(w), infinite),
+        "_first": F.lag(F.lit(1)).over(w).isNull(),
+    })
+    if fill:
+        rows = rows.withColumn("_after", F.last("_raw", ignorenulls=True).over(
+            chunk_order(reverse=True).rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    if not hot:
+        out = rows.withColumns({"raw_speed": F.col("_raw"), "_is_trip_start": F.col("_first")})
+        return out.withColumn("_filled", F.col("_after")) if fill else out
+
+    # Edge table of the hot trips: first and last row of every chunk.
+    w_hot = chunk_order()
+    edge_rows = rows.where(F.col(TRIP).isin(hot)).withColumn("_last", F.lead(F.lit(1)).over(w_hot).isNull())
+    first_fields = [F.col("METERS"), F.col("ACT_TIME")] + ([F.col("_after")] if fill else [])
+    edges = (edge_rows.where(F.col("_first") | F.col("_last"))
+             .groupBy(TRIP, "_chunk").agg(
+                 F.max(F.when(F.col("_first"), F.struct(*first_fields))).alias("_f"),
+                 F.max(F.when(F.col("_last"), F.struct("METERS", "ACT_TIME"))).alias("_l")))
+    across = Window.partitionBy(TRIP).orderBy(F.col("_chunk").asc_nulls_last())
+    has_prev = F.lag(F.lit(1)).over(across).isNotNull()
+    edges = edges.withColumns({
+        "_first_raw": F.when(has_prev, _speed(
+            F.col("_f.METERS") - F.lag("_l.METERS").over(across),
+            F.col("_f.ACT_TIME") - F.lag("_l.ACT_TIME").over(across), infinite)),
+        "_chunk_start": ~has_prev,
+    })
+    keep = [TRIP, "_chunk", "_first_raw", "_chunk_start"]
+    if fill:
+        edges = edges.withColumn("_chunk_first", F.coalesce(F.col("_first_raw"), F.col("_f._after")))
+        later = Window.partitionBy(TRIP).orderBy(F.col("_chunk").desc_nulls_first()) \
+            .rowsBetween(Window.unboundedPreceding, -1)
+        edges = edges.withColumn("_next", F.last("_chunk_first", ignorenulls=True).over(later))
+        keep.append("_next")
+
+    joined = rows.join(edges.select(*keep), [TRIP, "_chunk"], "left").select(*rows.columns, *keep[2:])
+    stitched = F.col("_first_raw").isNotNull() | F.col("_chunk_start").isNotNull()
+    joined = joined.withColumns({
+        "raw_speed": F.when(stitched & F.col("_first"), F.col("_first_raw")).otherwise(F.col("_raw")),
+        "_is_trip_start": F.col("_first") & F.coalesce(F.col("_chunk_start"), F.lit(True)),
+    })
+    if fill:
+        joined = joined.withColumn("_filled", F.coalesce(F.col("raw_speed"), F.col("_after"), F.col("_next")))
+    return joined
 
 
-def _deltas(readings: DataFrame) -> DataFrame:
-    w = trip_order()
-    return readings.withColumns({
-        "_dm": F.col("METERS") - F.lag("METERS").over(w),
-        "_dt": F.col("ACT_TIME") - F.lag("ACT_TIME").over(w),
-    })
+_INTERNAL = ["_chunk", "_raw", "_first", "_after", "_first_raw", "_next", "_chunk_start",
+             "_is_trip_start", "_filled"]
+
 
+def _clip(c: Column) -> Column:
+    return F.when(c < 0, F.lit(0.0)).otherwise(c)
 
-def derive_speed(readings: DataFrame) -> DataFrame:
+
+def derive_speed(readings: DataFrame, hot_trip_rows: int = HOT_TRIP_ROWS) -> DataFrame:
     """Add ``raw_speed``: metres per second since the trip's previous reading.
 
     Null on a trip's first reading, when either odometer value is missing, when
     no time passed, and for readings without a trip id.  Negative values stay.
-    Expects ``tstamp`` (see :func:`with_event_time`).
     """
-    out = _deltas(readings).withColumn(
-        "raw_speed", F.when(F.col(TRIP).isNotNull(), F.try_divide(F.col("_dm"), F.col("_dt"))))
-    return out.drop("_dm", "_dt")
+    out = _speed_chain(readings, fill=False, hot_trip_rows=hot_trip_rows)
+    return out.drop(*[c for c in _INTERNAL if c in out.columns])
 
 
-def backfill_speed(readings: DataFrame, raw: str = "raw_speed", out: str = "speed") -> DataFrame:
-    """Fill a missing raw speed from the nearest later reading of the same trip.
+def speeds(readings: DataFrame, hot_trip_rows: int = HOT_TRIP_ROWS) -> DataFrame:
+    """Readings with ``tstamp``, ``service_date``, ``raw_speed`` and ``speed``.
 
-    The fill never crosses into another trip; trailing gaps stay null.  After
-    filling, negative speeds become 0.0 and nulls stay null.
+    ``speed`` is the raw speed, or the nearest later raw speed of the same trip
+    when it is missing (never one of another trip), clipped at zero.
     """
-    filled = F.last(F.col(raw), ignorenulls=True).over(
-        trip_order(reverse=True).rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return readings.withColumn("_filled", filled).withColumn(
-        out, F.when(F.col("_filled") < 0, F.lit(0.0)).otherwise(F.col("_filled"))).drop("_filled")
+    out = _speed_chain(readings, fill=True, hot_trip_rows=hot_trip_rows).withColumn(
+        "speed", _clip(F.col("_filled")))
+    return out.drop(*[c for c in _INTERNAL if c in out.columns])
 
 
 def fill_missing_position(readings: DataFrame, value: float | None = 0.0) -> DataFrame:
@@ -89,17 +175,13 @@ def fill_missing_position(readings: DataFrame, value: float | None = 0.0) -> Dat
     })
 
 
-def speeds(readings: DataFrame) -> DataFrame:
-    """Readings with ``tstamp``, ``service_date``, ``raw_speed`` and ``speed``."""
-    return backfill_speed(derive_speed(with_event_time(readings)))
-
-
-def build_breadcrumbs(readings: DataFrame, missing_position: float | None = 0.0) -> DataFrame:
+def build_breadcrumbs(readings: DataFrame, missing_position: float | None = 0.0,
+                      hot_trip_rows: int = HOT_TRIP_ROWS) -> DataFrame:
     """Stored breadcrumb rows, one per reading (repeats and trip-less rows kept).
 
     Columns: seq, tstamp, latitude, longitude, speed, trip_id, service_date.
     """
-    rows = fill_missing_position(speeds(readings), missing_position)
+    rows = fill_missing_position(speeds(readings, hot_trip_rows), missing_position)
     return rows.select(
         "seq", "tstamp",
         F.col("GPS_LATITUDE").alias("latitude"),
@@ -116,7 +198,7 @@ def build_breadcrumbs(readings: DataFrame, missing_position: float | None = 0.0)
 _TRIP_BUCKET_WIDTH = 1 << 20
 
 
-def reference_speeds(readings: DataFrame) -> DataFrame:
+def reference_speeds(readings: DataFrame, hot_trip_rows: int = HOT_TRIP_ROWS) -> DataFrame:
     """Speeds exactly as the original loader computed them, for comparison.
 
     That loader sorted the whole batch by trip (nulls last), event time,
@@ -126,36 +208,27 @@ def reference_speeds(readings: DataFrame) -> DataFrame:
     gap takes the first speed of a later trip.  Negatives, -infinity included,
     become 0.0 at the end.
 
-    The whole-order fill is done in two levels so that no task sees all rows:
-    within each trip, then across trips through each trip's first value,
-    itself filled within id ranges and then across a one-row-per-range table.
-    Returns ``seq, speed``.
+    The whole-order fill is done in levels so that no task sees all rows:
+    within each trip (chunked as above), then across trips through each
+    trip's first value, itself filled within id ranges and then across a
+    one-row-per-range table.  Returns ``seq, speed``.
     """
-    rows = _deltas(with_event_time(readings))
-    dm, dt = F.col("_dm"), F.col("_dt")
-    raw = F.when(F.col(TRIP).isNull(), F.lit(None).cast("double")) \
-        .when(dt != 0, F.try_divide(dm, dt)) \
-        .when(dm > 0, F.lit(float("inf"))) \
-        .when(dm < 0, F.lit(float("-inf")))
-    rows = rows.withColumns({"_raw": raw,
-                             "_first_row": F.lag(F.lit(1)).over(trip_order()).isNull()})
-    rows = rows.withColumn("_in_trip", F.last("_raw", ignorenulls=True).over(
-        trip_order(reverse=True).rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-
-    # One row per trip: the first value of the trip (already filled forward).
-    firsts = (rows.where(F.col(TRIP).isNotNull() & F.col("_first_row"))
-              .select(F.col(TRIP).alias("_trip"), F.col("_in_trip").alias("_first")))
+    rows = _speed_chain(readings, fill=True, infinite=True, hot_trip_rows=hot_trip_rows)
+
+    # One row per trip: the trip's first value, taken from its first chunk.
+    firsts = (rows.where(F.col(TRIP).isNotNull() & F.col("_is_trip_start"))
+              .select(F.col(TRIP).alias("_trip"), F.col("_filled").alias("_first_value")))
     firsts = firsts.withColumn("_bucket", F.floor(F.col("_trip") / _TRIP_BUCKET_WIDTH))
     later_in_bucket = Window.partitionBy("_bucket").orderBy(F.col("_trip").desc()) \
         .rowsBetween(Window.unboundedPreceding, -1)
-    firsts = firsts.withColumn("_next_in_bucket", F.last("_first", ignorenulls=True).over(later_in_bucket))
-    buckets = firsts.groupBy("_bucket").agg(
-        F.min_by("_first", F.when(F.col("_first").isNotNull(), F.col("_trip"))).alias("_bucket_first"))
+    firsts = firsts.withColumn("_next_in_bucket",
+                               F.last("_first_value", ignorenulls=True).over(later_in_bucket))
+    buckets = firsts.groupBy("_bucket").agg(F.min_by(
+        "_first_value", F.when(F.col("_first_value").isNotNull(), F.col("_trip"))).alias("_bucket_first"))
     later_bucket = Window.orderBy(F.col("_bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)
     buckets = buckets.withColumn("_next_bucket", F.last("_bucket_first", ignorenulls=True).over(later_bucket))
     carry = firsts.join(buckets.select("_bucket", "_next_bucket"), "_bucket").select(
         "_trip", F.coalesce("_next_in_bucket", "_next_bucket").alias("_carry"))
 
     joined = rows.join(carry, rows[TRIP] == carry["_trip"], "left")
-    speed = F.coalesce(F.col("_in_trip"), F.col("_carry"))
-    return joined.select("seq", F.when(speed < 0, F.lit(0.0)).otherwise(speed).alias("speed"))
+    return joined.select("seq", _clip(F.coalesce(F.col("_filled"), F.col("_carry"))).alias("speed"))

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from transitflow.operators.speeds import CHUNK_SECONDS, HOT_TRIP_ROWS
+
 TIMELINE_COLUMNS = ["record_type", "seq", "event_time", "route_id", "trip_id", "vehicle_id",
                     "latitude", "longitude", "speed", "train_mileage", "estimated_load"]
 
@@ -40,19 +42,50 @@ def trip_timeline(trips: DataFrame, breadcrumbs: DataFrame, stops: DataFrame) ->
     return trip_breadcrumbs(trips, breadcrumbs).unionByName(trip_stops(trips, stops))
 
 
-def fill_stop_positions(timeline: DataFrame) -> DataFrame:
+def fill_stop_positions(timeline: DataFrame, hot_trip_rows: int = HOT_TRIP_ROWS) -> DataFrame:
     """Give a row without a coordinate the original one of the row just before it.
 
     Rows of a trip are ordered by event time (nulls last), 'Breadcrumb' before
     'Stop', then ``seq``.  Latitude and longitude are filled separately, from
     the preceding row's original values.
+
+    The window is partitioned by trip.  Trips with more than ``hot_trip_rows``
+    rows are split into hour chunks of event time; the first row of a chunk
+    takes the preceding row from the last row of the previous chunk, carried
+    by a small edge table of the hot trips only.
     """
-    w = Window.partitionBy("trip_id").orderBy(
+    counts = timeline.groupBy("trip_id").agg(F.count(F.lit(1)).alias("_n"))
+    hot = [r[0] for r in counts.where(F.col("_n") > hot_trip_rows).select("trip_id").collect()
+           if r[0] is not None]
+    hour = F.floor(F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),
+                                    F.col("event_time")) / F.lit(CHUNK_SECONDS))
+    chunk = F.when(F.col("trip_id").isin(hot), hour).otherwise(F.lit(0)) if hot else F.lit(0)
+    rows = timeline.withColumn("_chunk", chunk.cast("bigint"))
+    w = Window.partitionBy("trip_id", "_chunk").orderBy(
         F.col("event_time").asc_nulls_last(), F.col("record_type").asc(), F.col("seq").asc())
-    return timeline.withColumns({
-        "latitude": F.coalesce(F.col("latitude"), F.lag("latitude").over(w)),
-        "longitude": F.coalesce(F.col("longitude"), F.lag("longitude").over(w)),
+    rows = rows.withColumns({
+        "_plat": F.lag("latitude").over(w), "_plon": F.lag("longitude").over(w),
+        "_first": F.lag(F.lit(1)).over(w).isNull(),
+    })
+    if hot:
+        last = F.lead(F.lit(1)).over(w).isNull()
+        edges = (rows.where(F.col("trip_id").isin(hot)).withColumn("_last", last).where("_last")
+                 .groupBy("trip_id", "_chunk").agg(F.max(F.struct("latitude", "longitude")).alias("_l")))
+        across = Window.partitionBy("trip_id").orderBy(F.col("_chunk").asc_nulls_last())
+        edges = edges.select("trip_id", "_chunk", F.lit(True).alias("_hot"),
+                             F.lag("_l.latitude").over(across).alias("_elat"),
+                             F.lag("_l.longitude").over(across).alias("_elon"))
+        rows = rows.join(edges, ["trip_id", "_chunk"], "left")
+        from_edge = F.col("_first") & F.col("_hot").isNotNull()
+        rows = rows.withColumns({
+            "_plat": F.when(from_edge, F.col("_elat")).otherwise(F.col("_plat")),
+            "_plon": F.when(from_edge, F.col("_elon")).otherwise(F.col("_plon")),
+        }).drop("_hot", "_elat", "_elon")
+    out = rows.withColumns({
+        "latitude": F.coalesce(F.col("latitude"), F.col("_plat")),
+        "longitude": F.coalesce(F.col("longitude"), F.col("_plon")),
     })
+    return out.select(*timeline.columns)
 
 
 def positioned(timeline: DataFrame) -> DataFrame:
