@@ -141,12 +141,41 @@ def _group_summary(groups: DataFrame, name: str) -> DataFrame:
 ROW_CHECKS = ["meters", "longitude_range", "latitude_range", "gps_present", "hdop", "missing_values"]
 
 
+def check_cube(readings: DataFrame, hdop_limit: float = HDOP_LIMIT) -> DataFrame:
+    """Row counts and row-check violations per vehicle, arrival day and operating day.
+
+    One pass over the readings, reduced on the map side to a few rows per
+    vehicle and day; the per-vehicle, per-day and whole-table checks are all
+    sums over it.
+    """
+    predicates = row_violations(hdop_limit)
+    return readings.groupBy(
+        F.col("VEHICLE_ID").alias("vehicle_id"), F.to_date(F.col("ingest_ts")).alias("ingest_date"), "OPD_DATE",
+    ).agg(F.count(F.lit(1)).alias("_rows"), F.count("EVENT_NO_TRIP").alias("_trip_ids"),
+          F.count("EVENT_NO_STOP").alias("_stop_ids"),
+          *[F.count_if(predicates[n]).alias(f"_v_{n}") for n in ROW_CHECKS])
+
+
 def quality_report(readings: DataFrame, hdop_limit: float = HDOP_LIMIT) -> DataFrame:
-    """All nine breadcrumb checks, one row each."""
-    return (row_checks(readings, ROW_CHECKS, hdop_limit=hdop_limit)
+    """All nine breadcrumb checks, one row each.
+
+    Two passes over the readings: one for the check cube (row checks, ids per
+    vehicle, operating days per vehicle and arrival day) and one for repeats.
+    """
+    cube = check_cube(readings, hdop_limit)
+    totals = cube.agg(F.sum("_rows").alias("_rows"), *[F.sum(f"_v_{n}").alias(f"_v_{n}") for n in ROW_CHECKS])
+    stacked = F.explode(F.array(*[
+        F.struct(F.lit(n).alias("check"), F.col(f"_v_{n}").alias("violations")) for n in ROW_CHECKS]))
+    rows = totals.select(F.coalesce(F.col("_rows"), F.lit(0)).alias("_rows"), stacked.alias("_c")).select(
+        F.col("_c.check").alias("check"), F.col("_rows").cast("bigint").alias("rows_checked"),
+        F.coalesce(F.col("_c.violations"), F.lit(0)).cast("bigint").alias("violations"))
+    vehicles = cube.groupBy("vehicle_id").agg(
+        ((F.sum("_trip_ids") > 0) & (F.sum("_stop_ids") > 0)).alias("passed"))
+    days = cube.groupBy("vehicle_id", "ingest_date").agg((F.count("OPD_DATE") <= 1).alias("passed"))
+    return (_with_passed(rows)
             .unionByName(check_duplicate_rows(readings))
-            .unionByName(_group_summary(check_vehicle_event_ids(readings), "vehicle_event_ids"))
-            .unionByName(_group_summary(check_single_service_date(readings), "single_service_date")))
+            .unionByName(_group_summary(vehicles, "vehicle_event_ids"))
+            .unionByName(_group_summary(days, "single_service_date")))
 
 
 def quality_report_by_service_date(readings: DataFrame, hdop_limit: float = HDOP_LIMIT) -> DataFrame:

@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from transitflow.operators.speeds import build_breadcrumbs, hot_trips
 from transitflow.operators.timeline import fill_stop_positions, positioned, trip_timeline
 
 # Routes numbered above this take part in the busiest-vehicle report; it
@@ -70,16 +71,19 @@ def crowded_trip_rows(trips: DataFrame, stops: DataFrame, threshold: float = CRO
     return loads.select("trip_id", "route_id", "vehicle_id")
 
 
-def selected_timeline(chosen_trips: DataFrame, breadcrumbs_of, stops: DataFrame) -> DataFrame:
+def selected_timeline(chosen_trips: DataFrame, readings: DataFrame, stops: DataFrame) -> DataFrame:
     """Positioned timeline rows of ``chosen_trips`` (trip rows with route and vehicle) only.
 
-    ``breadcrumbs_of(trip_ids)`` builds breadcrumb rows for the given trips;
-    building them after the selection keeps the speed windows to those trips.
+    Readings are cut down to the chosen trips before breadcrumbs are built, so
+    the speed windows run over those trips alone.
     """
     ids = chosen_trips.select("trip_id")
+    kept_readings = readings.join(ids.withColumnRenamed("trip_id", "EVENT_NO_TRIP"), "EVENT_NO_TRIP",
+                                  "left_semi")
     kept_stops = stops.join(ids, "trip_id", "left_semi")
-    timeline = trip_timeline(chosen_trips, breadcrumbs_of(ids), kept_stops)
-    return positioned(fill_stop_positions(timeline))
+    hot = hot_trips(kept_readings)
+    timeline = trip_timeline(chosen_trips, build_breadcrumbs(kept_readings, hot=hot), kept_stops)
+    return positioned(fill_stop_positions(timeline, hot=hot))
 
 
 def busiest_vehicle_track(filled: DataFrame) -> DataFrame:

@@ -83,10 +83,15 @@ def _speed(dm: Column, dt: Column, infinite: bool) -> Column:
 
 
 def _speed_chain(readings: DataFrame, fill: bool, infinite: bool = False,
-                 hot_trip_rows: int = HOT_TRIP_ROWS) -> DataFrame:
-    """Readings with ``raw_speed`` and, with ``fill``, the unclipped in-trip fill ``_filled``."""
+                 hot_trip_rows: int = HOT_TRIP_ROWS, hot: list | None = None) -> DataFrame:
+    """Readings with ``raw_speed`` and, with ``fill``, the unclipped in-trip fill ``_filled``.
+
+    ``hot`` lists the trips to split; when None it is found with :func:`hot_trips`.
+    Which trips are split never changes the result, only how work is spread.
+    """
     rows = readings if "tstamp" in readings.columns else with_event_time(readings)
-    hot = hot_trips(rows, hot_trip_rows)
+    if hot is None:
+        hot = hot_trips(rows, hot_trip_rows)
     rows = _with_chunk(rows, hot)
     w = chunk_order()
     rows = rows.withColumns({
@@ -144,23 +149,24 @@ def _clip(c: Column) -> Column:
     return F.when(c < 0, F.lit(0.0)).otherwise(c)
 
 
-def derive_speed(readings: DataFrame, hot_trip_rows: int = HOT_TRIP_ROWS) -> DataFrame:
+def derive_speed(readings: DataFrame, hot_trip_rows: int = HOT_TRIP_ROWS,
+                 hot: list | None = None) -> DataFrame:
     """Add ``raw_speed``: metres per second since the trip's previous reading.
 
     Null on a trip's first reading, when either odometer value is missing, when
     no time passed, and for readings without a trip id.  Negative values stay.
     """
-    out = _speed_chain(readings, fill=False, hot_trip_rows=hot_trip_rows)
+    out = _speed_chain(readings, fill=False, hot_trip_rows=hot_trip_rows, hot=hot)
     return out.drop(*[c for c in _INTERNAL if c in out.columns])
 
 
-def speeds(readings: DataFrame, hot_trip_rows: int = HOT_TRIP_ROWS) -> DataFrame:
+def speeds(readings: DataFrame, hot_trip_rows: int = HOT_TRIP_ROWS, hot: list | None = None) -> DataFrame:
     """Readings with ``tstamp``, ``service_date``, ``raw_speed`` and ``speed``.
 
     ``speed`` is the raw speed, or the nearest later raw speed of the same trip
     when it is missing (never one of another trip), clipped at zero.
     """
-    out = _speed_chain(readings, fill=True, hot_trip_rows=hot_trip_rows).withColumn(
+    out = _speed_chain(readings, fill=True, hot_trip_rows=hot_trip_rows, hot=hot).withColumn(
         "speed", _clip(F.col("_filled")))
     return out.drop(*[c for c in _INTERNAL if c in out.columns])
 
@@ -176,12 +182,12 @@ def fill_missing_position(readings: DataFrame, value: float | None = 0.0) -> Dat
 
 
 def build_breadcrumbs(readings: DataFrame, missing_position: float | None = 0.0,
-                      hot_trip_rows: int = HOT_TRIP_ROWS) -> DataFrame:
+                      hot_trip_rows: int = HOT_TRIP_ROWS, hot: list | None = None) -> DataFrame:
     """Stored breadcrumb rows, one per reading (repeats and trip-less rows kept).
 
     Columns: seq, tstamp, latitude, longitude, speed, trip_id, service_date.
     """
-    rows = fill_missing_position(speeds(readings, hot_trip_rows), missing_position)
+    rows = fill_missing_position(speeds(readings, hot_trip_rows, hot), missing_position)
     return rows.select(
         "seq", "tstamp",
         F.col("GPS_LATITUDE").alias("latitude"),

@@ -42,7 +42,8 @@ def trip_timeline(trips: DataFrame, breadcrumbs: DataFrame, stops: DataFrame) ->
     return trip_breadcrumbs(trips, breadcrumbs).unionByName(trip_stops(trips, stops))
 
 
-def fill_stop_positions(timeline: DataFrame, hot_trip_rows: int = HOT_TRIP_ROWS) -> DataFrame:
+def fill_stop_positions(timeline: DataFrame, hot_trip_rows: int = HOT_TRIP_ROWS,
+                        hot: list | None = None) -> DataFrame:
     """Give a row without a coordinate the original one of the row just before it.
 
     Rows of a trip are ordered by event time (nulls last), 'Breadcrumb' before
@@ -52,11 +53,14 @@ def fill_stop_positions(timeline: DataFrame, hot_trip_rows: int = HOT_TRIP_ROWS)
     The window is partitioned by trip.  Trips with more than ``hot_trip_rows``
     rows are split into hour chunks of event time; the first row of a chunk
     takes the preceding row from the last row of the previous chunk, carried
-    by a small edge table of the hot trips only.
+    by a small edge table of the hot trips only.  ``hot`` may be passed in
+    (for example the hot trips of the readings the timeline was built from);
+    which trips are split never changes the result.
     """
-    counts = timeline.groupBy("trip_id").agg(F.count(F.lit(1)).alias("_n"))
-    hot = [r[0] for r in counts.where(F.col("_n") > hot_trip_rows).select("trip_id").collect()
-           if r[0] is not None]
+    if hot is None:
+        counts = timeline.groupBy("trip_id").agg(F.count(F.lit(1)).alias("_n"))
+        hot = [r[0] for r in counts.where(F.col("_n") > hot_trip_rows).select("trip_id").collect()
+               if r[0] is not None]
     hour = F.floor(F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),
                                     F.col("event_time")) / F.lit(CHUNK_SECONDS))
     chunk = F.when(F.col("trip_id").isin(hot), hour).otherwise(F.lit(0)) if hot else F.lit(0)

@@ -43,12 +43,3 @@ def enriched_trips(spark: SparkSession, root: str) -> DataFrame:
 def breadcrumbs(spark: SparkSession, root: str) -> DataFrame:
     """Stored breadcrumb rows for every reading."""
     return build_breadcrumbs(readings(spark, root))
-
-
-def breadcrumbs_of_trips(spark: SparkSession, root: str):
-    """A function building breadcrumb rows of selected trips only."""
-    def build(trip_ids: DataFrame) -> DataFrame:
-        raw = readings(spark, root)
-        chosen = raw.join(trip_ids.withColumnRenamed("trip_id", "EVENT_NO_TRIP"), "EVENT_NO_TRIP", "left_semi")
-        return build_breadcrumbs(chosen)
-    return build

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from transitflow.operators import geo
 from transitflow.operators import reports as rp
+from transitflow.operators.speeds import build_breadcrumbs, hot_trips
 from transitflow.operators.timeline import fill_stop_positions, trip_timeline
 from transitflow.plans import inputs
 from transitflow.session import ensure_checkpoint_dir, new_run_dir
@@ -26,7 +27,11 @@ def run_trip_timeline(spark: SparkSession, root: str) -> DataFrame:
 
 def run_fill_stop_positions(spark: SparkSession, root: str) -> DataFrame:
     """The timeline with stop positions taken from the preceding row."""
-    return fill_stop_positions(run_trip_timeline(spark, root))
+    readings = inputs.readings(spark, root)
+    hot = hot_trips(readings)
+    timeline = trip_timeline(inputs.enriched_trips(spark, root), build_breadcrumbs(readings, hot=hot),
+                             inputs.stops(spark, root))
+    return fill_stop_positions(timeline, hot=hot)
 
 
 def run_vehicle_trip_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -53,7 +58,7 @@ def busiest_vehicle_track(spark: SparkSession, root: str) -> DataFrame:
     """Positioned timeline rows of the busiest vehicle's trips on routes above 1."""
     chosen = _materialized(spark, rp.busiest_vehicle_trips(inputs.enriched_trips(spark, root)).select(
         "trip_id", "route_id", "vehicle_id"))
-    filled = rp.selected_timeline(chosen, inputs.breadcrumbs_of_trips(spark, root), inputs.stops(spark, root))
+    filled = rp.selected_timeline(chosen, inputs.readings(spark, root), inputs.stops(spark, root))
     return rp.busiest_vehicle_track(filled)
 
 
@@ -76,7 +81,7 @@ def crowded_trip_tracks(spark: SparkSession, root: str) -> DataFrame:
     """Positioned timeline rows of the crowded trips."""
     stops = inputs.stops(spark, root)
     chosen = _materialized(spark, rp.crowded_trip_rows(inputs.enriched_trips(spark, root), stops))
-    filled = rp.selected_timeline(chosen, inputs.breadcrumbs_of_trips(spark, root), stops)
+    filled = rp.selected_timeline(chosen, inputs.readings(spark, root), stops)
     return rp.crowded_trip_tracks(filled)
 
 

@@ -17,17 +17,15 @@ def table_location(store: str, name: str) -> str:
     return f"{store.rstrip('/')}/{name}"
 
 
-def write_partitioned(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                      cluster: bool = True) -> None:
+def write_partitioned(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write ``df`` to ``path``, replacing only the partitions it contains.
 
-    With ``cluster`` rows are shuffled by the partition columns first, so each
-    partition is written by one task (few, large files) instead of every task
-    writing a small file into every partition.
+    Rows are written by the tasks that computed them, with no extra shuffle:
+    clustering by the partition column would send a whole service date to one
+    writer task.  Each task writes at most one file per partition value it
+    holds, and ``spark.sql.files.maxRecordsPerFile`` bounds file size.
     """
     keys = partition_by or ["service_date"]
-    if cluster:
-        df = df.repartition(*[F.col(c) for c in keys])
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*keys).parquet(path))
 
