@@ -143,9 +143,11 @@ def closed_dates(pairs: DataFrame, dates: list) -> list:
 
 
 def recompute_breadcrumb_dates(spark: SparkSession, raw_path: str, store: str,
-                               touched: list) -> list:
+                               touched: list, hot: list | None = None) -> list:
     """Rebuild trips and breadcrumbs of the touched service dates from all arrivals.
 
+    ``hot`` optionally lists trips to split in the speed windows (see
+    :mod:`transitflow.operators.speeds`); by default they are found anew.
     Returns the (closed) list of service dates rewritten.
     """
     raw = spark.read.parquet(raw_path).withColumn("service_date", F.col("service_date").cast("date"))
@@ -156,7 +158,7 @@ def recompute_breadcrumb_dates(spark: SparkSession, raw_path: str, store: str,
     chosen = raw.where(F.col("service_date").isin(dates) | (F.col("service_date").isNull() if nulls else F.lit(False)))
     readings = chosen.drop("service_date", "batch_id")
     write_partitioned(tr.build_trips(tr.first_record_per_trip(readings)), table_location(store, "trip"))
-    write_partitioned(sp.build_breadcrumbs(readings), table_location(store, "breadcrumb"))
+    write_partitioned(sp.build_breadcrumbs(readings, hot=hot), table_location(store, "breadcrumb"))
     # The trip-less candidate is a single group over every arrival: recompute it whole.
     everything = raw.drop("batch_id").where(F.col("EVENT_NO_TRIP").isNull())
     firsts = tr.first_record_per_trip(everything.drop("service_date"))
@@ -174,12 +176,14 @@ def replay_late_readings(spark: SparkSession, readings: DataFrame, store: str) -
     dated = readings.withColumns({"_ingest_date": F.to_date("ingest_ts"),
                                   "service_date": operating_date("OPD_DATE")})
     days = sorted(r[0] for r in dated.select("_ingest_date").distinct().collect())
+    # A trip hot in any day's recompute is hot over all readings, so one search covers every day.
+    hot = sp.hot_trips(readings)
     out = []
     for batch_id, day in enumerate(days):
         arrivals = dated.where(F.col("_ingest_date") == F.lit(day)).drop("_ingest_date")
         append_arrivals(arrivals, raw_path, batch_id)
         touched = [r[0] for r in arrivals.select("service_date").distinct().collect()]
-        recompute_breadcrumb_dates(spark, raw_path, store, touched)
+        recompute_breadcrumb_dates(spark, raw_path, store, touched, hot)
         out.append((day, len([d for d in touched if d is not None])))
     ck.quality_report(readings).write.mode("overwrite").parquet(table_location(store, "quality_report"))
     return out
