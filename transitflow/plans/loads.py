@@ -143,11 +143,14 @@ def closed_dates(pairs: DataFrame, dates: list) -> list:
 
 
 def recompute_breadcrumb_dates(spark: SparkSession, raw_path: str, store: str,
-                               touched: list, hot: list | None = None) -> list:
+                               touched: list, hot: list | None = None,
+                               tripless_arrived: bool = True) -> list:
     """Rebuild trips and breadcrumbs of the touched service dates from all arrivals.
 
     ``hot`` optionally lists trips to split in the speed windows (see
     :mod:`transitflow.operators.speeds`); by default they are found anew.
+    ``tripless_arrived`` false skips rebuilding the trip-less reject, which
+    only readings without a trip id can change.
     Returns the (closed) list of service dates rewritten.
     """
     raw = spark.read.parquet(raw_path).withColumn("service_date", F.col("service_date").cast("date"))
@@ -159,10 +162,11 @@ def recompute_breadcrumb_dates(spark: SparkSession, raw_path: str, store: str,
     readings = chosen.drop("service_date", "batch_id")
     write_partitioned(tr.build_trips(tr.first_record_per_trip(readings)), table_location(store, "trip"))
     write_partitioned(sp.build_breadcrumbs(readings, hot=hot), table_location(store, "breadcrumb"))
-    # The trip-less candidate is a single group over every arrival: recompute it whole.
-    everything = raw.drop("batch_id").where(F.col("EVENT_NO_TRIP").isNull())
-    firsts = tr.first_record_per_trip(everything.drop("service_date"))
-    _null_key_rejects(firsts).write.mode("overwrite").parquet(table_location(store, "trip_rejected"))
+    if tripless_arrived:
+        # The trip-less candidate is a single group over every arrival: recompute it whole.
+        everything = raw.drop("batch_id").where(F.col("EVENT_NO_TRIP").isNull())
+        firsts = tr.first_record_per_trip(everything.drop("service_date"))
+        _null_key_rejects(firsts).write.mode("overwrite").parquet(table_location(store, "trip_rejected"))
     return dates + nulls
 
 
@@ -175,16 +179,25 @@ def replay_late_readings(spark: SparkSession, readings: DataFrame, store: str) -
     raw_path = table_location(store, "raw_readings")
     dated = readings.withColumns({"_ingest_date": F.to_date("ingest_ts"),
                                   "service_date": operating_date("OPD_DATE")})
-    days = sorted(r[0] for r in dated.select("_ingest_date").distinct().collect())
+    # One small job gives every arrival day's service dates (days x dates values).
+    plan = dated.groupBy("_ingest_date").agg(
+        F.collect_set("service_date").alias("dates"),
+        F.max(F.col("service_date").isNull().cast("int")).alias("null_date"),
+        F.max(F.col("EVENT_NO_TRIP").isNull().cast("int")).alias("tripless")).collect()
+    plan = sorted(plan, key=lambda r: r["_ingest_date"])
     # A trip hot in any day's recompute is hot over all readings, so one search covers every day.
     hot = sp.hot_trips(readings)
     out = []
-    for batch_id, day in enumerate(days):
+    tripless_seen = False
+    for batch_id, row in enumerate(plan):
+        day = row["_ingest_date"]
         arrivals = dated.where(F.col("_ingest_date") == F.lit(day)).drop("_ingest_date")
         append_arrivals(arrivals, raw_path, batch_id)
-        touched = [r[0] for r in arrivals.select("service_date").distinct().collect()]
-        recompute_breadcrumb_dates(spark, raw_path, store, touched, hot)
-        out.append((day, len([d for d in touched if d is not None])))
+        touched = list(row["dates"]) + ([None] if row["null_date"] else [])
+        tripless = bool(row["tripless"]) or not tripless_seen
+        tripless_seen = tripless_seen or bool(row["tripless"])
+        recompute_breadcrumb_dates(spark, raw_path, store, touched, hot, tripless_arrived=tripless)
+        out.append((day, len(row["dates"])))
     ck.quality_report(readings).write.mode("overwrite").parquet(table_location(store, "quality_report"))
     return out
 

@@ -54,9 +54,13 @@ def readings_from_files(files: DataFrame) -> DataFrame:
 
 
 _WRITE_RESULT = T.StructType([T.StructField("path", T.StringType()), T.StructField("bytes", T.LongType())])
+_WRITE_RESULT_ARROW = pa.schema([("path", pa.string()), ("bytes", pa.int64())])
 
 
 def _writer(root: str):
+    # A closure, shipped to the workers by value (see ``_reader``).
+    schema = _WRITE_RESULT_ARROW
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyarrow import fs as pafs
 
@@ -74,13 +78,10 @@ def _writer(root: str):
                 filesystem.move(staging, f"{folder}/{name}")
                 paths.append(f"{folder}/{name}")
                 sizes.append(len(data))
-            yield pa.RecordBatch.from_pydict({"path": paths, "bytes": sizes}, schema=_WRITE_RESULT_ARROW)
+            yield pa.RecordBatch.from_pydict({"path": paths, "bytes": sizes}, schema=schema)
     return write
 
 
-_WRITE_RESULT_ARROW = pa.schema([("path", pa.string()), ("bytes", pa.int64())])
-
-
 def land_payloads(files: DataFrame, root: str) -> int:
     """Store each payload under ``root/ingest_date=<day>/<file_name>``; returns files written.
 
@@ -112,24 +113,29 @@ _READ_RESULT = T.StructType([T.StructField("path", T.StringType()), T.StructFiel
 _READ_RESULT_ARROW = pa.schema([("path", pa.string()), ("bytes", pa.int64()), ("content", pa.string())])
 
 
-def _reader(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    from pyarrow import fs as pafs
+def _reader():
+    # Built as a closure so it is shipped to the workers by value: they need
+    # Arrow, not this package, on their path.
+    schema = _READ_RESULT_ARROW
 
-    for batch in batches:
-        paths, sizes, texts = [], [], []
-        for uri in batch.column("path").to_pylist():
-            local = uri.removeprefix("file:")
-            if "://" in local:
-                filesystem, inner = pafs.FileSystem.from_uri(uri)
-            else:
-                filesystem, inner = pafs.LocalFileSystem(), local
-            with filesystem.open_input_stream(inner) as stream:
-                data = stream.read()
-            paths.append(uri)
-            sizes.append(len(data))
-            texts.append(data.decode("utf-8"))
-        yield pa.RecordBatch.from_pydict({"path": paths, "bytes": sizes, "content": texts},
-                                         schema=_READ_RESULT_ARROW)
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyarrow import fs as pafs
+
+        for batch in batches:
+            paths, sizes, texts = [], [], []
+            for uri in batch.column("path").to_pylist():
+                local = uri.removeprefix("file:")
+                if "://" in local:
+                    filesystem, inner = pafs.FileSystem.from_uri(uri)
+                else:
+                    filesystem, inner = pafs.LocalFileSystem(), local
+                with filesystem.open_input_stream(inner) as stream:
+                    data = stream.read()
+                paths.append(uri)
+                sizes.append(len(data))
+                texts.append(data.decode("utf-8"))
+            yield pa.RecordBatch.from_pydict({"path": paths, "bytes": sizes, "content": texts}, schema=schema)
+    return read
 
 
 def read_landed_payloads(spark: SparkSession, root: str) -> DataFrame:
@@ -140,7 +146,7 @@ def read_landed_payloads(spark: SparkSession, root: str) -> DataFrame:
     empty payloads come back as empty text.
     """
     paths = spark.createDataFrame([(p,) for p in _list_files(spark, root)], "path string")
-    files = paths.repartition(max(1, spark.sparkContext.defaultParallelism)).mapInArrow(_reader, _READ_RESULT)
+    files = paths.repartition(max(1, spark.sparkContext.defaultParallelism)).mapInArrow(_reader(), _READ_RESULT)
     return files.select(
         F.to_date(F.regexp_extract("path", r"ingest_date=(\d{4}-\d{2}-\d{2})", 1)).alias("ingest_date"),
         F.regexp_extract("path", r"([^/]+)$", 1).alias("file_name"),
