@@ -127,6 +127,13 @@ def stop_location_load_profile(stops: DataFrame) -> DataFrame:
         F.avg("dwell").alias("avg_dwell"))
 
 
+def stop_dwell_by_hour(stops: DataFrame) -> DataFrame:
+    """Stop count, mean dwell and mean load per stop location and hour of the stop time."""
+    return stops.groupBy("location_id", F.hour("stop_time").alias("hour")).agg(
+        F.count(F.lit(1)).alias("stops"), F.avg("dwell").alias("avg_dwell"),
+        F.avg("estimated_load").alias("avg_load"))
+
+
 def approx_trips_per_vehicle(readings: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct trips per vehicle (1% relative std. error)."""
     return readings.where(F.col("VEHICLE_ID").isNotNull()).groupBy(

@@ -80,3 +80,9 @@ def run_stop_location_load_profile(spark: SparkSession, root: str) -> DataFrame:
     stops = inputs.stops(spark, root)
     known = cs.split_by_trip(stops, inputs.trips(spark, root))
     return sm.stop_location_load_profile(known.where("known_trip"))
+
+
+def run_stop_dwell_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Crowding profile: stops, mean dwell and mean load per stop location and hour, over stored stops."""
+    known = cs.split_by_trip(inputs.stops(spark, root), inputs.trips(spark, root))
+    return sm.stop_dwell_by_hour(known.where("known_trip"))
