@@ -91,6 +91,7 @@ def test_pages_pair_tables_with_headings_and_match_cells_by_header(spark):
     rows = sp.extract_stop_events(pages).orderBy("table_index", "row_index").collect()
     assert [(r["trip_id"], r["route_number"], r["estimated_load"]) for r in rows] == [
         (1, 20, None), (10, 21, 12), (10, None, 13)]
+    assert [(r["table_index"], r["row_index"]) for r in rows] == [(0, 0), (1, 1), (1, 2)]
     assert {r["timestamp"] for r in rows} == {"06SEP2026:00:00:00"}
     assert {r["page_id"] for r in rows} == {1}
     assert {(r["page_id"], r["reason"]) for r in sp.rejected_pages(pages).collect()} == {
