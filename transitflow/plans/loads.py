@@ -50,7 +50,9 @@ def _null_key_rejects(firsts: DataFrame) -> DataFrame:
 
 
 def _write_breadcrumb_tables(readings: DataFrame, store: str) -> None:
-    firsts = tr.first_record_per_trip(readings)
+    # One row per trip, computed once and shared by the trip table and its rejects.
+    ensure_checkpoint_dir(readings.sparkSession)
+    firsts = tr.first_record_per_trip(readings).checkpoint()
     write_partitioned(tr.build_trips(firsts), table_location(store, "trip"))
     _null_key_rejects(firsts).write.mode("overwrite").parquet(table_location(store, "trip_rejected"))
     write_partitioned(sp.build_breadcrumbs(readings), table_location(store, "breadcrumb"))
