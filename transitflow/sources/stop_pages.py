@@ -54,38 +54,47 @@ def rejected_pages(pages: DataFrame) -> DataFrame:
     return _parsed_pages(pages).where(F.col("reason").isNotNull()).select("page_id", "fetched_at", "reason")
 
 
+# A table row that holds at least one data cell.
+_DATA_ROW = r"(?is)<tr[^>]*>(?:(?!</tr>).)*?<td[\s>]"
+
+
 def extract_stop_events(pages: DataFrame) -> DataFrame:
     """One record per data row of every readable page.
 
     Columns: ``page_id, table_index, row_index, trip_id, timestamp`` and the
     sixteen stop fields, typed; an empty or unparseable cell is null.  Both
     indexes count from 0 within the page: ``row_index`` runs on across the
-    page's tables, as when the tables are stacked into one.
+    page's tables, as when the tables are stacked into one.  Each table's
+    data rows are counted first, so a table's first row index is the sum of
+    the counts before it.
     """
     good = _parsed_pages(pages).where(F.col("reason").isNull())
     day = F.to_date(F.col("_date_text"), "yyyy-MM-dd")
-    zipped = F.arrays_zip(F.slice("_headings", 1, F.size("_tables")).alias("h"), F.col("_tables").alias("t"))
-
-    def table(pair, index):
-        rows = F.regexp_extract_all(pair["t"], F.lit(_ROW), 1)
-        # The header row is the first row with header cells; data rows have data cells.
-        header_row = F.element_at(F.filter(rows, lambda r: r.rlike(r"(?is)<th[\s>]")), 1)
-        header = F.transform(F.regexp_extract_all(header_row, F.lit(_HEADER_CELL), 1), _text)
-        trip = F.regexp_extract(_text(pair["h"]), r"(\d+)", 1)
-        data = F.filter(rows, lambda r: r.rlike(r"(?is)<td[\s>]"))
-        return F.transform(data, lambda r: F.struct(
-            index.alias("table_index"), trip.alias("trip_text"),
-            F.coalesce(header, F.array().cast("array<string>")).alias("header"), r.alias("row")))
-
-    stacked = good.select("page_id", operating_day_text(day).alias("timestamp"),
-                          F.flatten(F.transform(zipped, table)).alias("_rows"))
-    rows = stacked.select("page_id", "timestamp", F.posexplode("_rows").alias("row_index", "_r"))
-    rows = rows.select(
-        "page_id", "timestamp", F.col("row_index").cast("int").alias("row_index"),
-        F.col("_r.table_index").cast("int").alias("table_index"),
-        F.col("_r.trip_text").try_cast("bigint").alias("trip_id"),
-        F.col("_r.header").alias("_header"),
-        F.transform(F.regexp_extract_all(F.col("_r.row"), F.lit(_DATA_CELL), 1), _text).alias("_cells"))
+    counts = F.transform("_tables", lambda t: F.regexp_count(t, F.lit(_DATA_ROW)))
+    paired = good.select(
+        "page_id", operating_day_text(day).alias("timestamp"), counts.alias("_counts"),
+        F.posexplode(F.arrays_zip(F.slice("_headings", 1, F.size("_tables")).alias("h"),
+                                  F.col("_tables").alias("t"))).alias("table_index", "_pair"))
+    tables = paired.select(
+        "page_id", "timestamp", F.col("table_index").cast("int").alias("table_index"),
+        F.aggregate(F.slice("_counts", 1, F.col("table_index")), F.lit(0),
+                    lambda acc, n: acc + n).alias("_offset"),
+        F.regexp_extract(_text(F.col("_pair.h")), r"(\d+)", 1).try_cast("bigint").alias("trip_id"),
+        F.regexp_extract_all(F.col("_pair.t"), F.lit(_ROW), 1).alias("_rows"))
+    # The header row is the first row with header cells; data rows have data cells.
+    header = F.transform(
+        F.regexp_extract_all(
+            F.element_at(F.filter("_rows", lambda r: r.rlike(r"(?is)<th[\s>]")), 1), F.lit(_HEADER_CELL), 1),
+        lambda c: _text(c))
+    with_header = tables.select("page_id", "timestamp", "table_index", "_offset", "trip_id",
+                                F.coalesce(header, F.array().cast("array<string>")).alias("_header"),
+                                F.filter("_rows", lambda r: r.rlike(r"(?is)<td[\s>]")).alias("_data"))
+    rows = with_header.select("page_id", "timestamp", "table_index", "_offset", "trip_id", "_header",
+                              F.posexplode("_data").alias("_pos", "_row"))
+    rows = rows.withColumns({
+        "row_index": (F.col("_offset") + F.col("_pos")).cast("int"),
+        "_cells": F.transform(F.regexp_extract_all(F.col("_row"), F.lit(_DATA_CELL), 1), lambda c: _text(c)),
+    })
 
     def field(name: str, kind: str) -> Column:
         pos = F.array_position(F.col("_header"), name)
