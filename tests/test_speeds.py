@@ -1,4 +1,4 @@
-"""Speeds: previous-reading differences, in-trip backfill, clipping, and the original loader's speeds."""
+"""Speeds: previous-reading differences, in-trip backfill, clipping, and the legacy whole-order speeds."""
 
 from __future__ import annotations
 
@@ -74,7 +74,7 @@ def test_speeds_do_not_depend_on_partitioning(spark):
 
 
 def _brute_force(rows, infinite):
-    """Row-at-a-time speeds: in-trip (infinite=False) or the original whole-order fill."""
+    """Row-at-a-time speeds: in-trip (infinite=False) or the legacy whole-order fill."""
     def key(r):
         t = 86400 * 0 + r["act"]
         return (r["trip"] is None, r["trip"] or 0, t, r["vehicle"] is None, r["vehicle"] or 0, r["seq"])

@@ -128,13 +128,13 @@ def test_stop_positions_same_when_trips_are_split(spark):
     assert plain == split
 
 
-def test_weekday_labels_fixed_and_original(spark):
+def test_weekday_labels_fixed_and_legacy(spark):
     from transitflow.operators.summaries import avg_speed_by_day
 
     # Invented rows: a Monday and a Saturday.
     rows = spark.createDataFrame([(dt.datetime(2026, 9, 7, 8), 5.0), (dt.datetime(2026, 9, 12, 8), 7.0)],
                                  "tstamp timestamp_ntz, speed double")
     fixed = {r["day_of_week"]: r["day_type"] for r in avg_speed_by_day(rows).collect()}
-    original = {r["day_of_week"]: r["day_type"] for r in avg_speed_by_day(rows, original_labels=True).collect()}
+    legacy = {r["day_of_week"]: r["day_type"] for r in avg_speed_by_day(rows, legacy_labels=True).collect()}
     assert fixed == {0: "Weekday", 5: "Weekend"}
-    assert original == {0: "Weekend", 5: "Weekday"}
+    assert legacy == {0: "Weekend", 5: "Weekday"}

@@ -43,13 +43,13 @@ def service_key(day: Column) -> Column:
             .when(weekday == 6, F.lit("Sunday")))
 
 
-def weekday_type(day_of_week: Column, original_labels: bool = False) -> Column:
+def weekday_type(day_of_week: Column, legacy_labels: bool = False) -> Column:
     """'Weekday' for days 0-4 (Monday = 0), 'Weekend' for 5 and 6.
 
-    With ``original_labels`` the labels of the original summary are kept: it
-    called days 0 and 6 (Monday and Sunday) 'Weekend' and the rest 'Weekday'.
+    With ``legacy_labels`` the legacy labels are kept, which
+    call days 0 and 6 (Monday and Sunday) 'Weekend' and the rest 'Weekday'.
     """
-    if original_labels:
+    if legacy_labels:
         return (F.when(day_of_week.isin(0, 6), F.lit("Weekend"))
                 .when(day_of_week.between(1, 5), F.lit("Weekday")))
     return (F.when(day_of_week.between(0, 4), F.lit("Weekday"))

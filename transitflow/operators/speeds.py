@@ -198,18 +198,18 @@ def build_breadcrumbs(readings: DataFrame, missing_position: float | None = 0.0,
     )
 
 
-# --- speeds as the original single-process loader produced them -------------
+# --- legacy speeds: one fill over the whole order ---------------------------
 
 # Trips are grouped into id ranges of this width for the cross-trip fill.
 _TRIP_BUCKET_WIDTH = 1 << 20
 
 
 def reference_speeds(readings: DataFrame, hot_trip_rows: int = HOT_TRIP_ROWS) -> DataFrame:
-    """Speeds exactly as the original loader computed them, for comparison.
+    """Legacy speeds, kept for comparison with earlier loads.
 
-    That loader sorted the whole batch by trip (nulls last), event time,
-    vehicle and arrival, took differences within each trip, turned zero
-    elapsed time into +/-infinity (or null without movement), and then filled
+    The legacy rule sorts the whole batch by trip (nulls last), event time,
+    vehicle and arrival, takes differences within each trip, turns zero
+    elapsed time into +/-infinity (or null without movement), and then fills
     each gap from the next value in the *whole* order, so a trip's trailing
     gap takes the first speed of a later trip.  Negatives, -infinity included,
     become 0.0 at the end.

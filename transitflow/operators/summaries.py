@@ -14,16 +14,16 @@ from transitflow.functions.calendar import event_timestamp, operating_date, week
 from transitflow.functions.colors import speed_band, speed_color
 
 
-def avg_speed_by_day(breadcrumbs: DataFrame, original_labels: bool = False) -> DataFrame:
+def avg_speed_by_day(breadcrumbs: DataFrame, legacy_labels: bool = False) -> DataFrame:
     """Mean speed per weekday of the event time (Monday = 0).
 
-    ``original_labels`` reproduces the original summary's day types (see
+    ``legacy_labels`` reproduces the legacy day types (see
     :func:`transitflow.functions.calendar.weekday_type`); the means are the same.
     """
     rows = breadcrumbs.where(F.col("tstamp").isNotNull()).withColumn(
         "day_of_week", F.weekday("tstamp"))
     return rows.groupBy("day_of_week").agg(F.avg("speed").alias("avg_speed")).select(
-        weekday_type(F.col("day_of_week"), original_labels).alias("day_type"), "day_of_week", "avg_speed")
+        weekday_type(F.col("day_of_week"), legacy_labels).alias("day_type"), "day_of_week", "avg_speed")
 
 
 def speed_by_day_partials(breadcrumbs: DataFrame, keys: list[str]) -> DataFrame:

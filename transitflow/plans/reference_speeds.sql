@@ -1,4 +1,4 @@
--- Speeds as the original loader produced them: one fill over the whole order.
+-- Legacy speeds: differences within trips, then one fill over the whole order.
 WITH
 r AS (
   SELECT *,
