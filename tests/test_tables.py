@@ -138,3 +138,15 @@ def test_weekday_labels_fixed_and_legacy(spark):
     legacy = {r["day_of_week"]: r["day_type"] for r in avg_speed_by_day(rows, legacy_labels=True).collect()}
     assert fixed == {0: "Weekday", 5: "Weekend"}
     assert legacy == {0: "Weekend", 5: "Weekday"}
+
+
+def test_event_times_do_not_depend_on_session_time_zone(spark):
+    # Invented readings around a daylight-saving change in the session zone.
+    rows = readings(spark, [dict(opd="10MAR2024:00:00:00", act=9000), dict(opd="03NOV2024:00:00:00", act=5400)])
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        out = sorted(r["tstamp"] for r in sp.build_breadcrumbs(rows).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert out == [dt.datetime(2024, 3, 10, 2, 30), dt.datetime(2024, 11, 3, 1, 30)]
