@@ -6,8 +6,8 @@ whose word sequence also starts somewhere else, in any document, is removed.
 Comparing all texts with all others would not scale, so texts are cut where
 their content says so.  Each window has an *anchor*, the short word sequence in
 it with the smallest hash; equal windows have equal anchors.  Neighbouring
-windows with one anchor form a *segment*.  Equal segments are counted, which
-settles all exact copies.  Different segments with one anchor may still share
+windows with one anchor form a *segment*.  Segments whose anchor occurs once can't
+be repeated and go first.  Equal segments are counted, which settles all exact copies.  Different segments with one anchor may still share
 windows, so they go to one shard, which builds a compressed FM-index of them and
 searches it backwards for every window of those segments.  The number of
 segments in a shard is bounded: where an anchor has very many different
@@ -27,11 +27,15 @@ from pyspark.sql import functions as F
 
 from transitflow.llm.fm_index import repeated_windows
 from transitflow.llm.words import SPACED, Words, chunks, mix, split_words
+from transitflow.session import ensure_checkpoint_dir
 
 WINDOW_WORDS = 35
 #: Different segments with one anchor that are searched together, and words in one index.
 GROUP_SEGMENTS = 2_000
 INDEX_WORDS = 1 << 20
+#: Segments to search for are broadcast up to this size; one of them takes about ``ASKED_BYTES``.
+BROADCAST_BYTES = 64 << 20
+ASKED_BYTES = 64
 
 _BASE = 0x9E3779B97F4A7C15
 _BLOCK = 1 << 22
@@ -107,13 +111,19 @@ def _segments(documents: DataFrame, window: int) -> DataFrame:
         cut, "first int, windows int, anchor bigint, segment bigint, key bigint")
 
 
+def _asked(segments: DataFrame) -> DataFrame:
+    """For each text the segments to search for, one place of each; ``parts`` says how finely to deal them out."""
+    others = segments.groupBy("anchor").agg(F.ceil(F.count(F.lit(1)) / GROUP_SEGMENTS).cast("int").alias("parts"))
+    return (segments.join(others, "anchor").select("place.*", "anchor", "segment", "copies", "parts")
+            .groupBy("key").agg(F.collect_list(F.struct("first", "windows", "anchor", "segment", "copies", "parts")).alias("asked")))
+
+
 def _shared_windows(documents: DataFrame, segments: DataFrame, window: int) -> DataFrame:
-    """``segment`` and ``mask`` of segments whose windows partly occur in other segments."""
-    anchors = segments.groupBy("anchor").agg(F.count(F.lit(1)).alias("others")).where("others > 1")
-    asked = (segments.join(anchors, "anchor")
-             .select("place.*", "anchor", "segment", "copies",
-                     F.ceil(F.col("others") / GROUP_SEGMENTS).cast("int").alias("parts"))
-             .groupBy("key").agg(F.collect_list(F.struct("first", "windows", "anchor", "segment", "copies", "parts")).alias("asked")))
+    """``segment`` and ``mask`` of those of ``segments`` whose windows partly occur in others."""
+    asked = _asked(segments).checkpoint()
+    wanted = asked.agg(F.coalesce(F.sum(F.size("asked")), F.lit(0))).first()[0]
+    if wanted * ASKED_BYTES <= BROADCAST_BYTES:  # small enough to go to the texts; else both sides are shuffled
+        asked = F.broadcast(asked)
 
     def read(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """The words of each segment; those with many others are cut into runs of windows with one part."""
@@ -172,12 +182,17 @@ def remove_repeated(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFra
     empty texts have no words; documents shorter than a window are kept whole.
     Repeated rows count as other places, so their long passages go.
     """
+    ensure_checkpoint_dir(documents.sparkSession)
     placed = _segments(documents, window)
+    repeated = (placed.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), (F.min("segment") != F.max("segment")).alias("differ"))
+                .where("n > 1").select("anchor", "differ"))
+    placed = placed.join(repeated, "anchor").checkpoint()
     segments = placed.groupBy("segment").agg(
-        F.min("anchor").alias("anchor"), F.count(F.lit(1)).alias("copies"), F.min(F.struct("key", "first", "windows")).alias("place"))
+        F.min("anchor").alias("anchor"), F.max("differ").alias("differ"), F.count(F.lit(1)).alias("copies"),
+        F.min(F.struct("key", "first", "windows")).alias("place")).checkpoint()
     full = F.expr("shiftleft(1L, place.windows) - 1")
     marks = (segments.where("copies > 1").select("segment", full.alias("mask"))
-             .unionByName(_shared_windows(documents, segments, window)))
+             .unionByName(_shared_windows(documents, segments.where("differ"), window)))
     covered = (placed.select("key", "first", "segment").join(marks, "segment")
                .groupBy("key").agg(F.collect_set(F.struct("first", "mask")).alias("marks")))
 
