@@ -78,42 +78,72 @@ def _add_up(rows: pd.DataFrame, kind: type) -> tuple[np.ndarray, np.ndarray, np.
     return unique, inverse, counts, target
 
 
-def build_vocabulary(texts: DataFrame, buckets: int, size: int = VOCABULARY_SIZE) -> Vocabulary:
-    """The most frequent words of ``texts`` (text, in_target); ties go by hash."""
+def build_vocabulary(texts: DataFrame, buckets: int, size: int = VOCABULARY_SIZE) -> np.ndarray:
+    """The sorted hashes of the most frequent words of ``texts`` (text).
+
+    All words that occur equally often are taken or left together, so that at most ``size`` are taken.
+    """
 
     def count(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows, in_target = list(batch["text"]), batch["in_target"].to_numpy(dtype=bool)
+            rows = list(batch["text"])
             for part in chunks(rows, CHUNK_BYTES):
                 words = split_words(rows[part], LETTERS, lower=True)
-                yield _by_bucket(0, buckets, *_count(words.hashes, np.repeat(in_target[part], np.diff(words.cuts))))
+                yield _by_bucket(0, buckets, *_count(words.hashes, np.zeros(len(words.hashes), dtype=bool)))
 
     def add_up(rows: pd.DataFrame) -> pd.DataFrame:
-        words, _, counts, target = _add_up(rows, np.uint64)
-        best = np.lexsort((words, -counts))
-        best, rest = best[:size], best[size:]
-        return pd.DataFrame({"word": [*words[best].view(np.int64).tolist(), None], "counts": np.append(counts[best], counts[rest].sum()).astype(np.int64),
-                             "target": np.append(target[best], target[rest].sum()).astype(np.int64)})
-
-    counted = (texts.mapInPandas(count, _COUNTS).groupBy("bucket")
-               .applyInPandas(add_up, "word bigint, counts bigint, target bigint").checkpoint())
-    total = counted.agg(F.coalesce(F.sum("counts"), F.lit(0)), F.coalesce(F.sum("target"), F.lit(0))).first()
-    best = counted.where("word is not null").orderBy(F.col("counts").desc(), "word").limit(size).toPandas()
-    words = best["word"].to_numpy(dtype=np.int64).view(np.uint64)
-    order = np.argsort(words)
-    counts, target = (best[name].to_numpy(dtype=np.int64)[order] for name in ("counts", "target"))
-    counts, target = np.append(total[0] - counts.sum(), counts), np.append(total[1] - target.sum(), target)
-    return Vocabulary(words[order], counts - target, target)
+        words, _, counts, _ = _add_up(rows, np.uint64)
+        best = np.argsort(-counts, kind="stable")[:size + 1]
+        return pd.DataFrame({"word": words[best].view(np.int64), "n": counts[best].astype(np.int64)})
+
+    counted = (texts.mapInPandas(count, _COUNTS).groupBy("bucket").applyInPandas(add_up, "word bigint, n bigint").checkpoint())
+    taken, least = 0, None
+    for row in counted.groupBy("n").agg(F.count(F.lit(1)).alias("words")).orderBy(F.col("n").desc()).toLocalIterator():
+        taken += row.words
+        if taken > size:
+            break
+        least = row.n
+    words = [] if least is None else [row.word for row in counted.where(F.col("n") >= least).select("word").toLocalIterator()]
+    return np.sort(np.array(words, dtype=np.int64).view(np.uint64))
+
+
+def count_words(tokens: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """How often each word number (0 first) occurs in the background and in the target of ``tokens``."""
+
+    def count(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total, target = np.zeros(size + 1, dtype=np.int64), np.zeros(size + 1, dtype=np.int64)
+        for batch in batches:
+            for numbers, in_target in zip(batch["tokens"], batch["in_target"], strict=True):
+                counts = np.bincount(np.frombuffer(numbers, dtype=np.uint16), minlength=size + 1)
+                total += counts
+                if in_target:
+                    target += counts
+        seen = np.flatnonzero(total)
+        yield pd.DataFrame({"number": seen, "n": total[seen], "target": target[seen]})
+
+    counts = np.zeros((2, size + 1), dtype=np.int64)
+    rows = tokens.mapInPandas(count, "number int, n bigint, target bigint").groupBy("number").agg(F.sum("n"), F.sum("target"))
+    for number, n, target in rows.toLocalIterator():
+        counts[:, number] = n - target, target
+    return counts[0], counts[1]
 
 
 def loss_differences(pairs: np.ndarray, counts: np.ndarray, target: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
-    """Loss under the target model less loss under the background model of the second word of each pair."""
+    """Loss under the target model less loss under the background model of the second word of each pair.
+
+    The first column is for background documents, the second for target ones.  A
+    token doesn't vouch for itself: it is taken out of the counts of the model
+    that it was counted in.
+    """
     before, word = (pairs >> np.uint32(16)).astype(np.int64), (pairs & np.uint32(0xFFFF)).astype(np.int64)
-    losses = []
-    for singles, together in ((vocabulary.target, target), (vocabulary.background, counts - target)):
-        alone = (singles[word] + 1) / (singles.sum() + len(singles))
-        losses.append(-np.log(PAIR_WEIGHT * together / np.maximum(singles[before], 1) + (1 - PAIR_WEIGHT) * alone))
-    return (losses[0] - losses[1]).astype(np.float32)
+
+    def loss(singles: np.ndarray, together: np.ndarray, own: int) -> np.ndarray:
+        alone = (np.maximum(singles[word] - own, 0) + 1) / (max(singles.sum() - own, 0) + len(singles))
+        following = np.maximum(together - own, 0) / np.maximum(singles[before] - own, 1)
+        return -np.log(PAIR_WEIGHT * following + (1 - PAIR_WEIGHT) * alone)
+
+    return np.stack([loss(vocabulary.target, target, own) - loss(vocabulary.background, counts - target, 1 - own)
+                     for own in (0, 1)], axis=1).astype(np.float32)
 
 
 def _pairs(tokens: np.ndarray, cuts: np.ndarray) -> np.ndarray:
@@ -132,26 +162,42 @@ def score_documents(documents: DataFrame, target: DataFrame, size: int = VOCABUL
     """
     ensure_checkpoint_dir(documents.sparkSession)
     spark = documents.sparkSession
-    chosen = target.select("doc_id").dropDuplicates().withColumn("in_target", F.lit(True))
-    texts = (documents.select("doc_id", F.col("text").cast("binary").alias("text")).join(chosen, "doc_id", "left")
-             .withColumn("in_target", F.coalesce("in_target", F.lit(False))))
+    texts = documents.select("doc_id", F.col("text").cast("binary").alias("text"))
     size_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = 16 * math.ceil(math.sqrt(size_bytes / CHUNK_BYTES + 1))
-    shared = spark.sparkContext.broadcast(tuple(build_vocabulary(texts.select("text", "in_target"), buckets, size)))
+    words = build_vocabulary(texts.select("text"), buckets, size)
+    known = spark.sparkContext.broadcast(words)
 
     def number(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        vocabulary = Vocabulary(known.value, None, None)
+        for batch in batches:
+            rows, tokens = list(batch["text"]), []
+            for part in chunks(rows):
+                found = split_words(rows[part], LETTERS, lower=True)
+                numbers = vocabulary.numbers(found.hashes)
+                tokens += [numbers[a:b].tobytes() for a, b in zip(found.cuts[:-1], found.cuts[1:], strict=True)]
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "tokens": tokens})
+
+    # The target can be of any size, so it is never broadcast; what is shuffled is two bytes a word, not the texts.
+    chosen = target.select("doc_id").dropDuplicates().withColumn("in_target", F.lit(True)).hint("merge")
+    tokens = (texts.mapInPandas(number, "doc_id bigint, tokens binary").join(chosen, "doc_id", "left")
+              .withColumn("in_target", F.coalesce("in_target", F.lit(False))).checkpoint())
+    shared = spark.sparkContext.broadcast((words, *count_words(tokens, len(words))))
+
+    def send(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """The messages of each chunk, and under bucket -1 its tokens."""
-        vocabulary = Vocabulary(*shared.value)
         chunk = TaskContext.get().partitionId() << 32
         for batch in batches:
-            rows, in_target = list(batch["text"]), batch["in_target"].to_numpy(dtype=bool)
-            for part in chunks(rows, CHUNK_BYTES):
-                words = split_words(rows[part], LETTERS, lower=True)
-                tokens = vocabulary.numbers(words.hashes)
-                counts = _count(_pairs(tokens, words.cuts), np.repeat(in_target[part], np.diff(words.cuts)))
+            rows, in_target = list(batch["tokens"]), batch["in_target"].to_numpy(dtype=bool)
+            for part in chunks(rows, CHUNK_BYTES // 4):
+                numbers = np.frombuffer(b"".join(rows[part]), dtype=np.uint16)
+                cuts = np.append(0, np.cumsum([len(row) // 2 for row in rows[part]]))
+                counts = _count(_pairs(numbers, cuts), np.repeat(in_target[part], np.diff(cuts)))
                 ids = batch["doc_id"].to_numpy(dtype=np.int64)[part]
-                yield pd.DataFrame({"bucket": [-1], "chunk": [chunk], "codes": [tokens.tobytes()],
-                                    "counts": [words.cuts.astype(np.int64).tobytes()], "target": [ids.tobytes()]})
+                # The sign of a text's end says whether it is a target document.
+                marks = np.append(0, np.where(in_target[part], -1, 1) * cuts[1:])
+                yield pd.DataFrame({"bucket": [-1], "chunk": [chunk], "codes": [numbers.tobytes()],
+                                    "counts": [marks.astype(np.int64).tobytes()], "target": [ids.tobytes()]})
                 yield _by_bucket(chunk, buckets, *counts)
                 chunk += 1
 
@@ -165,21 +211,23 @@ def score_documents(documents: DataFrame, target: DataFrame, size: int = VOCABUL
 
     def score(tokens: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         codes = np.frombuffer(b"".join(answers["codes"]), dtype=np.uint32)
-        losses = np.frombuffer(b"".join(answers["losses"]), dtype=np.float32)
+        losses = np.frombuffer(b"".join(answers["losses"]), dtype=np.float32).reshape(-1, 2)
         order = np.argsort(codes)
         codes, losses = codes[order], losses[order]
         done = []
         for row in tokens.itertuples():
-            cuts = np.frombuffer(row.counts, dtype=np.int64)
+            marks = np.frombuffer(row.counts, dtype=np.int64)
+            cuts = np.abs(marks)
             pairs = _pairs(np.frombuffer(row.codes, dtype=np.uint16), cuts)
             n = np.diff(cuts)
-            total = sums_by_text(losses[np.searchsorted(codes, pairs)] if len(pairs) else np.zeros(0), cuts)
+            own = np.repeat((marks[1:] < 0).astype(np.int64), n)
+            total = sums_by_text(losses[np.searchsorted(codes, pairs), own] if len(pairs) else np.zeros(0), cuts)
             done.append(pd.DataFrame({"doc_id": np.frombuffer(row.target, dtype=np.int64), "n_tokens": n,
                                       "loss_difference": np.where(n > 0, total / np.maximum(n, 1), np.nan)}))
         return pd.concat(done) if done else pd.DataFrame({"doc_id": [], "n_tokens": [], "loss_difference": []})
 
-    # Stored, because a chunk must hold the same documents when its answers come back.
-    messages = texts.mapInPandas(number, _COUNTS).checkpoint()
+    # The tokens are stored, so a chunk holds the same documents when its answers come back.
+    messages = tokens.mapInPandas(send, _COUNTS)
     answers = messages.where("bucket >= 0").groupBy("bucket").applyInPandas(answer, "chunk bigint, codes binary, losses binary")
     scored = messages.where("bucket < 0").groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInPandas(
         score, "doc_id bigint, n_tokens bigint, loss_difference double")
