@@ -2,29 +2,30 @@
 
 A text is first normalised as the model prescribes: at each place the longest
 entry of the model's compiled character map is replaced, white space is
-treated, and every byte of the result remembers the end of the source bytes that it
-came from.  The normalised text is cut at its word marks (no piece of the
-vocabulary goes across one), and each different word is encoded once by a
-processor without a normaliser.  Adding up the pieces' lengths then gives each
+treated, and every byte of the result remembers where the source bytes that it
+came from end.  A processor without a normaliser encodes the result; long texts
+go to it in runs that are cut at word marks, which no piece goes across.  Adding up the pieces' lengths then gives each
 piece's place in the normalised text, and the alignment gives its bytes in the
 original.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 from sentencepiece import sentencepiece_model_pb2
 
+from transitflow.llm.words import chunks
+
 MARK = "▁"
-#: Encoded words that a task remembers at most.
-REMEMBERED = 200_000
+#: Characters that are encoded together, and bytes of rows that a task returns together.
+RUN_CHARS = 1 << 16
+PORTION_BYTES = 1 << 21
 
 
 class CharacterMap:
@@ -100,36 +101,41 @@ class Normaliser:
 
 
 class Encoder:
-    """Encodes texts with a serialized model."""
+    """Encodes texts with a serialized model that has no normaliser, after applying the normaliser's rules."""
 
     def __init__(self, plain_model: bytes, normaliser: tuple[bytes, bool, bool]):
         self.processor = sentencepiece.SentencePieceProcessor(model_proto=plain_model)
         self.normaliser = Normaliser(*normaliser)
-        whole = any(MARK in self.processor.id_to_piece(i).lstrip(MARK) for i in range(self.processor.get_piece_size()))
-        self.words = re.compile(".+" if whole else f"{MARK}+[^{MARK}]*|[^{MARK}]+", re.DOTALL)
-        self.known: dict[str, bytes] = {}
-
-    def learn(self, words: list[str]) -> None:
-        """Remember the ids and byte lengths of the pieces of new words."""
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        for word, pieces in zip(words, self.processor.encode(words, out_type=str, num_threads=1), strict=True):
-            ids = self.processor.piece_to_id(pieces)
-            lengths = [1 if self.processor.is_byte(i) else len(piece.encode()) for i, piece in zip(ids, pieces, strict=True)]
-            self.known[word] = (np.array(lengths, dtype=np.uint64) << np.uint64(32) | np.array(ids, dtype=np.uint64)).tobytes()
+        numbers = range(self.processor.get_piece_size())
+        pieces = [self.processor.id_to_piece(i) for i in numbers]
+        self.cut_at_marks = not any(MARK in piece.lstrip(MARK) for piece in pieces)
+        self.lengths = np.array([1 if self.processor.is_byte(i) else len(pieces[i].encode()) for i in numbers])
+
+    def _runs(self, normal: str) -> list[str]:
+        """The text in runs of about ``RUN_CHARS``, each from a word mark to the next run's."""
+        runs, begin = [], 0
+        while self.cut_at_marks and len(normal) - begin > RUN_CHARS:
+            end = normal.find(MARK, begin + RUN_CHARS)
+            while end > 0 and normal[end - 1] == MARK:  # a run of marks may be one piece
+                end = normal.find(MARK, end + 1)
+            if end < 0:
+                break
+            runs.append(normal[begin:end])
+            begin = end
+        return [*runs, normal[begin:]]
 
     def encode(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
         """The ids of a text's pieces, and where in the text each one's bytes end."""
         normal, ends = self.normaliser.normalise(text)
-        words = self.words.findall(normal)
-        new = [word for word in dict.fromkeys(words) if word not in self.known]
-        if new:
-            self.learn(new)
-            if not self.known.keys() >= set(words):  # the memory was cleared
-                self.learn([word for word in dict.fromkeys(words) if word not in self.known])
-        pieces = np.frombuffer(b"".join([self.known[word] for word in words]), dtype=np.uint64)
-        last = np.cumsum(pieces >> np.uint64(32)).astype(np.int64) - 1
-        return (pieces & np.uint64(0xFFFFFFFF)).astype("<u4"), ends[last].astype("<u4")
+        ids = [np.array(run, dtype="<u4") for run in self.processor.encode(self._runs(normal), num_threads=1)]
+        ids = np.concatenate(ids) if len(ids) > 1 else ids[0]
+        lengths = self.lengths[ids]
+        unknown = self.processor.unk_id()
+        if (ids == unknown).any():  # such a piece stands for whatever text it covers
+            pieces = [piece for run in self.processor.encode(self._runs(normal), out_type=str, num_threads=1) for piece in run]
+            for i in np.flatnonzero(ids == unknown):
+                lengths[i] = len(pieces[i].encode())
+        return ids, ends[np.cumsum(lengths) - 1].astype("<u4")
 
 
 def _parts(model: bytes) -> tuple[bytes, tuple[bytes, bool, bool]]:
@@ -142,6 +148,20 @@ def _parts(model: bytes) -> tuple[bytes, tuple[bytes, bool, bool]]:
     return proto.SerializeToString(), rules
 
 
+def _extended(documents: DataFrame, fields: list[StructField]) -> tuple[DataFrame, StructType]:
+    """``documents`` without columns of the new fields' names, and its schema with the fields."""
+    rest = documents.drop(*[field.name for field in fields])
+    return rest, StructType([*rest.schema.fields, *fields])
+
+
+def _portions(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+    """Small runs of rows with the values of one column, so that results never pile up."""
+    for batch in batches:
+        values = batch.column(column).cast(pa.binary()).to_pylist()
+        for part in chunks(values, PORTION_BYTES):
+            yield batch.slice(part.start, part.stop - part.start), [value or b"" for value in values[part]]
+
+
 def encode_pieces(documents: DataFrame, model_file: str, ends: bool = True) -> DataFrame:
     """All columns of ``documents`` with ``piece_ids`` and ``piece_ends`` of their ``text``.
 
@@ -154,22 +174,20 @@ def encode_pieces(documents: DataFrame, model_file: str, ends: bool = True) -> D
     with open(model_file, "rb") as file:
         shared = documents.sparkSession.sparkContext.broadcast(_parts(file.read()))
 
-    @F.pandas_udf("piece_ids binary, piece_ends binary")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(*shared.value)
-        first, last = ([np.uint32(i)] if ends else [] for i in (encoder.processor.bos_id(), encoder.processor.eos_id()))
-        for batch in batches:
-            rows = []
-            for text in batch:
-                ids, stops = encoder.encode(text or b"")
-                if ends:
-                    ids = np.concatenate([first, ids, last]).astype("<u4")
-                    stops = np.concatenate([[0], stops, [len(text or b"")]]).astype("<u4")
-                rows.append((ids.tobytes(), stops.tobytes()))
-            yield pd.DataFrame(rows, columns=["piece_ids", "piece_ends"])
+        first, last = ([i] if ends else [] for i in (encoder.processor.bos_id(), encoder.processor.eos_id()))
+        for rows, texts in _portions(batches, "text"):
+            ids, stops = [], []
+            for text in texts:
+                pieces, places = encoder.encode(text)
+                ids.append(np.concatenate([first, pieces, last]).astype("<u4").tobytes())
+                stops.append(np.concatenate([[0] * len(first), places, [len(text)] * len(last)]).astype("<u4").tobytes())
+            yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(ids, pa.binary()), pa.array(stops, pa.binary())],
+                                             [*rows.schema.names, "piece_ids", "piece_ends"])
 
-    coded = documents.withColumn("_pieces", encode(F.col("text").cast("binary")))
-    return coded.withColumns({name: F.col(f"_pieces.{name}") for name in ("piece_ids", "piece_ends")}).drop("_pieces")
+    rest, schema = _extended(documents, [StructField("piece_ids", BinaryType()), StructField("piece_ends", BinaryType())])
+    return rest.mapInArrow(encode, schema)
 
 
 def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
@@ -177,11 +195,11 @@ def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
     with open(model_file, "rb") as file:
         shared = encoded.sparkSession.sparkContext.broadcast(file.read())
 
-    @F.pandas_udf("string")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         processor = sentencepiece.SentencePieceProcessor(model_proto=shared.value)
-        for batch in batches:
-            yield pd.Series([processor.decode(np.frombuffer(ids or b"", dtype="<u4").tolist()) if ids else "" for ids in batch],
-                            dtype=object)
+        for rows, ids in _portions(batches, "piece_ids"):
+            texts = [processor.decode(np.frombuffer(row, dtype="<u4").tolist()) if row else "" for row in ids]
+            yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(texts, pa.string())], [*rows.schema.names, "decoded"])
 
-    return encoded.withColumn("decoded", decode("piece_ids"))
+    rest, schema = _extended(encoded, [StructField("decoded", StringType())])
+    return rest.mapInArrow(decode, schema)
