@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitflow.llm.decontamination import build_index, find_phrases
+from transitflow.llm.decontamination import find_in_documents
 from transitflow.llm.jobs import piece_model, toxicity_model
 from transitflow.llm.lines import remove_shared_lines
 from transitflow.llm.pieces import encode_pieces
@@ -47,7 +47,7 @@ def drop_near_duplicates(spark: SparkSession, documents: DataFrame, root: str) -
 
 def drop_benchmark_passages(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
     """Leave out documents that hold a passage of a benchmark item."""
-    found = find_phrases(build_index(documents.select("doc_id", "text")), read_table(spark, root, "benchmark"))
+    found = find_in_documents(documents, read_table(spark, root, "benchmark"))
     held = found.where(F.size("hits") > 0).select("doc_id")
     return documents.join(held, "doc_id", "left_anti").select(*documents.columns)
 

@@ -17,7 +17,7 @@ phrases, so what is sent to the executors at once is bounded.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -26,17 +26,43 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from transitflow.llm.words import LETTERS, chunks, split_words
+from transitflow.session import ensure_checkpoint_dir
 
 #: Words of a benchmark item that must occur together.
 WINDOW_WORDS = 10
 #: Phrases that one pass over the index looks for.
 BLOCK_WINDOWS = 1 << 18
+#: Positions left free between two documents.
+GAP = 64
 
 INDEX_SCHEMA = ("shard bigint, gap int, doc_ids binary, starts binary, terms binary, term_starts binary,"
                 " positions binary")
 
 
-def build_index(documents: DataFrame, gap: int = 64) -> DataFrame:
+def _index(batches: Iterable[pd.DataFrame], gap: int) -> Iterator[pd.DataFrame]:
+    """One index row for each run of neighbouring documents."""
+    shard = TaskContext.get().partitionId() << 32
+    for batch in batches:
+        texts, ids = list(batch["text"]), batch["doc_id"].to_numpy(dtype=np.int64)
+        for part in chunks(texts):
+            words = split_words(texts[part], LETTERS, lower=True)
+            starts = words.cuts + gap * np.arange(len(words.cuts))
+            positions = np.arange(len(words.hashes)) + np.repeat(gap * np.arange(len(words.cuts) - 1), np.diff(words.cuts))
+            order = np.argsort(words.hashes, kind="stable")
+            terms = words.hashes[order]
+            firsts = np.flatnonzero(np.diff(terms, prepend=~terms[:1]))
+            yield pd.DataFrame({
+                "shard": [shard], "gap": [gap],
+                "doc_ids": [ids[part].tobytes()],
+                "starts": [starts.astype(np.int64).tobytes()],
+                "terms": [terms[firsts].tobytes()],
+                "term_starts": [np.append(firsts, len(order)).astype(np.int64).tobytes()],
+                "positions": [positions[order].astype(np.int32).tobytes()],
+            })
+            shard += 1
+
+
+def build_index(documents: DataFrame, gap: int = GAP) -> DataFrame:
     """One row for each shard of ``documents`` (doc_id, text).
 
     ``starts`` holds the position of each document's first word and, last, where
@@ -44,30 +70,11 @@ def build_index(documents: DataFrame, gap: int = 64) -> DataFrame:
     match with less slack than that spans two of them.  Null and empty texts
     take part without words; repeated rows are documents of their own.
     """
+    return _texts(documents).mapInPandas(lambda batches: _index(batches, gap), INDEX_SCHEMA)
 
-    def index(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        shard = TaskContext.get().partitionId() << 32
-        for batch in batches:
-            texts, ids = list(batch["text"]), batch["doc_id"].to_numpy(dtype=np.int64)
-            for part in chunks(texts):
-                words = split_words(texts[part], LETTERS, lower=True)
-                starts = words.cuts + gap * np.arange(len(words.cuts))
-                positions = np.arange(len(words.hashes)) + np.repeat(gap * np.arange(len(words.cuts) - 1), np.diff(words.cuts))
-                order = np.argsort(words.hashes, kind="stable")
-                terms = words.hashes[order]
-                firsts = np.flatnonzero(np.diff(terms, prepend=~terms[:1]))
-                yield pd.DataFrame({
-                    "shard": [shard], "gap": [gap],
-                    "doc_ids": [ids[part].tobytes()],
-                    "starts": [starts.astype(np.int64).tobytes()],
-                    "terms": [terms[firsts].tobytes()],
-                    "term_starts": [np.append(firsts, len(order)).astype(np.int64).tobytes()],
-                    "positions": [positions[order].astype(np.int32).tobytes()],
-                })
-                shard += 1
-
-    rows = documents.select("doc_id", F.col("text").cast("binary").alias("text"))
-    return rows.mapInPandas(index, INDEX_SCHEMA)
+
+def _texts(documents: DataFrame) -> DataFrame:
+    return documents.select("doc_id", F.col("text").cast("binary").alias("text"))
 
 
 def phrases(items: Iterable[tuple[object, str | None]], window: int = WINDOW_WORDS) -> dict[tuple[int, ...], set[str]]:
@@ -106,6 +113,8 @@ class Postings:
         """
         first, last = self.places(phrase_terms)
         alive = np.flatnonzero((last > first).all(axis=1))
+        if not len(alive):
+            return
         order = np.argsort((last - first)[alive], axis=1, kind="stable")
         counts = (last - first)[alive, order[:, 0]]
         runs = np.flatnonzero(np.diff(np.cumsum(counts) // most, prepend=-1))
@@ -150,35 +159,51 @@ def find_phrases(index: DataFrame, items: DataFrame, window: int = WINDOW_WORDS,
     without an id has the id ``None``.  Documents without a match have empty
     arrays.
     """
+    return _find(index, items, window, slack, lambda shards: shards)
+
+
+def find_in_documents(documents: DataFrame, items: DataFrame, window: int = WINDOW_WORDS, slack: int = 0) -> DataFrame:
+    """The same as :func:`find_phrases` on the index of ``documents``, without storing it.
+
+    Each shard is searched as soon as it is built and never leaves its task.
+    """
+    return _find(_texts(documents), items, window, slack, lambda batches: _index(batches, GAP + slack))
+
+
+def _find(rows: DataFrame, items: DataFrame, window: int, slack: int, shards: Callable) -> DataFrame:
+    """Search the index rows that ``shards`` makes of each task's ``rows``, in one pass for each block of phrases."""
     passes: list[DataFrame] = []
     block: dict[tuple[int, ...], set[str]] = {}
     for item in items.select("item_id", "text").toLocalIterator():
         for terms, ids in phrases([tuple(item)], window).items():
             block.setdefault(terms, set()).update(ids)
         if len(block) >= BLOCK_WINDOWS:
-            passes.append(_search(index, block, slack))
+            if not passes:  # several passes read one stored index, so that its shards keep their numbers
+                ensure_checkpoint_dir(rows.sparkSession)
+                rows, shards = rows.mapInPandas(shards, INDEX_SCHEMA).checkpoint(), iter
+            passes.append(_search(rows, block, slack, shards))
             block = {}
     if block or not passes:
-        passes.append(_search(index, block, slack))
-    rows = passes[0] if len(passes) == 1 else _merge(passes)
-    return rows.select("doc_id", "n_words", "hits", "item_ids")
+        passes.append(_search(rows, block, slack, shards))
+    found = passes[0] if len(passes) == 1 else _merge(passes)
+    return found.select("doc_id", "n_words", "hits", "item_ids")
 
 
-def _search(index: DataFrame, found: dict[tuple[int, ...], set[str]], slack: int) -> DataFrame:
-    """One pass over the index for one block of phrases."""
+def _search(rows: DataFrame, found: dict[tuple[int, ...], set[str]], slack: int, shards: Callable) -> DataFrame:
+    """One pass for one block of phrases."""
     by_length: dict[int, list[tuple[int, ...]]] = {}
     for terms in found:
         by_length.setdefault(len(terms), []).append(terms)
-    shared = index.sparkSession.sparkContext.broadcast([
-        (np.array(rows, dtype=np.uint64), [sorted(found[terms]) for terms in rows]) for rows in by_length.values()])
+    shared = rows.sparkSession.sparkContext.broadcast([
+        (np.array(group, dtype=np.uint64), [sorted(found[terms]) for terms in group]) for group in by_length.values()])
 
     def match(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in shards(batches):
             for shard in batch.itertuples():
                 yield _search_shard(shard, shared.value, slack)
 
-    return index.mapInPandas(match, "shard bigint, place int, doc_id bigint, n_words bigint,"
-                                    " hits array<struct<first:int,last:int>>, item_ids array<string>")
+    return rows.mapInPandas(match, "shard bigint, place int, doc_id bigint, n_words bigint,"
+                                   " hits array<struct<first:int,last:int>>, item_ids array<string>")
 
 
 def _merge(passes: list[DataFrame]) -> DataFrame:

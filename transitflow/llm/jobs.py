@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitflow.llm.cross_entropy import score_documents
-from transitflow.llm.decontamination import build_index, find_phrases
+from transitflow.llm.decontamination import find_in_documents
 from transitflow.llm.lines import remove_shared_lines
 from transitflow.llm.pieces import decode_pieces, encode_pieces
 from transitflow.llm.quality import fit_quality, score_quality
@@ -50,7 +50,7 @@ def run_toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 
 def run_benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
     """For every document, how many of its words lie in benchmark passages, and of which items."""
-    found = find_phrases(build_index(read_table(spark, root, "documents")), read_table(spark, root, "benchmark"))
+    found = find_in_documents(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
     n_hit = F.aggregate("hits", F.lit(0).cast("bigint"), lambda n, hit: n + hit["last"] - hit["first"] + 1)
     return found.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size("item_ids").cast("bigint").alias("n_items"),
                         F.sha2(F.array_join("item_ids", ",").cast("binary"), 256).alias("items_sha256"),

@@ -85,17 +85,19 @@ def _matrix(texts: list[np.ndarray], vocabulary: np.ndarray) -> np.ndarray:
 
 
 def choose_vocabulary(positive: list[np.ndarray], unlabelled: list[np.ndarray], size: int,
-                      min_share: float = 0.01) -> np.ndarray:
-    """Words held by at least ``min_share`` of the toxic texts and far fewer others, sorted by hash."""
+                      min_share: float = 0.01, min_excess: float = 2.0) -> np.ndarray:
+    """Words held by at least ``min_share`` of the toxic texts, and by far more than chance would have it."""
     words, held = np.unique(np.concatenate(positive), return_counts=True)
     often = held >= max(2, min_share * len(positive))
     words, held = words[often], held[often]
     others = np.zeros(len(words))
     for text in unlabelled:
         others += np.isin(words, text, assume_unique=True)
-    lift = np.log((held + 0.5) / len(positive)) - np.log((others + 0.5) / max(len(unlabelled), 1))
+    expected = others * len(positive) / max(len(unlabelled), 1)
+    excess = (held - expected) / np.sqrt(expected + 1)  # in standard deviations of a chance count
+    lift = np.log((held + 0.5) / (expected + 0.5))
     best = np.argsort(-lift * np.sqrt(held), kind="stable")[:size]
-    return np.sort(words[best[lift[best] > 0]])
+    return np.sort(words[best[excess[best] > min_excess]])
 
 
 def fit_toxicity(documents: DataFrame, confirmed: DataFrame, prior: float, max_rows: int = MAX_ROWS,

@@ -126,7 +126,7 @@ def sums_by_text(values: np.ndarray, cuts: np.ndarray) -> np.ndarray:
     return sums[cuts[1:]] - sums[cuts[:-1]]
 
 
-def chunks(texts: list, size: int = 8 << 20) -> Iterable[slice]:
+def chunks(texts: list, size: int = 2 << 20) -> Iterable[slice]:
     """Runs of neighbouring texts of about ``size`` bytes together, one text at least."""
     first = total = 0
     for i, text in enumerate(texts):
