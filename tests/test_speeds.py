@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 from builders import readings
+from pyspark.sql import functions as F
 
 from transitflow.operators import speeds as sp
 
@@ -130,3 +131,12 @@ def test_chunked_speeds_match_brute_force(spark):
         for s in want_ref:
             a, b = got_ref[s], want_ref[s]
             assert (a is None and b is None) or a == b or abs(a - b) < 1e-9, (hot_trip_rows, s, a, b)
+
+
+def test_splitting_a_trip_with_untimed_readings_changes_nothing(spark):
+    # Invented: the operating day of two readings does not parse, so they have no event time and come last.
+    rows = readings(spark, [dict(trip=10, act=100 + 4000 * i, meters=500 * i) for i in range(5)])
+    rows = rows.withColumn("OPD_DATE", F.when(F.col("seq") < 3, F.col("OPD_DATE")).otherwise("unknown"))
+    for build in (sp.build_breadcrumbs, sp.reference_speeds):
+        whole, split = (sorted(map(str, build(rows, hot_trip_rows=n).collect())) for n in (2_000_000, 1))
+        assert len(whole) == 5 and split == whole

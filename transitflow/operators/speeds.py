@@ -33,6 +33,9 @@ TRIP = "EVENT_NO_TRIP"
 # Width of a chunk of a hot trip, in seconds of event time.
 CHUNK_SECONDS = 3600
 
+# Chunk of the readings without an event time: the last one, as they come last in a trip.
+UNTIMED_CHUNK = 1 << 62
+
 # Trips with more readings than this are split into chunks.
 HOT_TRIP_ROWS = 2_000_000
 
@@ -57,6 +60,7 @@ def hot_trips(readings: DataFrame, hot_trip_rows: int = HOT_TRIP_ROWS) -> list:
 
 def _with_chunk(rows: DataFrame, hot: list) -> DataFrame:
     hour = F.floor(F.timestamp_diff("SECOND", _epoch(), F.col("tstamp")) / F.lit(CHUNK_SECONDS))
+    hour = F.coalesce(hour, F.lit(UNTIMED_CHUNK))
     chunk = F.when(F.col(TRIP).isNull(), F.xxhash64("seq"))
     if hot:
         chunk = chunk.when(F.col(TRIP).isin(hot), hour)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from transitflow.operators.speeds import CHUNK_SECONDS, HOT_TRIP_ROWS
+from transitflow.operators.speeds import CHUNK_SECONDS, HOT_TRIP_ROWS, UNTIMED_CHUNK
 
 TIMELINE_COLUMNS = ["record_type", "seq", "event_time", "route_id", "trip_id", "vehicle_id",
                     "latitude", "longitude", "speed", "train_mileage", "estimated_load"]
@@ -63,6 +63,7 @@ def fill_stop_positions(timeline: DataFrame, hot_trip_rows: int = HOT_TRIP_ROWS,
                if r[0] is not None]
     hour = F.floor(F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),
                                     F.col("event_time")) / F.lit(CHUNK_SECONDS))
+    hour = F.coalesce(hour, F.lit(UNTIMED_CHUNK))
     chunk = F.when(F.col("trip_id").isin(hot), hour).otherwise(F.lit(0)) if hot else F.lit(0)
     rows = timeline.withColumn("_chunk", chunk.cast("bigint"))
     w = Window.partitionBy("trip_id", "_chunk").orderBy(

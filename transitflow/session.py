@@ -59,8 +59,7 @@ def shared_dir(spark: SparkSession) -> str:
         raise RuntimeError(
             f"set {CHECKPOINT_KEY} to a folder every executor can reach before running this job")
     folder = tempfile.mkdtemp(prefix="transitflow-")
-    spark.sparkContext.setCheckpointDir(folder)
-    spark.conf.set(CHECKPOINT_KEY, folder)
+    spark.sparkContext.setCheckpointDir(folder)  # found again by getCheckpointDir; the setting itself is fixed by now
     return folder
 
 
