@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pytest
 from builders import readings
 
 from transitflow.sources import landed_files as lf
@@ -31,6 +32,26 @@ def test_message_fields_decode_strictly(spark):
     assert got[5]["corrupt"]
 
 
+@pytest.mark.parametrize(("text", "corrupt"), [
+    # Invented texts around one good record.
+    ('{"METERS":7}', False), (' {"METERS":7}\n', False), ('{"METERS":7} trailing', True), ('{"METERS":7}{"METERS":8}', True),
+    ('{"METERS":7}]', True), ('{"METERS":7}}', True), ('{"METERS":7},{"METERS":8}', True), ("", True), (None, True)])
+def test_only_one_whole_object_is_a_good_message(spark, text, corrupt):
+    df = spark.createDataFrame([(1, T0, text)], "message_id bigint, publish_ts timestamp_ntz, data string")
+    row = ms.decode_breadcrumb_messages(df).first()
+    assert (row["corrupt"], row["METERS"]) == (corrupt, None if corrupt else 7)
+
+
+def test_values_of_another_type_become_null(spark):
+    # An invented record in which three values have the wrong type.
+    record = '{"OPD_DATE":5,"GPS_HDOP":"NaN","METERS":"7","VEHICLE_ID":3001,"GPS_LATITUDE":45}'
+    message = spark.createDataFrame([(1, T0, record)], "message_id bigint, publish_ts timestamp_ntz, data string")
+    payload = spark.createDataFrame([(T0.date(), "a.json", f"[{record}]")], "ingest_date date, file_name string, content string")
+    for row in (ms.decode_breadcrumb_messages(message).first(), lf.scan_breadcrumb_json(payload).first()):
+        assert (row["OPD_DATE"], row["GPS_HDOP"], row["METERS"]) == (None, None, None)
+        assert (row["VEHICLE_ID"], row["GPS_LATITUDE"]) == (3001, 45.0)
+
+
 def test_published_message_decodes_to_the_same_fields(spark):
     raw = readings(spark, [dict(seq=1, lat=None), dict(seq=2, trip=None, hdop=None)])
     published = ms.publish_breadcrumb_messages(raw).collect()
@@ -62,11 +83,13 @@ def test_landing_stores_payloads_byte_for_byte_and_replaces(spark, tmp_path):
         "ingest_date date, file_name string, content string")
     target = str(tmp_path / "landed")
     lf.land_payloads(files, target)
-    lf.land_payloads(files, target)
+    lf.land_payloads(files, f"file:{target}")
     back = {(r["ingest_date"], r["file_name"]): r for r in lf.read_landed_payloads(spark, target).collect()}
     assert len(back) == 3
     assert back[(dt.date(2026, 9, 7), "3001-1.json")]["bytes"] == len('[{"a": "é"}]'.encode())
     assert back[(dt.date(2026, 9, 8), "3003-1.json")]["content"] == ""
+    assert [r["file_name"] for r in lf.read_landed_payloads(spark, target, dt.date(2026, 9, 7)).collect()] == ["3001-1.json"]
+    assert lf.read_landed_payloads(spark, target, dt.date(2026, 9, 9)).count() == 0
 
 
 PAGE = """<html><body><h1>Stop log for 2026-09-06</h1>

@@ -62,7 +62,8 @@ def test_ingest_stream_equals_batch_for_any_split_and_restart(spark, tmp_path):
 
 def test_archive_keeps_each_message_once_across_batches(spark, tmp_path):
     rows = _messages(spark)
-    rows = rows + rows[:3]
+    broken = '{"METERS":\n 7,\r\n "x": "\\\\n\x1bn\t"}'  # invented, with line breaks, a tab and escapes
+    rows = rows + rows[:3] + [(300, rows[0][1], broken), (301, rows[0][1], None), (302, rows[0][1], "")]
     src = str(tmp_path / "src")
     _write_split(spark, rows, src, lambda r: [r[i:i + 4] for i in range(0, len(r), 4)])
     archive = str(tmp_path / "archive")

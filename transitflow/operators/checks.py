@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from transitflow.functions.calendar import operating_date
 from transitflow.schemas import FEED_FIELDS
+from transitflow.session import ensure_checkpoint_dir
 
 # Readings whose dilution of precision is above this fail the HDOP check.
 HDOP_LIMIT = 10.0
@@ -161,8 +162,10 @@ def quality_report(readings: DataFrame, hdop_limit: float = HDOP_LIMIT) -> DataF
 
     Two passes over the readings: one for the check cube (row checks, ids per
     vehicle, operating days per vehicle and arrival day) and one for repeats.
+    The cube is small and is stored, because three parts of the report read it.
     """
-    cube = check_cube(readings, hdop_limit)
+    ensure_checkpoint_dir(readings.sparkSession)
+    cube = check_cube(readings, hdop_limit).checkpoint()
     totals = cube.agg(F.sum("_rows").alias("_rows"), *[F.sum(f"_v_{n}").alias(f"_v_{n}") for n in ROW_CHECKS])
     stacked = F.explode(F.array(*[
         F.struct(F.lit(n).alias("check"), F.col(f"_v_{n}").alias("violations")) for n in ROW_CHECKS]))

@@ -14,6 +14,7 @@ silently dropped.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from collections.abc import Iterator
 
@@ -22,7 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from transitflow.schemas import FEED_FIELDS, FEED_SCHEMA
+from transitflow.schemas import FEED_FIELDS
+from transitflow.sources.messages import decode_fields
 
 
 def scan_breadcrumb_json(files: DataFrame) -> DataFrame:
@@ -34,7 +36,7 @@ def scan_breadcrumb_json(files: DataFrame) -> DataFrame:
     elements = valid.select("ingest_date", "file_name",
                             F.posexplode(F.from_json("content", "array<string>")).alias("position", "_e"))
     rows = elements.select("ingest_date", "file_name", F.col("position").cast("int").alias("position"),
-                           F.from_json("_e", FEED_SCHEMA, {"mode": "PERMISSIVE"}).alias("_r"))
+                           decode_fields(F.col("_e")).alias("_r"))
     return rows.select("ingest_date", "file_name", "position", *[F.col(f"_r.{c}").alias(c) for c in FEED_FIELDS])
 
 
@@ -64,7 +66,8 @@ def _writer(root: str):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyarrow import fs as pafs
 
-        filesystem, base = pafs.FileSystem.from_uri(root) if "://" in root else (pafs.LocalFileSystem(), root)
+        local = root.removeprefix("file:")
+        filesystem, base = pafs.FileSystem.from_uri(root) if "://" in local else (pafs.LocalFileSystem(), local)
         for batch in batches:
             paths, sizes = [], []
             cols = batch.to_pydict()
@@ -82,6 +85,12 @@ def _writer(root: str):
     return write
 
 
+def _qualified(spark: SparkSession, root: str) -> str:
+    """``root`` with the file system that Spark's settings give a path without one."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toUri().toString()
+
+
 def land_payloads(files: DataFrame, root: str) -> int:
     """Store each payload under ``root/ingest_date=<day>/<file_name>``; returns files written.
 
@@ -89,7 +98,7 @@ def land_payloads(files: DataFrame, root: str) -> int:
     ever write the same file.  Storing again replaces files, never duplicates.
     """
     unique = files.dropDuplicates(["ingest_date", "file_name"]).select("ingest_date", "file_name", "content")
-    written = unique.mapInArrow(_writer(root), _WRITE_RESULT)
+    written = unique.mapInArrow(_writer(_qualified(files.sparkSession, root)), _WRITE_RESULT)
     return written.count()
 
 
@@ -138,14 +147,17 @@ def _reader():
     return read
 
 
-def read_landed_payloads(spark: SparkSession, root: str) -> DataFrame:
+def read_landed_payloads(spark: SparkSession, root: str, day: dt.date | None = None) -> DataFrame:
     """Stored payloads read back: ``ingest_date, file_name, bytes, content``.
 
+    With ``day``, only that fetch day's folder is listed and read; a day without
+    a folder has no rows.
     Spark's file sources skip zero-length files, so the files are listed and
     then read inside tasks with the same filesystem layer that wrote them;
     empty payloads come back as empty text.
     """
-    paths = spark.createDataFrame([(p,) for p in _list_files(spark, root)], "path string")
+    folder = f"{root}/ingest_date={day.isoformat()}" if day else root
+    paths = spark.createDataFrame([(p,) for p in _list_files(spark, folder)], "path string")
     files = paths.repartition(max(1, spark.sparkContext.defaultParallelism)).mapInArrow(_reader(), _READ_RESULT)
     return files.select(
         F.to_date(F.regexp_extract("path", r"ingest_date=(\d{4}-\d{2}-\d{2})", 1)).alias("ingest_date"),

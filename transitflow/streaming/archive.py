@@ -2,21 +2,41 @@
 
 The archive keeps every distinct message once, as one text line per message
 in a folder per publish date (``archive_date=YYYY-MM-DD``).  A line is the
-message id, a tab, and the message text exactly as received -- never encoded
-again -- so the archive can be replayed and still be de-duplicated by id.
-JSON text never contains a raw tab inside a value, and the id has none, so the
-first tab always separates the two.
+message id, a tab, and the message text as received, so the archive can be
+replayed and still be de-duplicated by id.  The id has no tab, so the first one
+always separates the two.  Line breaks, which JSON allows between its tokens,
+would split a line; they are stored as an escape character and a letter, and
+reading the archive restores them.  A message without text has no tab.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitflow.sinks.tables import has_data
 from transitflow.streaming.exactly_once import land
 
 
+ESCAPE = "\x1b"
+#: What stands for each character that can't be in a line; the escape character comes first, and last in reading.
+ESCAPED = {ESCAPE: ESCAPE + "e", "\n": ESCAPE + "n", "\r": ESCAPE + "r"}
+
+
+def to_line(text: Column) -> Column:
+    """``text`` without line breaks."""
+    for plain, escaped in ESCAPED.items():
+        text = F.replace(text, F.lit(plain), F.lit(escaped))
+    return text
+
+
+def from_line(line: Column) -> Column:
+    """The text that :func:`to_line` was given."""
+    for plain, escaped in reversed(ESCAPED.items()):
+        line = F.replace(line, F.lit(escaped), F.lit(plain))
+    return line
+
+
 def _drain(stream: DataFrame, handler, checkpoint: str) -> None:
     query = (stream.writeStream.foreachBatch(handler)
              .option("checkpointLocation", checkpoint)
@@ -58,8 +78,9 @@ def archive_messages(spark: SparkSession, messages: DataFrame, archive: str, che
             unique = unique.join(_archived_ids(spark, archive, dates, batch_id), "message_id", "left_anti")
         lines = unique.select(
             "archive_date", F.lit(batch_id).alias("batch_id"),
-            F.concat(F.col("message_id").cast("string"), F.lit("\t"), F.col("data")).alias("value"))
-        (lines.repartition("archive_date").write.mode("overwrite")
+            F.concat_ws("\t", F.col("message_id").cast("string"), to_line(F.col("data"))).alias("value"))
+        # Adaptive execution splits a day with many messages among several writers.
+        (lines.hint("rebalance", F.col("archive_date")).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy("archive_date", "batch_id").text(archive))
     _drain(messages, handle, checkpoint)
@@ -73,4 +94,4 @@ def read_archive(spark: SparkSession, archive: str) -> DataFrame:
     cut = F.instr("value", "\t")
     return text.select(F.col("archive_date").cast("date").alias("archive_date"),
                        F.substring_index("value", "\t", 1).cast("bigint").alias("message_id"),
-                       F.expr("substring(value, instr(value, '\t') + 1)").alias("line")).where(cut > 0)
+                       F.when(cut > 0, from_line(F.expr("substring(value, instr(value, '\t') + 1)"))).alias("line"))
