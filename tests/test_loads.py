@@ -6,6 +6,7 @@ import datetime as dt
 
 from builders import readings, stop_events
 
+from transitflow.functions.calendar import operating_date
 from transitflow.plans import loads
 from transitflow.sinks.tables import read_stored, table_location
 
@@ -61,3 +62,43 @@ def test_stop_load_rejects_unknown_trips_and_enriches(spark, tmp_path):
     trips = {r["trip_id"]: (r["route_id"], r["direction"]) for r in
              read_stored(spark, table_location(store, "trip")).collect()}
     assert trips[10] == (30, "Back") and trips[12] == (0, "NotDefined")
+
+
+def _stored(spark, store, name):
+    return sorted((tuple(r) for r in read_stored(spark, table_location(store, name)).collect()), key=repr)
+
+
+def test_stops_loaded_before_their_trip_are_accepted_with_it(spark, tmp_path):
+    # Invented feeds: trip 99 gets its readings after its stop; one stop has a page date that can't be read.
+    early = readings(spark, [dict(seq=i, trip=10, act=100 + i) for i in range(3)])
+    late = readings(spark, [dict(seq=i, trip=10 if i < 3 else 99, act=100 + i) for i in range(6)])
+    events = stop_events(spark, [dict(seq=1, trip=10, route=30, direction=0), dict(seq=2, trip=99, route=40),
+                                 dict(seq=3, trip=10, route=30, direction=0, timestamp="unreadable")])
+    store, whole = str(tmp_path / "store"), str(tmp_path / "whole")
+    loads.load_breadcrumbs(spark, early, store)
+    loads.load_stops(spark, events, store)
+    assert [r[0] for r in read_stored(spark, table_location(store, "stop_rejected")).select("trip_id").collect()] == [99]
+    loads.load_breadcrumbs(spark, late, store)
+
+    loads.load_breadcrumbs(spark, late, whole)
+    loads.load_stops(spark, events, whole)
+    assert _stored(spark, store, "stop") == _stored(spark, whole, "stop")
+    assert len(_stored(spark, store, "stop")) == 3
+    assert read_stored(spark, table_location(store, "stop_rejected")).count() == 0
+    assert _stored(spark, store, "trip") == _stored(spark, whole, "trip")
+    assert {r["trip_id"]: r["route_id"] for r in read_stored(spark, table_location(store, "trip")).collect()} == {10: 30, 99: 40}
+
+
+def test_a_trip_that_moves_to_another_date_leaves_its_old_one(spark, tmp_path):
+    # Invented readings: the first one of the trip, with the day before, arrives in the second batch.
+    day, before = dt.date(2026, 9, 6), dt.date(2026, 9, 5)
+    rows = readings(spark, [dict(seq=1, opd="05SEP2026:00:00:00", act=10), dict(seq=2, act=20), dict(seq=3, act=30)])
+    raw, store = str(tmp_path / "raw"), str(tmp_path / "store")
+    dated = rows.withColumn("service_date", operating_date("OPD_DATE"))
+    for batch, (part, touched) in enumerate([(dated.where("seq > 1"), [day]), (dated.where("seq = 1"), [before])]):
+        loads.append_arrivals(part, raw, batch)
+        loads.recompute_breadcrumb_dates(spark, raw, store, touched)
+    loads.load_breadcrumbs(spark, rows, str(tmp_path / "whole"))
+    for name in ("trip", "breadcrumb"):
+        assert _stored(spark, store, name) == _stored(spark, str(tmp_path / "whole"), name)
+    assert read_stored(spark, table_location(store, "trip")).count() == 1

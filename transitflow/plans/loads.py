@@ -5,13 +5,16 @@ Stored layout under a ``store`` folder (all Parquet, partitioned by
 
 * ``trip``, ``breadcrumb``, ``stop`` -- the tables;
 * ``trip_rejected``, ``stop_rejected`` -- rejected candidates with a reason;
+  rejected stops keep all their columns;
 * ``file_rejected`` (by ``ingest_date``), ``page_rejected`` -- unreadable inputs;
 * ``quality_report`` -- the checks of the last load (one folder per batch when
   loaded incrementally).
 
 Every write replaces only the partitions it produces (dynamic partition
 overwrite), so re-running a load on the same input leaves the same tables.
-Breadcrumbs must be loaded first: they create the trips that stops refer to.
+Breadcrumbs create the trips that stops refer to.  A stop that arrives before
+its trip waits among the rejected ones; loading breadcrumbs accepts it, and gives
+every trip it writes the route and direction of the stops stored so far.
 
 Incremental loads (streams, late readings) keep the arrived records in a raw
 table and recompute whole service dates.  A trip can carry readings of two
@@ -24,6 +27,7 @@ recomputed partition equals what a one-shot load would write.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,8 +39,8 @@ from transitflow.operators import speeds as sp
 from transitflow.operators import stops as st
 from transitflow.operators import trips as tr
 from transitflow.session import ensure_checkpoint_dir
-from transitflow.sinks.tables import (partition_counts, read_stored, table_location,
-                                      write_partitioned)
+from transitflow.sinks.tables import (has_data, on_dates, partition_counts, read_stored, replace_dates,
+                                      table_location, write_partitioned)
 
 SUMMARY_COLUMNS = ["table_name", "service_date", "rows"]
 
@@ -49,11 +53,36 @@ def _null_key_rejects(firsts: DataFrame) -> DataFrame:
         firsts.select("seq", operating_date("opd_date").alias("service_date")), "seq")
 
 
+def _with_stored_routes(trips: DataFrame, store: str) -> DataFrame:
+    """``trips`` with route and direction from the stored stops, those still waiting for a trip included."""
+    spark = trips.sparkSession
+    for_routes = ["trip_id", "seq", "route_id", "direction"]
+    stops = [read_stored(spark, path).select(*for_routes)
+             for path in (table_location(store, "stop"), table_location(store, "stop_rejected")) if has_data(spark, path)]
+    return tr.enrich_trips(trips, reduce(DataFrame.unionByName, stops)) if stops else trips
+
+
+def _accept_waiting_stops(spark: SparkSession, store: str) -> None:
+    """Judge the stops of every date anew on which a rejected stop's trip now exists."""
+    waiting_path, stop_path = table_location(store, "stop_rejected"), table_location(store, "stop")
+    if not has_data(spark, waiting_path):
+        return
+    waiting = read_stored(spark, waiting_path).drop("reason")
+    trips = read_stored(spark, table_location(store, "trip")).select("trip_id")
+    dates = [r[0] for r in waiting.join(trips, "trip_id", "left_semi").select("service_date").distinct().collect()]
+    if dates:
+        if has_data(spark, stop_path):
+            # A run that ended between the two writes of store_stops left rows in both tables.
+            waiting = waiting.unionByName(read_stored(spark, stop_path)).dropDuplicates()
+        store_stops(waiting.where(on_dates(dates)), trips, store, dates)
+
+
 def _write_breadcrumb_tables(readings: DataFrame, store: str) -> None:
     # One row per trip, computed once and shared by the trip table and its rejects.
     ensure_checkpoint_dir(readings.sparkSession)
     firsts = tr.first_record_per_trip(readings).checkpoint()
-    write_partitioned(tr.build_trips(firsts), table_location(store, "trip"))
+    write_partitioned(_with_stored_routes(tr.build_trips(firsts), store), table_location(store, "trip"))
+    _accept_waiting_stops(readings.sparkSession, store)
     _null_key_rejects(firsts).write.mode("overwrite").parquet(table_location(store, "trip_rejected"))
     write_partitioned(sp.build_breadcrumbs(readings), table_location(store, "breadcrumb"))
 
@@ -78,17 +107,29 @@ def load_breadcrumbs(spark: SparkSession, readings: DataFrame, store: str) -> Da
 
 # --- stops -------------------------------------------------------------------
 
-def _stop_candidates(stop_records: DataFrame, trips: DataFrame) -> DataFrame:
-    return cs.split_by_trip(st.build_stops(stop_records), trips.select("trip_id"))
+def store_stops(stops: DataFrame, trips: DataFrame, store: str, dates: list | None = None) -> DataFrame:
+    """Store ``stops`` as accepted or rejected, as all that is known of ``dates`` (by default, their own).
 
-
-def _enrich_stored_trips(spark: SparkSession, store: str, stops: DataFrame,
+    Returns the accepted ones.
+    """
+    ensure_checkpoint_dir(stops.sparkSession)
+    judged = cs.split_by_trip(stops, trips.select("trip_id")).select(*stops.columns, "known_trip").checkpoint()
+    if dates is None:
+        dates = [r[0] for r in judged.select("service_date").distinct().collect()]
+    accepted = judged.where("known_trip").drop("known_trip")
+    rejected = judged.where(~F.col("known_trip")).drop("known_trip").withColumn("reason", F.lit("unknown_trip"))
+    replace_dates(accepted, table_location(store, "stop"), dates)
+    replace_dates(rejected, table_location(store, "stop_rejected"), dates)
+    return accepted
+
+
+def enrich_stored_trips(spark: SparkSession, store: str, stops: DataFrame,
                          dates: list | None = None) -> None:
     """Rewrite stored trips (of ``dates``, or all) with route and direction from stops."""
     ensure_checkpoint_dir(spark)
     trips = read_stored(spark, table_location(store, "trip"))
     if dates is not None:
-        trips = trips.where(F.col("service_date").isin(dates))
+        trips = trips.where(on_dates(dates))
     current = trips.select(*tr.TRIP_COLUMNS).checkpoint()
     enriched = tr.enrich_trips(current, stops.join(current.select("trip_id"), "trip_id", "left_semi"))
     write_partitioned(enriched, table_location(store, "trip"))
@@ -109,17 +150,11 @@ def load_stops(spark: SparkSession, stop_records: DataFrame, store: str) -> Data
     """Transform stop records, store accepted and rejected rows, enrich trips.
 
     ``stop_records`` has ``seq``, ``trip_id``, ``timestamp`` and the sixteen
-    stop fields.  Trips are read from the store, so breadcrumbs load first.
+    stop fields.  The trip table must exist.
     """
-    ensure_checkpoint_dir(spark)
     trips = read_stored(spark, table_location(store, "trip"))
-    candidates = _stop_candidates(stop_records, trips).checkpoint()
-    accepted = candidates.where("known_trip").drop("known_trip")
-    write_partitioned(accepted, table_location(store, "stop"))
-    rejected = candidates.where(~F.col("known_trip")).select(
-        "seq", "trip_id", "service_date", F.lit("unknown_trip").alias("reason"))
-    write_partitioned(rejected, table_location(store, "stop_rejected"))
-    _enrich_stored_trips(spark, store, accepted)
+    accepted = store_stops(st.build_stops(stop_records), trips, store)
+    enrich_stored_trips(spark, store, accepted)
     return stop_summary(spark, store)
 
 
@@ -159,17 +194,19 @@ def recompute_breadcrumb_dates(spark: SparkSession, raw_path: str, store: str,
     pairs = raw.where(F.col("EVENT_NO_TRIP").isNotNull()).select(
         "service_date", F.col("EVENT_NO_TRIP").alias("trip")).distinct()
     dates = closed_dates(pairs, touched)
-    nulls = [d for d in touched if d is None]
-    chosen = raw.where(F.col("service_date").isin(dates) | (F.col("service_date").isNull() if nulls else F.lit(False)))
-    readings = chosen.drop("service_date", "batch_id")
-    write_partitioned(tr.build_trips(tr.first_record_per_trip(readings)), table_location(store, "trip"))
+    dates += [None] if None in touched else []
+    readings = raw.where(on_dates(dates)).drop("service_date", "batch_id")
+    ensure_checkpoint_dir(spark)
+    trips = _with_stored_routes(tr.build_trips(tr.first_record_per_trip(readings)), store).checkpoint()
+    replace_dates(trips, table_location(store, "trip"), dates)
+    _accept_waiting_stops(spark, store)
     write_partitioned(sp.build_breadcrumbs(readings, hot=hot), table_location(store, "breadcrumb"))
     if tripless_arrived:
         # The trip-less candidate is a single group over every arrival: recompute it whole.
         everything = raw.drop("batch_id").where(F.col("EVENT_NO_TRIP").isNull())
         firsts = tr.first_record_per_trip(everything.drop("service_date"))
         _null_key_rejects(firsts).write.mode("overwrite").parquet(table_location(store, "trip_rejected"))
-    return dates + nulls
+    return dates
 
 
 def replay_late_readings(spark: SparkSession, readings: DataFrame, store: str) -> list[tuple]:

@@ -8,7 +8,9 @@ same table, and a retried task or job never duplicates rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -20,16 +22,36 @@ def table_location(store: str, name: str) -> str:
 def write_partitioned(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write ``df`` to ``path``, replacing only the partitions it contains.
 
-    Rows are written by the tasks that computed them, with no extra shuffle:
-    clustering by the partition column would send a whole service date to one
-    writer task.  Each task writes at most one file per partition value it
-    holds, and ``spark.sql.files.maxRecordsPerFile`` bounds file size.
+    Rows are rebalanced by partition value first, so the number of files follows
+    the size of the table and not tasks times dates.  Adaptive execution splits
+    a large date among several writers and lets small ones share a task.
     """
     keys = partition_by or ["service_date"]
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (df.hint("rebalance", *[F.col(key) for key in keys]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*keys).parquet(path))
 
 
+def replace_dates(df: DataFrame, path: str, dates: list[dt.date | None]) -> None:
+    """Write ``df`` to ``path`` as all that it holds for the service ``dates``.
+
+    Dynamic overwrite leaves a partition alone that has no new rows, so those
+    of ``dates`` without any are overwritten with an empty table.  ``df`` is
+    read twice and should be stored or cheap.
+    """
+    left = set(dates) - {row[0] for row in df.select("service_date").distinct().collect()}
+    write_partitioned(df, path)
+    for date in left:
+        folder = f"{path}/service_date={date or '__HIVE_DEFAULT_PARTITION__'}"
+        if has_data(df.sparkSession, folder):
+            df.where("false").drop("service_date").write.mode("overwrite").parquet(folder)
+
+
+def on_dates(dates: list[dt.date | None]) -> Column:
+    """True for rows whose ``service_date`` is one of ``dates``, null included."""
+    known = F.coalesce(F.col("service_date").isin([d for d in dates if d is not None]), F.lit(False))
+    return known | F.col("service_date").isNull() if None in dates else known
+
+
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
     """Read a stored table back, with ``service_date`` typed as a date."""
     df = spark.read.parquet(path)
