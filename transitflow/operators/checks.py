@@ -116,6 +116,21 @@ def check_duplicate_rows(readings: DataFrame, group_by: list[str] | None = None)
         (F.coalesce(F.col("rows_checked"), F.lit(0)) - F.col("_distinct")).cast("bigint").alias("violations")))
 
 
+def failing_readings(readings: DataFrame, hdop_limit: float = HDOP_LIMIT) -> DataFrame:
+    """The readings behind the violations: ``check``, ``seq`` and the ten feed fields.
+
+    A reading is listed once for each row-level check that it fails.  Of equal
+    readings, all but the one with the lowest ``seq`` fail ``duplicate_rows``.
+    """
+    columns = ["seq", *FEED_FIELDS]
+    failed = F.array_compact(F.array(*[F.when(bad, F.lit(name)) for name, bad in row_violations(hdop_limit).items()]))
+    single = readings.select(F.explode(failed).alias("check"), *columns)
+    repeated = readings.groupBy(*FEED_FIELDS).agg(F.min("seq").alias("_first"), F.count(F.lit(1)).alias("_n")).where(
+        "_n > 1").select(F.struct(*FEED_FIELDS).alias("_fields"), "_first")  # structs are equal where both hold null
+    later = readings.select(*columns, F.struct(*FEED_FIELDS).alias("_fields")).join(repeated, "_fields").where("seq > _first")
+    return single.unionByName(later.select(F.lit("duplicate_rows").alias("check"), *columns))
+
+
 def check_vehicle_event_ids(readings: DataFrame) -> DataFrame:
     """Per vehicle: readings, readings with a trip id and with a stop id."""
     counts = readings.groupBy(F.col("VEHICLE_ID").alias("vehicle_id")).agg(

@@ -61,3 +61,8 @@ def run_quality_report(spark: SparkSession, root: str) -> DataFrame:
 def run_quality_report_by_service_date(spark: SparkSession, root: str) -> DataFrame:
     """Row-level checks per operating day."""
     return ck.quality_report_by_service_date(inputs.readings(spark, root))
+
+
+def run_readings_failing_checks(spark: SparkSession, root: str) -> DataFrame:
+    """The readings that fail a check, once for each check."""
+    return ck.failing_readings(inputs.readings(spark, root))

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from transitflow.operators import constraints as cs
+from transitflow.operators import service as sv
 from transitflow.operators import stops as st
 from transitflow.operators import summaries as sm
 from transitflow.operators import trips as tr
+from transitflow.operators.speeds import speeds
 from transitflow.plans import inputs
 
 
@@ -86,3 +89,24 @@ def run_stop_dwell_by_hour(spark: SparkSession, root: str) -> DataFrame:
     """Crowding profile: stops, mean dwell and mean load per stop location and hour, over stored stops."""
     known = cs.split_by_trip(inputs.stops(spark, root), inputs.trips(spark, root))
     return sm.stop_dwell_by_hour(known.where("known_trip"))
+
+
+def run_route_ridership(spark: SparkSession, root: str) -> DataFrame:
+    """Riders per route, direction and service date; a stop that was delivered again counts once."""
+    events = inputs.stop_events(spark, root)
+    stops = st.build_stops(events.dropDuplicates([c for c in events.columns if c not in ("seq", "ingest_ts")]))
+    trips = inputs.enriched_trips(spark, root)
+    return sv.route_ridership(cs.split_by_trip(stops, trips).where("known_trip"), trips)
+
+
+def run_stop_headways(spark: SparkSession, root: str) -> DataFrame:
+    """Seconds between successive buses of a route at each stop location."""
+    trips = inputs.enriched_trips(spark, root)
+    return sv.stop_headways(cs.split_by_trip(inputs.stops(spark, root), trips).where("known_trip"), trips)
+
+
+def run_vehicle_speed_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Readings far faster than usual on their route and day type."""
+    moves = speeds(inputs.readings(spark, root)).select(
+        "seq", F.col("VEHICLE_ID").alias("vehicle_id"), F.col("EVENT_NO_TRIP").alias("trip_id"), "tstamp", "speed")
+    return sv.speed_outliers(moves, inputs.enriched_trips(spark, root))
