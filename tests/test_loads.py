@@ -7,8 +7,12 @@ import datetime as dt
 from builders import readings, stop_events
 
 from transitflow.functions.calendar import operating_date
-from transitflow.plans import loads
+from transitflow.plans import load_jobs, loads
 from transitflow.sinks.tables import read_stored, table_location
+from transitflow.sources.landed_files import scan_breadcrumb_json
+from transitflow.sources.messages import readings_from_messages
+from transitflow.sources.stop_pages import stop_records_from_pages
+from transitflow.sources.tables import read_table
 
 
 def _table(spark, store, name):
@@ -91,14 +95,52 @@ def test_stops_loaded_before_their_trip_are_accepted_with_it(spark, tmp_path):
 
 def test_a_trip_that_moves_to_another_date_leaves_its_old_one(spark, tmp_path):
     # Invented readings: the first one of the trip, with the day before, arrives in the second batch.
-    day, before = dt.date(2026, 9, 6), dt.date(2026, 9, 5)
     rows = readings(spark, [dict(seq=1, opd="05SEP2026:00:00:00", act=10), dict(seq=2, act=20), dict(seq=3, act=30)])
     raw, store = str(tmp_path / "raw"), str(tmp_path / "store")
     dated = rows.withColumn("service_date", operating_date("OPD_DATE"))
-    for batch, (part, touched) in enumerate([(dated.where("seq > 1"), [day]), (dated.where("seq = 1"), [before])]):
+    for batch, part in enumerate([dated.where("seq > 1"), dated.where("seq = 1")]):
         loads.append_arrivals(part, raw, batch)
-        loads.recompute_breadcrumb_dates(spark, raw, store, touched)
+        loads.recompute_breadcrumb_dates(spark, raw, store, batch)
     loads.load_breadcrumbs(spark, rows, str(tmp_path / "whole"))
     for name in ("trip", "breadcrumb"):
         assert _stored(spark, store, name) == _stored(spark, str(tmp_path / "whole"), name)
     assert read_stored(spark, table_location(store, "trip")).count() == 1
+
+
+def test_a_late_reading_rewrites_only_the_dates_of_its_trip(spark, tmp_path):
+    # Invented readings: trips 10, 11 and 12 each cross into the next day, so that all four days are linked.
+    rows = [dict(seq=2 * i + j, trip=10 + i, opd=f"0{5 + i + j}SEP2026:00:00:00", act=100 + 50 * j, meters=70 * j)
+            for i in range(3) for j in range(2)]
+    rows += [dict(seq=20, trip=10, act=300, meters=90, opd="05SEP2026:00:00:00"), dict(seq=21, trip=None, opd="unreadable")]
+    dated = readings(spark, rows).withColumn("service_date", operating_date("OPD_DATE"))
+    raw, store, whole = (str(tmp_path / name) for name in ("raw", "store", "whole"))
+    rewritten = []
+    for batch, part in enumerate([dated.where("seq < 20"), dated.where("seq = 20"), dated.where("seq = 21")]):
+        loads.append_arrivals(part, raw, batch)
+        rewritten.append(set(loads.recompute_breadcrumb_dates(spark, raw, store, batch)))
+    assert rewritten == [{dt.date(2026, 9, day) for day in (5, 6, 7, 8)}, {dt.date(2026, 9, 5), dt.date(2026, 9, 6)}, {None}]
+    loads.load_breadcrumbs(spark, readings(spark, rows), whole)
+    for name in ("trip", "breadcrumb", "trip_rejected"):
+        assert _stored(spark, store, name) == _stored(spark, whole, name)
+
+
+def test_stops_from_pages_load_like_stop_events(spark, tmp_path):
+    # An invented page with one stop of a known trip and one of an unknown trip.
+    table = "<table><tr><th>route_number</th><th>vehicle_number</th></tr><tr><td>30</td><td>3001</td></tr></table>"
+    html = f"<h1>Stops of 2026-09-06</h1><h2>Trip 10</h2>{table}<h2>Trip 99</h2>{table}"
+    pages = spark.createDataFrame([(1, dt.datetime(2026, 9, 7), 200, html)], "page_id bigint, fetched_at timestamp_ntz, http_status int, html string")
+    store = str(tmp_path / "store")
+    loads.load_breadcrumbs(spark, _sample(spark), store)
+    rows = {r["table_name"]: r["rows"] for r in loads.load_stops(spark, stop_records_from_pages(pages), store).collect()}
+    assert rows == {"stop": 1, "stop_rejected": 1, "trip_enriched": 1}
+    trips = {r["trip_id"]: r["route_id"] for r in read_stored(spark, table_location(store, "trip")).collect()}
+    assert trips == {10: 30, 12: 0}
+
+
+def test_rebuilt_store_holds_the_readings_of_all_feeds(spark, sf0001, tmp_path):
+    store = str(tmp_path / "store")
+    first = sorted(load_jobs.rebuild_store(spark, sf0001, store).collect(), key=repr)
+    feeds = [read_table(spark, sf0001, "breadcrumb_readings"), scan_breadcrumb_json(read_table(spark, sf0001, "breadcrumb_files")),
+             readings_from_messages(read_table(spark, sf0001, "breadcrumb_messages"))]
+    assert sum(r["rows"] for r in first if r["table_name"] == "breadcrumb") == sum(feed.count() for feed in feeds)
+    assert sorted(load_jobs.rebuild_store(spark, sf0001, store).collect(), key=repr) == first

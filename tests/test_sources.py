@@ -92,6 +92,24 @@ def test_landing_stores_payloads_byte_for_byte_and_replaces(spark, tmp_path):
     assert lf.read_landed_payloads(spark, target, dt.date(2026, 9, 9)).count() == 0
 
 
+def test_landed_records_are_published_unchanged_day_by_day(spark, tmp_path):
+    # Invented payloads: unknown keys, wrong types, repeated keys, a text element, trailing text and an empty array.
+    days = [dt.date(2026, 9, 7), dt.date(2026, 9, 9)]
+    files = spark.createDataFrame([
+        (days[0], "a.json", '[{"METERS":"7","x":null}, {"METERS":1,"METERS":2}]'), (days[0], "b.json", '["7",7,null]'),
+        (days[1], "c.json", '[{"y":[1]}] more'), (days[1], "d.json", "[]"), (days[1], "e.json", '[{"y":[1]}]')],
+        "ingest_date date, file_name string, content string")
+    landed, topic = str(tmp_path / "landed"), str(tmp_path / "topic")
+    lf.land_payloads(files, landed)
+    values = [r["value"] for r in lf.published_elements(lf.read_landed_payloads(spark, landed)).orderBy("file_name", "position").collect()]
+    assert values == ['{"METERS":"7","x":null}', '{"METERS":1,"METERS":2}', '"7"', "7", "null", '{"y":[1]}']
+    assert [r["file_name"] for r in lf.rejected_files(files).collect()] == ["c.json"]
+    lf.publish_landed(spark, landed, topic)
+    for day in (days[1], days[1], dt.date(2026, 9, 8)):
+        lf.publish_landed(spark, landed, topic, day)
+    assert sorted(r["value"] for r in spark.read.text(topic).collect()) == sorted(values)
+
+
 PAGE = """<html><body><h1>Stop log for 2026-09-06</h1>
 <h2>Trip -1 &middot; block 7</h2>
 <table><tr><th>route_number</th><th>vehicle_number</th><th>estimated_load</th></tr>
@@ -121,6 +139,16 @@ def test_pages_pair_tables_with_headings_and_match_cells_by_header(spark):
         (2, "more_tables_than_headings"), (3, "no_date")}
 
 
+def test_published_stop_records_keep_every_field(spark):
+    # The invented page above; all records become messages with nulls written out.
+    pages = spark.createDataFrame([(1, 3001, T0, 200, PAGE)], "page_id bigint, vehicle_id bigint, fetched_at timestamp_ntz, http_status int, html string")
+    messages = sp.publish_stop_records(sp.extract_stop_events(pages)).orderBy("row_index").collect()
+    records = [json.loads(r["value"]) for r in messages]
+    assert [(r["trip_id"], r["route_number"], r["vehicle_number"], r["estimated_load"]) for r in records] == [
+        (1, 20, 3001, None), (10, 21, 3001, 12), (10, None, 3001, 13)]
+    assert all(set(r) == set(sp.RECORD_COLUMNS) and r["timestamp"] == "06SEP2026:00:00:00" for r in records)
+
+
 def test_dump_lines_parse_by_content(spark):
     # Invented dump: header, a tab line, a literal backslash-t line, a blank speed, a footer.
     lines = ["longitude\tlatitude\tspeed\tvehicle_id\ttrip_id\troute_id\ttstamp\testimated_load\ttrain_mileage",

@@ -12,6 +12,7 @@ from transitflow.sinks.tables import read_stored, table_location
 from transitflow.sources import messages as ms
 from transitflow.streaming import archive as ar
 from transitflow.streaming import ingest as ig
+from transitflow.streaming import positions as ps
 
 
 def _messages(spark):
@@ -109,3 +110,21 @@ def test_stop_stream_equals_batch_load_in_any_order(spark, tmp_path):
     for t in ("trip", "stop", "stop_rejected"):
         assert (sorted(tuple(r) for r in read_stored(spark, table_location(store, t)).collect())
                 == sorted(tuple(r) for r in read_stored(spark, table_location(batch, t)).collect()))
+
+
+def test_positions_stay_the_latest_for_any_split_and_restart(spark, tmp_path):
+    # Invented queue traffic: two vehicles, a late record, a tie, a record without a place, a redelivery.
+    raw = readings(spark, [dict(vehicle=1, act=50, lat=45.1), dict(vehicle=1, act=90, lat=45.2), dict(vehicle=1, act=70, lat=45.3),
+                           dict(vehicle=1, act=99, lat=None), dict(vehicle=2, act=10, lat=45.4, trip=None),
+                           dict(vehicle=2, act=10, lat=45.5, trip=None), dict(vehicle=None, act=10)])
+    t0 = dt.datetime(2026, 9, 6, 9, 0)
+    rows = [(r["seq"], t0, r["value"]) for r in ms.publish_breadcrumb_messages(raw).collect()]
+    rows.append(rows[0])
+    for name, parts in (("parts", lambda r: [r[i:i + 2] for i in range(0, len(r), 2)]), ("reverse", lambda r: [[x] for x in r[::-1]]),
+                        ("single", lambda r: [r])):
+        src, store = str(tmp_path / f"src-{name}"), str(tmp_path / f"positions-{name}")
+        _write_split(spark, rows, src, parts)
+        for _ in range(2):  # the second run restarts from the checkpoint
+            ps.track_positions(_stream(spark, src), f"{store}/table", f"{store}/checkpoint")
+        found = {r["vehicle_id"]: (r["trip_id"], r["latitude"]) for r in ps.read_positions(spark, f"{store}/table").collect()}
+        assert found == {1: (10, 45.2), 2: (None, 45.5)}

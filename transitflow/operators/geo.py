@@ -60,6 +60,18 @@ def track_features(track: DataFrame, time_col: str = "tstamp") -> DataFrame:
     return rows.withColumn("feature", F.to_json(_point(props), {"ignoreNullFields": "false"}))
 
 
+def point_features(places: DataFrame, properties: list[str]) -> DataFrame:
+    """``places`` with a point ``feature`` that carries ``properties``, missing ones as JSON null."""
+    return places.withColumn("feature", F.to_json(_point(F.struct(*properties)), {"ignoreNullFields": "false"}))
+
+
+def tiled_collections(features: DataFrame, tiles_per_degree: int = 10) -> DataFrame:
+    """One FeatureCollection per square map tile (``tile_lat, tile_lon``), so that none grows with the network."""
+    tiled = features.withColumns({
+        name: F.floor(F.col(c) * tiles_per_degree) for name, c in (("tile_lat", "latitude"), ("tile_lon", "longitude"))})
+    return feature_collections(tiled, ["tile_lat", "tile_lon"], ["latitude", "longitude"])
+
+
 def feature_collections(features: DataFrame, shard: list[str], order: list[str]) -> DataFrame:
     """One FeatureCollection document per ``shard`` group, features in ``order``.
 

@@ -81,22 +81,22 @@ def selected_timeline(chosen_trips: DataFrame, readings: DataFrame, stops: DataF
     kept_readings = readings.join(ids.withColumnRenamed("trip_id", "EVENT_NO_TRIP"), "EVENT_NO_TRIP",
                                   "left_semi")
     kept_stops = stops.join(ids, "trip_id", "left_semi")
-    hot = hot_trips(kept_readings)
+    hot = hot_trips(kept_readings, kept_stops)
     timeline = trip_timeline(chosen_trips, build_breadcrumbs(kept_readings, hot=hot), kept_stops)
     return positioned(fill_stop_positions(timeline, hot=hot))
 
 
 def busiest_vehicle_track(filled: DataFrame) -> DataFrame:
-    """Track columns of positioned rows, ordered by time then trip."""
+    """Track columns of positioned rows."""
     return filled.select(
         "record_type", "seq", "longitude", "latitude", "speed", "vehicle_id", "trip_id",
         "route_id", F.col("event_time").alias("tstamp"), "estimated_load", "train_mileage",
-    ).orderBy(F.col("tstamp").asc_nulls_last(), "trip_id")
+    )
 
 
 def crowded_trip_tracks(filled: DataFrame) -> DataFrame:
-    """Track columns of positioned rows, ordered by time, trip and vehicle."""
+    """Track columns of positioned rows."""
     return filled.select(
         "record_type", "seq", "longitude", "latitude", "speed", "vehicle_id", "trip_id",
         "route_id", "estimated_load", "train_mileage", "event_time",
-    ).orderBy(F.col("event_time").asc_nulls_last(), "trip_id", "vehicle_id")
+    )

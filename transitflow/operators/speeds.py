@@ -40,8 +40,10 @@ UNTIMED_CHUNK = 1 << 62
 HOT_TRIP_ROWS = 2_000_000
 
 
-def _epoch() -> Column:
-    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+def event_hour(time: str) -> Column:
+    """Number of the hour chunk that a zone-less ``time`` lies in; the last one without a time."""
+    seconds = F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col(time))
+    return F.coalesce(F.floor(seconds / F.lit(CHUNK_SECONDS)), F.lit(UNTIMED_CHUNK))
 
 
 def with_event_time(readings: DataFrame) -> DataFrame:
@@ -52,18 +54,19 @@ def with_event_time(readings: DataFrame) -> DataFrame:
     })
 
 
-def hot_trips(readings: DataFrame, hot_trip_rows: int = HOT_TRIP_ROWS) -> list:
-    """Trip ids with more than ``hot_trip_rows`` readings (usually none)."""
-    counts = readings.where(F.col(TRIP).isNotNull()).groupBy(TRIP).agg(F.count(F.lit(1)).alias("_n"))
+def hot_trips(readings: DataFrame, stops: DataFrame | None = None, hot_trip_rows: int = HOT_TRIP_ROWS) -> list:
+    """Trip ids with more than ``hot_trip_rows`` readings and stops (usually none)."""
+    rows = readings.select(TRIP)
+    if stops is not None:
+        rows = rows.union(stops.select("trip_id"))
+    counts = rows.where(F.col(TRIP).isNotNull()).groupBy(TRIP).agg(F.count(F.lit(1)).alias("_n"))
     return [r[0] for r in counts.where(F.col("_n") > hot_trip_rows).select(TRIP).collect()]
 
 
 def _with_chunk(rows: DataFrame, hot: list) -> DataFrame:
-    hour = F.floor(F.timestamp_diff("SECOND", _epoch(), F.col("tstamp")) / F.lit(CHUNK_SECONDS))
-    hour = F.coalesce(hour, F.lit(UNTIMED_CHUNK))
     chunk = F.when(F.col(TRIP).isNull(), F.xxhash64("seq"))
     if hot:
-        chunk = chunk.when(F.col(TRIP).isin(hot), hour)
+        chunk = chunk.when(F.col(TRIP).isin(hot), event_hour("tstamp"))
     return rows.withColumn("_chunk", chunk.otherwise(F.lit(0).cast("bigint")))
 
 
@@ -95,7 +98,7 @@ def _speed_chain(readings: DataFrame, fill: bool, infinite: bool = False,
     """
     rows = readings if "tstamp" in readings.columns else with_event_time(readings)
     if hot is None:
-        hot = hot_trips(rows, hot_trip_rows)
+        hot = hot_trips(rows, hot_trip_rows=hot_trip_rows)
     rows = _with_chunk(rows, hot)
     w = chunk_order()
     rows = rows.withColumns({

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from transitflow.operators.speeds import CHUNK_SECONDS, HOT_TRIP_ROWS, UNTIMED_CHUNK
+from transitflow.operators.speeds import HOT_TRIP_ROWS, event_hour
 
 TIMELINE_COLUMNS = ["record_type", "seq", "event_time", "route_id", "trip_id", "vehicle_id",
                     "latitude", "longitude", "speed", "train_mileage", "estimated_load"]
@@ -61,11 +61,11 @@ def fill_stop_positions(timeline: DataFrame, hot_trip_rows: int = HOT_TRIP_ROWS,
         counts = timeline.groupBy("trip_id").agg(F.count(F.lit(1)).alias("_n"))
         hot = [r[0] for r in counts.where(F.col("_n") > hot_trip_rows).select("trip_id").collect()
                if r[0] is not None]
-    hour = F.floor(F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),
-                                    F.col("event_time")) / F.lit(CHUNK_SECONDS))
-    hour = F.coalesce(hour, F.lit(UNTIMED_CHUNK))
-    chunk = F.when(F.col("trip_id").isin(hot), hour).otherwise(F.lit(0)) if hot else F.lit(0)
+    chunk = F.when(F.col("trip_id").isin(hot), event_hour("event_time")).otherwise(F.lit(0)) if hot else F.lit(0)
     rows = timeline.withColumn("_chunk", chunk.cast("bigint"))
+    if hot:
+        # Joined rows lie together by trip, which would do for the window; a hot trip has to be spread.
+        rows = rows.repartition("trip_id", "_chunk")
     w = Window.partitionBy("trip_id", "_chunk").orderBy(
         F.col("event_time").asc_nulls_last(), F.col("record_type").asc(), F.col("seq").asc())
     rows = rows.withColumns({

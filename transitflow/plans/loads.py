@@ -18,10 +18,10 @@ every trip it writes the route and direction of the stops stored so far.
 
 Incremental loads (streams, late readings) keep the arrived records in a raw
 table and recompute whole service dates.  A trip can carry readings of two
-operating days (a faulty reading with the previous day), so the dates to
-recompute are closed over shared trips: a date pulls in every date that shares
-a trip with it.  Within that closed set every trip is complete, so each
-recomputed partition equals what a one-shot load would write.
+operating days (a faulty reading with the previous day), and a new reading can
+change the speeds of its whole trip.  So a batch rewrites the dates of its own
+readings and the other dates of their trips, and no more.  ``trip_dates`` keeps
+the pairs of trip and date that this needs, so arrivals are not searched again.
 """
 
 from __future__ import annotations
@@ -167,45 +167,42 @@ def append_arrivals(records: DataFrame, raw_path: str, batch_id: int,
                       [partition_by, "batch_id"])
 
 
-def closed_dates(pairs: DataFrame, dates: list) -> list:
-    """Smallest superset of ``dates`` that no trip crosses (``pairs``: service_date, trip)."""
-    current = sorted(set(d for d in dates if d is not None))
-    while True:
-        trips = pairs.where(F.col("service_date").isin(current)).select("trip").distinct()
-        linked = pairs.join(trips, "trip", "left_semi").select("service_date").distinct()
-        found = sorted(set(current) | {r[0] for r in linked.collect() if r[0] is not None})
-        if found == current:
-            return current
-        current = found
+def _dates_of_trips(pairs: DataFrame, trips: DataFrame) -> set:
+    """Service dates on which any of ``trips`` has a reading."""
+    linked = pairs.join(trips.select("trip").distinct(), "trip", "left_semi")
+    return {r[0] for r in linked.select("service_date").distinct().collect()}
 
 
-def recompute_breadcrumb_dates(spark: SparkSession, raw_path: str, store: str,
-                               touched: list, hot: list | None = None,
-                               tripless_arrived: bool = True) -> list:
-    """Rebuild trips and breadcrumbs of the touched service dates from all arrivals.
+def recompute_breadcrumb_dates(spark: SparkSession, raw_path: str, store: str, batch_id: int,
+                               hot: list | None = None) -> list:
+    """Rebuild trips and breadcrumbs of every service date that the arrivals of ``batch_id`` can change.
 
+    Trips with a row on such a date are read whole, whichever dates they cross.
     ``hot`` optionally lists trips to split in the speed windows (see
     :mod:`transitflow.operators.speeds`); by default they are found anew.
-    ``tripless_arrived`` false skips rebuilding the trip-less reject, which
-    only readings without a trip id can change.
-    Returns the (closed) list of service dates rewritten.
+    Returns the service dates rewritten.
     """
-    raw = spark.read.parquet(raw_path).withColumn("service_date", F.col("service_date").cast("date"))
-    pairs = raw.where(F.col("EVENT_NO_TRIP").isNotNull()).select(
-        "service_date", F.col("EVENT_NO_TRIP").alias("trip")).distinct()
-    dates = closed_dates(pairs, touched)
-    dates += [None] if None in touched else []
-    readings = raw.where(on_dates(dates)).drop("service_date", "batch_id")
+    raw = read_stored(spark, raw_path)
+    arrived = raw.where(F.col("batch_id") == batch_id)
+    write_partitioned(arrived.select(F.col("EVENT_NO_TRIP").alias("trip"), "service_date", "batch_id").distinct(),
+                      table_location(store, "trip_dates"), ["batch_id"])
+    pairs = read_stored(spark, table_location(store, "trip_dates"))
+    new = pairs.where(F.col("batch_id") == batch_id)
+    own = {r[0] for r in new.select("service_date").distinct().collect()}
+    dates = list(own | _dates_of_trips(pairs, new))
+    reach = list(set(dates) | _dates_of_trips(pairs, pairs.where(on_dates(dates))))
+    readings = raw.where(on_dates(reach)).drop("service_date", "batch_id")
+
     ensure_checkpoint_dir(spark)
-    trips = _with_stored_routes(tr.build_trips(tr.first_record_per_trip(readings)), store).checkpoint()
-    replace_dates(trips, table_location(store, "trip"), dates)
+    trips = tr.trips_from_readings(readings).where(on_dates(dates))
+    replace_dates(_with_stored_routes(trips, store).checkpoint(), table_location(store, "trip"), dates)
     _accept_waiting_stops(spark, store)
-    write_partitioned(sp.build_breadcrumbs(readings, hot=hot), table_location(store, "breadcrumb"))
-    if tripless_arrived:
+    write_partitioned(sp.build_breadcrumbs(readings, hot=hot).where(on_dates(dates)), table_location(store, "breadcrumb"))
+    rejected_path = table_location(store, "trip_rejected")
+    if not has_data(spark, rejected_path) or not new.where(F.col("trip").isNull()).isEmpty():
         # The trip-less candidate is a single group over every arrival: recompute it whole.
-        everything = raw.drop("batch_id").where(F.col("EVENT_NO_TRIP").isNull())
-        firsts = tr.first_record_per_trip(everything.drop("service_date"))
-        _null_key_rejects(firsts).write.mode("overwrite").parquet(table_location(store, "trip_rejected"))
+        firsts = tr.first_record_per_trip(raw.where(F.col("EVENT_NO_TRIP").isNull()).drop("service_date", "batch_id"))
+        _null_key_rejects(firsts).write.mode("overwrite").parquet(rejected_path)
     return dates
 
 
@@ -218,25 +215,14 @@ def replay_late_readings(spark: SparkSession, readings: DataFrame, store: str) -
     raw_path = table_location(store, "raw_readings")
     dated = readings.withColumns({"_ingest_date": F.to_date("ingest_ts"),
                                   "service_date": operating_date("OPD_DATE")})
-    # One small job gives every arrival day's service dates (days x dates values).
-    plan = dated.groupBy("_ingest_date").agg(
-        F.collect_set("service_date").alias("dates"),
-        F.max(F.col("service_date").isNull().cast("int")).alias("null_date"),
-        F.max(F.col("EVENT_NO_TRIP").isNull().cast("int")).alias("tripless")).collect()
-    plan = sorted(plan, key=lambda r: r["_ingest_date"])
+    days = dated.groupBy("_ingest_date").agg(F.count_distinct("service_date").alias("dates")).collect()
     # A trip hot in any day's recompute is hot over all readings, so one search covers every day.
     hot = sp.hot_trips(readings)
     out = []
-    tripless_seen = False
-    for batch_id, row in enumerate(plan):
-        day = row["_ingest_date"]
-        arrivals = dated.where(F.col("_ingest_date") == F.lit(day)).drop("_ingest_date")
-        append_arrivals(arrivals, raw_path, batch_id)
-        touched = list(row["dates"]) + ([None] if row["null_date"] else [])
-        tripless = bool(row["tripless"]) or not tripless_seen
-        tripless_seen = tripless_seen or bool(row["tripless"])
-        recompute_breadcrumb_dates(spark, raw_path, store, touched, hot, tripless_arrived=tripless)
-        out.append((day, len(row["dates"])))
+    for batch_id, (day, dates) in enumerate(sorted(days)):
+        append_arrivals(dated.where(F.col("_ingest_date") == F.lit(day)).drop("_ingest_date"), raw_path, batch_id)
+        recompute_breadcrumb_dates(spark, raw_path, store, batch_id, hot)
+        out.append((day, dates))
     ck.quality_report(readings).write.mode("overwrite").parquet(table_location(store, "quality_report"))
     return out
 

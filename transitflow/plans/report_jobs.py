@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitflow.operators import geo
+from transitflow.operators import geo, maps
 from transitflow.operators import reports as rp
-from transitflow.operators.speeds import build_breadcrumbs, hot_trips
+from transitflow.operators.constraints import split_by_trip
+from transitflow.operators.speeds import build_breadcrumbs, hot_trips, with_event_time
 from transitflow.operators.timeline import fill_stop_positions, trip_timeline
 from transitflow.plans import inputs
 from transitflow.session import ensure_checkpoint_dir, new_run_dir
@@ -28,9 +29,9 @@ def run_trip_timeline(spark: SparkSession, root: str) -> DataFrame:
 def run_fill_stop_positions(spark: SparkSession, root: str) -> DataFrame:
     """The timeline with stop positions taken from the preceding row."""
     readings = inputs.readings(spark, root)
-    hot = hot_trips(readings)
-    timeline = trip_timeline(inputs.enriched_trips(spark, root), build_breadcrumbs(readings, hot=hot),
-                             inputs.stops(spark, root))
+    stops = inputs.stops(spark, root)
+    hot = hot_trips(readings, stops)
+    timeline = trip_timeline(inputs.enriched_trips(spark, root), build_breadcrumbs(readings, hot=hot), stops)
     return fill_stop_positions(timeline, hot=hot)
 
 
@@ -64,7 +65,7 @@ def busiest_vehicle_track(spark: SparkSession, root: str) -> DataFrame:
 
 def run_busiest_vehicle_track(spark: SparkSession, root: str) -> DataFrame:
     """The busiest vehicle's positioned track, in time order."""
-    return busiest_vehicle_track(spark, root)
+    return busiest_vehicle_track(spark, root).orderBy(F.col("tstamp").asc_nulls_last(), "trip_id")
 
 
 def run_trip_average_load(spark: SparkSession, root: str) -> DataFrame:
@@ -87,7 +88,7 @@ def crowded_trip_tracks(spark: SparkSession, root: str) -> DataFrame:
 
 def run_crowded_trip_tracks(spark: SparkSession, root: str) -> DataFrame:
     """The crowded trips' positioned tracks, in time order."""
-    return crowded_trip_tracks(spark, root)
+    return crowded_trip_tracks(spark, root).orderBy(F.col("event_time").asc_nulls_last(), "trip_id", "vehicle_id")
 
 
 def run_speed_features(spark: SparkSession, root: str) -> DataFrame:
@@ -136,3 +137,24 @@ def run_busiest_vehicle_map(spark: SparkSession, root: str) -> DataFrame:
 def run_crowded_trips_map(spark: SparkSession, root: str) -> DataFrame:
     """Whole report: the crowded trips' tracks written as GeoJSON collections."""
     return _map(spark, crowded_trip_tracks(spark, root), "event_time", "crowded-trips-map")
+
+
+def run_network_speed_map(spark: SparkSession, root: str) -> DataFrame:
+    """Mean speed of all vehicles per map cell, also written as GeoJSON points at the cells' centres."""
+    cells = _materialized(spark, maps.cell_speeds(build_breadcrumbs(inputs.readings(spark, root), missing_position=None)))
+    centre = {name: (F.col(cell) + 0.5) / maps.CELLS_PER_DEGREE for name, cell in (("latitude", "lat_cell"), ("longitude", "lon_cell"))}
+    points = geo.point_features(cells.withColumns(centre).withColumnRenamed("avg_speed", "speed"), ["speed", "readings"])
+    write_feature_collections(geo.tiled_collections(points), new_run_dir(spark, "network-speed-map") + "/collections",
+                              ("tile_lat", "tile_lon"))
+    return cells
+
+
+def run_stop_crowding_map(spark: SparkSession, root: str) -> DataFrame:
+    """Every stop location's place and mean load, also written as GeoJSON points."""
+    known = split_by_trip(inputs.stops(spark, root), inputs.trips(spark, root)).where("known_trip")
+    stops = known.select("trip_id", "stop_time", "location_id", "estimated_load")
+    places = _materialized(spark, maps.stop_crowding(maps.located_stops(stops, with_event_time(inputs.readings(spark, root)))))
+    points = geo.point_features(places, ["location_id", "stops", "avg_load"])
+    write_feature_collections(geo.tiled_collections(points), new_run_dir(spark, "stop-crowding-map") + "/collections",
+                              ("tile_lat", "tile_lon"))
+    return places

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from transitflow.schemas import FEED_FIELDS
-from transitflow.sources.messages import decode_fields
+from transitflow.sources.messages import decode_fields, is_json_array
 
 
 def scan_breadcrumb_json(files: DataFrame) -> DataFrame:
@@ -32,7 +32,7 @@ def scan_breadcrumb_json(files: DataFrame) -> DataFrame:
 
     Columns: ``ingest_date, file_name, position`` and the ten feed fields.
     """
-    valid = files.where(F.json_array_length("content").isNotNull())
+    valid = files.where(is_json_array(F.col("content")))
     elements = valid.select("ingest_date", "file_name",
                             F.posexplode(F.from_json("content", "array<string>")).alias("position", "_e"))
     rows = elements.select("ingest_date", "file_name", F.col("position").cast("int").alias("position"),
@@ -40,9 +40,24 @@ def scan_breadcrumb_json(files: DataFrame) -> DataFrame:
     return rows.select("ingest_date", "file_name", "position", *[F.col(f"_r.{c}").alias(c) for c in FEED_FIELDS])
 
 
+def published_elements(files: DataFrame) -> DataFrame:
+    """Every element of every payload that is a JSON array, as the JSON text it had.
+
+    Columns: ``ingest_date, file_name, position, value``.  Nothing is decoded, so
+    unknown keys and values of unexpected types stay as they are.
+    """
+    valid = files.where(is_json_array(F.col("content")))
+    # Text elements lose their quotes in a string array; variants tell which ones they are.
+    elements = valid.select("ingest_date", "file_name", F.from_json("content", "array<variant>").alias("_typed"),
+                            F.posexplode(F.from_json("content", "array<string>")).alias("position", "_e"))
+    typed = F.try_element_at("_typed", F.col("position") + 1)
+    value = F.when(F.schema_of_variant(typed) == "STRING", F.to_json(typed)).otherwise(F.coalesce("_e", F.lit("null")))
+    return elements.select("ingest_date", "file_name", F.col("position").cast("int").alias("position"), value.alias("value"))
+
+
 def rejected_files(files: DataFrame) -> DataFrame:
     """Payloads that are not a JSON array, with a reason."""
-    return files.where(F.json_array_length("content").isNull()).select(
+    return files.where(~is_json_array(F.col("content"))).select(
         "ingest_date", "file_name", F.lit("not_a_json_array").alias("reason")).dropDuplicates(
         ["ingest_date", "file_name"])
 
@@ -163,3 +178,16 @@ def read_landed_payloads(spark: SparkSession, root: str, day: dt.date | None = N
         F.to_date(F.regexp_extract("path", r"ingest_date=(\d{4}-\d{2}-\d{2})", 1)).alias("ingest_date"),
         F.regexp_extract("path", r"([^/]+)$", 1).alias("file_name"),
         "bytes", "content")
+
+
+def publish_landed(spark: SparkSession, root: str, topic: str, day: dt.date | None = None) -> None:
+    """Write the landed records of ``day`` (by default, of every day) to ``topic``, one message per line.
+
+    Each day has a folder of its own in the topic, which publishing the day again
+    replaces.  A day on which nothing landed publishes nothing.
+    """
+    messages = published_elements(read_landed_payloads(spark, root, day))
+    if day:
+        messages.select("value").write.mode("overwrite").text(f"{topic}/ingest_date={day.isoformat()}")
+    else:
+        messages.select("ingest_date", "value").write.mode("overwrite").partitionBy("ingest_date").text(topic)
