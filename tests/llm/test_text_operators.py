@@ -12,7 +12,7 @@ import sentencepiece
 import xxhash
 from pyspark.sql import functions as F
 
-from transitflow.llm import decontamination, pieces, simhash, substrings
+from transitflow.llm import cross_entropy, decontamination, pieces, simhash, substrings
 from transitflow.llm.chat import escape, format_chats, read_loss_text, read_turns, text_parts, unescape
 from transitflow.llm.cross_entropy import score_documents
 from transitflow.llm.lines import remove_shared_lines
@@ -213,3 +213,38 @@ def test_loss_difference_tells_target_text_apart(spark):
     scores = {r.doc_id: r.loss_difference for r in score_documents(table, table.where("doc_id % 2 = 1 and doc_id < 80")).collect()}
     assert len(scores) == 123 and scores[120] is None and scores[121] is None and scores[122] is not None
     assert max(scores[i] for i in range(81, 120, 2)) < min(scores[i] for i in range(80, 120, 2))
+
+
+def test_rare_words_are_told_apart_in_a_large_vocabulary(spark):
+    rng = random.Random(4)
+    common = [" ".join(f"c{j}" for j in range(i, i + 1000)) for i in range(0, 70_000, 1000)]  # more words than 16 bits can number
+    rows = [(i, text) for i, text in enumerate(common * 3)]
+    first = len(rows)
+    rows += [(first + i, " ".join(rng.choices([f"{'left' if i % 2 else 'right'}{j}" for j in range(10)], k=10))) for i in range(4)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string")
+    scores = {r.doc_id: r.loss_difference for r in score_documents(table, table.where(f"doc_id = {first + 1}")).collect()}
+    assert scores[first + 3] < min(scores[first], scores[first + 2]) - 0.5
+
+
+@pytest.mark.parametrize("chunk_bytes", [cross_entropy.CHUNK_BYTES, 500])
+def test_loss_differences_match_counts_of_the_whole_corpus(spark, documents, corpus, monkeypatch, chunk_bytes):
+    monkeypatch.setattr(cross_entropy, "CHUNK_BYTES", chunk_bytes)
+    rows = [(doc_id, (text or "").split(), doc_id % 3 == 0) for doc_id, text, _ in corpus] + [(None, ["word1", "word2"], False)]
+    singles, pairs = ({own: Counter() for own in (True, False)} for _ in range(2))
+    for _, words, own in rows:
+        singles[own].update(words)
+        singles[own].update([None] if words else [])
+        pairs[own].update(zip([None, *words], words, strict=False))
+    size = len((singles[True] | singles[False]).keys() - {None})
+
+    def loss(model, before, word, own):
+        n = singles[model].total() - singles[model][None]
+        alone = (max(singles[model][word] - own, 0) + 1) / (n - own + size)
+        return -np.log(0.7 * max(pairs[model][before, word] - own, 0) / max(singles[model][before] - own, 1) + 0.3 * alone)
+
+    expected = [(str(doc_id), len(words), np.mean([loss(True, a, b, own) - loss(False, a, b, not own) for a, b in zip(
+        [None, *words], words, strict=False)]) if words else 0) for doc_id, words, own in rows]
+    table = documents.select("doc_id", "text").union(spark.createDataFrame([(None, "word1 word2")], "doc_id bigint, text string"))
+    found = [(str(r.doc_id), r.n_tokens, r.loss_difference or 0) for r in score_documents(table, table.where("doc_id % 3 = 0")).collect()]
+    for got, wanted in zip(sorted(found), sorted(expected), strict=True):
+        assert got[:2] == wanted[:2] and got[2] == pytest.approx(wanted[2])

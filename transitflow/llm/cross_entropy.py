@@ -1,18 +1,20 @@
 """Language-model scores by cross-entropy difference.
 
 Two word-pair models are counted over the whole corpus: one over *target*
-documents, one over all others, the *background*.  They share one vocabulary, the
-most frequent words of the corpus, so their losses can be compared token by
-token.  A document's score is its mean loss under the target model less that
-under the background model; the lower, the more it reads like the target.
-
-The vocabulary has a fixed size and is broadcast.  Pair counts grow with the
-corpus and are not.  Documents are cut into chunks; a chunk sends each bucket of
-pairs the counts of its own different pairs, the bucket adds up all chunks and
-sends back one loss difference for each, and the chunk looks up its tokens in
-them.  Common pairs are counted within a chunk first, so none is a hot key.  The
-number of buckets grows with the square root of the number of chunks, which
-keeps both the size of a bucket and the number of messages in hand.
+documents, one over all others, the *background*.  They share one vocabulary,
+all words of the corpus, so their losses can be compared token by token.  A
+document's score is its mean loss under the target model less that under the
+background model; the lower, the more it reads like the target.
+
+Word and pair counts grow with the corpus, so no task holds them all.  Documents
+are cut into chunks; a chunk sends each bucket of words and pairs the counts of
+its own different ones, the bucket adds up all chunks and sends back the sums,
+and the chunk looks up its tokens in them.  Common words and pairs are counted
+within a chunk first, so none is a hot key.  The number of buckets grows with
+the square root of the number of chunks, which keeps both the size of a bucket
+and the number of messages in hand.
+
+Words and pairs are told apart by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -27,133 +29,131 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from transitflow.llm.words import LETTERS, chunks, split_words, sums_by_text
+from transitflow.llm.words import LETTERS, chunks, mix, split_words, sums_by_text
 from transitflow.session import ensure_checkpoint_dir
 
-#: Words in the vocabulary; pairs of their numbers fit 32 bits.  Number 0 stands for all other words.
-VOCABULARY_SIZE = (1 << 16) - 1
 #: Bytes of text in a chunk.
 CHUNK_BYTES = 24 << 20
 #: Weight of the pair model against the single-word model.
 PAIR_WEIGHT = 0.7
 
-_COUNTS = "bucket int, chunk bigint, codes binary, counts binary, target binary"
+_BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
-class Vocabulary(NamedTuple):
-    """Sorted word hashes, and the counts of each number (0 first) in the background and the target."""
+class Totals(NamedTuple):
+    """Different words of the corpus, and the tokens and the texts with words of one model."""
 
-    words: np.ndarray
-    background: np.ndarray
-    target: np.ndarray
+    words: int
+    tokens: int
+    texts: int
 
-    def numbers(self, hashes: np.ndarray) -> np.ndarray:
-        if not len(self.words):
-            return np.zeros(len(hashes), dtype=np.uint16)
-        at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
-        return np.where(self.words[at] == hashes, at + 1, 0).astype(np.uint16)
 
+def pack(numbers: np.ndarray) -> bytes:
+    """Numbers from 0 on in as few bytes each as the largest needs, all lowest bytes first."""
+    width = max(1, (int(numbers.max(initial=0)).bit_length() + 7) // 8)
+    return numbers.astype("<i8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
 
-def _count(codes: np.ndarray, in_target: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The different codes, how often each occurs, and how often in the target."""
-    unique, inverse, counts = np.unique(codes, return_inverse=True, return_counts=True)
-    return unique, counts, np.bincount(inverse[in_target], minlength=len(unique))
 
+def unpack(packed: bytes, n: int) -> np.ndarray:
+    """The ``n`` numbers that were packed."""
+    numbers = np.zeros((n, 8), dtype=np.uint8)
+    if n:
+        planes = np.frombuffer(packed, dtype=np.uint8).reshape(-1, n)
+        numbers[:, :len(planes)] = planes.T
+    return numbers.view("<i8").ravel()
 
-def _by_bucket(chunk: int, buckets: int, codes: np.ndarray, counts: np.ndarray, target: np.ndarray) -> pd.DataFrame:
-    """One message for each bucket; a code's bucket depends on the code alone."""
-    bucket = (codes.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)) % np.uint64(buckets)
-    order = np.argsort(bucket, kind="stable")
-    edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
-    rows = [(b, chunk, codes[part].tobytes(), counts[part].astype(np.uint32).tobytes(), target[part].astype(np.uint32).tobytes())
-            for b in range(buckets) if len(part := order[edges[b]:edges[b + 1]])]
-    return pd.DataFrame(rows, columns=["bucket", "chunk", "codes", "counts", "target"])
 
+class Chunk:
+    """The tokens of some texts, with their different words and pairs.
 
-def _add_up(rows: pd.DataFrame, kind: type) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """All codes of a bucket's messages, the place of each message's codes in them, and the summed counts."""
-    codes = np.frombuffer(b"".join(rows["codes"]), dtype=kind)
-    unique, inverse = np.unique(codes, return_inverse=True)
-    counts, target = (np.bincount(inverse, np.frombuffer(b"".join(rows[name]), dtype=np.uint32), len(unique)) for name in ("counts", "target"))
-    return unique, inverse, counts, target
-
-
-def build_vocabulary(texts: DataFrame, buckets: int, size: int = VOCABULARY_SIZE) -> np.ndarray:
-    """The sorted hashes of the most frequent words of ``texts`` (text).
-
-    All words that occur equally often are taken or left together, so that at most ``size`` are taken.
+    ``words`` are the sorted hashes of the different words, ``tokens`` places in
+    them, and text ``i`` has the tokens from ``cuts[i]`` to ``cuts[i + 1]``.  A pair
+    is a token with the one before it; a text's first token stands after the
+    text's start, which has number 0 in ``before``.
     """
 
-    def count(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def __init__(self, words: bytes, tokens: bytes, lengths: np.ndarray, targets: np.ndarray | None):
+        self.words = np.frombuffer(words, dtype=np.uint64)
+        self.cuts = np.append(0, np.cumsum(lengths, dtype=np.int64))
+        self.tokens = unpack(tokens, int(self.cuts[-1]))
+        self.is_target = np.zeros(len(lengths), dtype=bool)
+        if targets is not None:
+            self.is_target[np.asarray(targets, dtype=np.int64)] = True
+        self.in_target = np.repeat(self.is_target, lengths)
+        before = np.append(0, self.tokens + 1)[:-1]
+        before[self.cuts[:-1][np.diff(self.cuts) > 0]] = 0
+        pairs, self.pair = np.unique(before << 32 | self.tokens, return_inverse=True)
+        self.before, self.word = pairs >> 32, pairs & 0xFFFFFFFF
+
+    def by_bucket(self, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The codes of all words, then of all pairs; their order by bucket, and where each bucket begins in it.
+
+        A code's bucket depends on the code alone.
+        """
+        codes = np.append(self.words, mix(np.append(np.uint64(0), self.words)[self.before] * _BASE + self.words[self.word]))
+        bucket = (codes * _BASE >> np.uint64(33)) % np.uint64(buckets)
+        order = np.argsort(bucket, kind="stable")
+        return codes, order, np.searchsorted(bucket[order], np.arange(buckets + 1))
+
+    def counts(self, chosen: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """How often each word, then each pair, occurs among the chosen tokens."""
+        return np.append(np.bincount(self.tokens[chosen], minlength=len(self.words)), np.bincount(self.pair[chosen], minlength=len(self.word)))
+
+    def losses(self, counts: np.ndarray, totals: Totals, own: np.ndarray) -> np.ndarray:
+        """The loss of each token under a model with these ``counts`` of the chunk's words and pairs.
+
+        A token doesn't vouch for itself: where ``own`` is 1, it was counted in the
+        model and is taken out.
+        """
+        singles, pairs = counts[:len(self.words)], counts[len(self.words):]
+
+        def loss(own: int) -> np.ndarray:
+            alone = (np.maximum(singles - own, 0) + 1) / (max(totals.tokens - own, 0) + totals.words)
+            following = np.maximum(pairs - own, 0) / np.maximum(np.append(totals.texts, singles)[self.before] - own, 1)
+            return -np.log(PAIR_WEIGHT * following + (1 - PAIR_WEIGHT) * alone[self.word])
+
+        return np.where(own, loss(1)[self.pair], loss(0)[self.pair])
+
+
+def cut_chunks(documents: DataFrame) -> DataFrame:
+    """``documents`` (doc_id, text) as chunks: ``chunk``, ``ids`` and ``lengths`` of its texts, ``words`` and ``tokens``."""
+
+    def cut(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        chunk = TaskContext.get().partitionId() << 32
         for batch in batches:
-            rows = list(batch["text"])
-            for part in chunks(rows, CHUNK_BYTES):
-                words = split_words(rows[part], LETTERS, lower=True)
-                yield _by_bucket(0, buckets, *_count(words.hashes, np.zeros(len(words.hashes), dtype=bool)))
+            texts, ids = list(batch["text"]), list(batch["doc_id"])
+            for part in chunks(texts, CHUNK_BYTES):
+                rows, hashes, lengths = texts[part], [], []
+                for run in chunks(rows):
+                    found = split_words(rows[run], LETTERS, lower=True)
+                    hashes.append(found.hashes)
+                    lengths.append(np.diff(found.cuts))
+                words, tokens = np.unique(np.concatenate(hashes), return_inverse=True)
+                yield pd.DataFrame({"chunk": [chunk], "ids": [ids[part]], "lengths": [np.concatenate(lengths)],
+                                    "words": [words.tobytes()], "tokens": [pack(tokens)]})
+                chunk += 1
 
-    def add_up(rows: pd.DataFrame) -> pd.DataFrame:
-        words, _, counts, _ = _add_up(rows, np.uint64)
-        best = np.argsort(-counts, kind="stable")[:size + 1]
-        return pd.DataFrame({"word": words[best].view(np.int64), "n": counts[best].astype(np.int64)})
-
-    counted = (texts.mapInPandas(count, _COUNTS).groupBy("bucket").applyInPandas(add_up, "word bigint, n bigint").checkpoint())
-    taken, least = 0, None
-    for row in counted.groupBy("n").agg(F.count(F.lit(1)).alias("words")).orderBy(F.col("n").desc()).toLocalIterator():
-        taken += row.words
-        if taken > size:
-            break
-        least = row.n
-    words = [] if least is None else [row.word for row in counted.where(F.col("n") >= least).select("word").toLocalIterator()]
-    return np.sort(np.array(words, dtype=np.int64).view(np.uint64))
-
-
-def count_words(tokens: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """How often each word number (0 first) occurs in the background and in the target of ``tokens``."""
-
-    def count(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total, target = np.zeros(size + 1, dtype=np.int64), np.zeros(size + 1, dtype=np.int64)
-        for batch in batches:
-            for numbers, in_target in zip(batch["tokens"], batch["in_target"], strict=True):
-                counts = np.bincount(np.frombuffer(numbers, dtype=np.uint16), minlength=size + 1)
-                total += counts
-                if in_target:
-                    target += counts
-        seen = np.flatnonzero(total)
-        yield pd.DataFrame({"number": seen, "n": total[seen], "target": target[seen]})
-
-    counts = np.zeros((2, size + 1), dtype=np.int64)
-    rows = tokens.mapInPandas(count, "number int, n bigint, target bigint").groupBy("number").agg(F.sum("n"), F.sum("target"))
-    for number, n, target in rows.toLocalIterator():
-        counts[:, number] = n - target, target
-    return counts[0], counts[1]
-
-
-def loss_differences(pairs: np.ndarray, counts: np.ndarray, target: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
-    """Loss under the target model less loss under the background model of the second word of each pair.
-
-    The first column is for background documents, the second for target ones.  A
-    token doesn't vouch for itself: it is taken out of the counts of the model
-    that it was counted in.
-    """
-    before, word = (pairs >> np.uint32(16)).astype(np.int64), (pairs & np.uint32(0xFFFF)).astype(np.int64)
+    return documents.mapInPandas(cut, "chunk bigint, ids array<string>, lengths array<bigint>, words binary, tokens binary")
 
-    def loss(singles: np.ndarray, together: np.ndarray, own: int) -> np.ndarray:
-        alone = (np.maximum(singles[word] - own, 0) + 1) / (max(singles.sum() - own, 0) + len(singles))
-        following = np.maximum(together - own, 0) / np.maximum(singles[before] - own, 1)
-        return -np.log(PAIR_WEIGHT * following + (1 - PAIR_WEIGHT) * alone)
 
-    return np.stack([loss(vocabulary.target, target, own) - loss(vocabulary.background, counts - target, 1 - own)
-                     for own in (0, 1)], axis=1).astype(np.float32)
+def count_words(chunked: DataFrame, buckets: int) -> int:
+    """The number of different words in all chunks."""
 
+    def send(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for words in batch["words"]:
+                words = np.frombuffer(words, dtype=np.uint64)
+                bucket = words % np.uint64(buckets)
+                yield pd.DataFrame([(b, words[bucket == b].tobytes()) for b in range(buckets)], columns=["bucket", "words"])
 
-def _pairs(tokens: np.ndarray, cuts: np.ndarray) -> np.ndarray:
-    """Each token with the one before it; a text's first token stands after number 0."""
-    before = np.append(np.uint16(0), tokens[:-1]) if len(tokens) else tokens
-    before[cuts[:-1][np.diff(cuts) > 0]] = 0
-    return before.astype(np.uint32) << np.uint32(16) | tokens
+    def count(rows: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"n": [len(np.unique(np.frombuffer(b"".join(rows["words"]), dtype=np.uint64)))]})
 
+    sent = chunked.select("words").mapInPandas(send, "bucket int, words binary")
+    return sent.groupBy("bucket").applyInPandas(count, "n bigint").agg(F.sum("n")).first()[0] or 0
 
-def score_documents(documents: DataFrame, target: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:
+
+def score_documents(documents: DataFrame, target: DataFrame) -> DataFrame:
     """``doc_id``, ``n_tokens`` and ``loss_difference`` of every document.
 
     ``target`` lists the ``doc_id`` of the target documents; repeated and unknown ids
@@ -161,74 +161,68 @@ def score_documents(documents: DataFrame, target: DataFrame, size: int = VOCABUL
     null difference.  Repeated rows are counted and scored each.
     """
     ensure_checkpoint_dir(documents.sparkSession)
-    spark = documents.sparkSession
-    texts = documents.select("doc_id", F.col("text").cast("binary").alias("text"))
+    # Ids travel as strings, in which null and large ones stay as they are.
+    texts = documents.select(F.col("doc_id").cast("string"), F.col("text").cast("binary").alias("text"))
     size_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = 16 * math.ceil(math.sqrt(size_bytes / CHUNK_BYTES + 1))
-    words = build_vocabulary(texts.select("text"), buckets, size)
-    known = spark.sparkContext.broadcast(words)
+    # The chunks are stored, so each holds the same documents when its answers come back.
+    chunked = cut_chunks(texts).checkpoint()
 
-    def number(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        vocabulary = Vocabulary(known.value, None, None)
-        for batch in batches:
-            rows, tokens = list(batch["text"]), []
-            for part in chunks(rows):
-                found = split_words(rows[part], LETTERS, lower=True)
-                numbers = vocabulary.numbers(found.hashes)
-                tokens += [numbers[a:b].tobytes() for a, b in zip(found.cuts[:-1], found.cuts[1:], strict=True)]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "tokens": tokens})
-
-    # The target can be of any size, so it is never broadcast; what is shuffled is two bytes a word, not the texts.
-    chosen = target.select("doc_id").dropDuplicates().withColumn("in_target", F.lit(True)).hint("merge")
-    tokens = (texts.mapInPandas(number, "doc_id bigint, tokens binary").join(chosen, "doc_id", "left")
-              .withColumn("in_target", F.coalesce("in_target", F.lit(False))).checkpoint())
-    shared = spark.sparkContext.broadcast((words, *count_words(tokens, len(words))))
+    # The target can be of any size, so it meets the ids of the documents alone, never their tokens.
+    chosen = target.select(F.col("doc_id").cast("string").alias("id")).dropDuplicates().withColumn("in_target", F.lit(True))
+    places = (chunked.select("chunk", F.posexplode(F.arrays_zip("ids", "lengths")).alias("place", "text"))
+              .select("chunk", "place", F.col("text.ids").alias("id"), F.col("text.lengths").alias("n")))
+    targets = places.join(chosen.hint("merge"), "id").select("chunk", "place", "n").checkpoint()
+    marked = chunked.join(targets.groupBy("chunk").agg(F.collect_list("place").alias("targets")), "chunk", "left")
+
+    n_words = count_words(chunked, buckets)
+    sums = [[x or 0 for x in rows.agg(F.sum("n"), F.count_if(F.col("n") > 0)).first()] for rows in (places, targets)]
+    in_target = Totals(n_words, *sums[1])
+    in_background = Totals(n_words, sums[0][0] - sums[1][0], sums[0][1] - sums[1][1])
 
     def send(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """The messages of each chunk, and under bucket -1 its tokens."""
-        chunk = TaskContext.get().partitionId() << 32
         for batch in batches:
-            rows, in_target = list(batch["tokens"]), batch["in_target"].to_numpy(dtype=bool)
-            for part in chunks(rows, CHUNK_BYTES // 4):
-                numbers = np.frombuffer(b"".join(rows[part]), dtype=np.uint16)
-                cuts = np.append(0, np.cumsum([len(row) // 2 for row in rows[part]]))
-                counts = _count(_pairs(numbers, cuts), np.repeat(in_target[part], np.diff(cuts)))
-                ids = batch["doc_id"].to_numpy(dtype=np.int64)[part]
-                # The sign of a text's end says whether it is a target document.
-                marks = np.append(0, np.where(in_target[part], -1, 1) * cuts[1:])
-                yield pd.DataFrame({"bucket": [-1], "chunk": [chunk], "codes": [numbers.tobytes()],
-                                    "counts": [marks.astype(np.int64).tobytes()], "target": [ids.tobytes()]})
-                yield _by_bucket(chunk, buckets, *counts)
-                chunk += 1
+            for row in batch.itertuples():
+                chunk = Chunk(row.words, row.tokens, row.lengths, row.targets)
+                codes, order, edges = chunk.by_bucket(buckets)
+                counts, target = chunk.counts(), chunk.counts(chunk.in_target)
+                for b in range(buckets):
+                    part = order[edges[b]:edges[b + 1]]
+                    if len(part):
+                        yield pd.DataFrame({"bucket": [b], "chunk": [row.chunk], "codes": [codes[part].tobytes()],
+                                            "counts": [pack(counts[part])], "target": [pack(target[part])]})
 
-    def answer(rows: pd.DataFrame) -> pd.DataFrame:
-        """One loss difference for each pair that a chunk sent, in the same order."""
-        pairs, inverse, counts, target = _add_up(rows, np.uint32)
-        found = loss_differences(pairs, counts, target, Vocabulary(*shared.value))[inverse]
-        ends = np.cumsum(rows["codes"].map(len).to_numpy() // 4)
-        return pd.DataFrame({"chunk": rows["chunk"], "codes": rows["codes"],
-                             "losses": [x.tobytes() for x in np.split(found, ends[:-1])]})
-
-    def score(tokens: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        codes = np.frombuffer(b"".join(answers["codes"]), dtype=np.uint32)
-        losses = np.frombuffer(b"".join(answers["losses"]), dtype=np.float32).reshape(-1, 2)
-        order = np.argsort(codes)
-        codes, losses = codes[order], losses[order]
-        done = []
-        for row in tokens.itertuples():
-            marks = np.frombuffer(row.counts, dtype=np.int64)
-            cuts = np.abs(marks)
-            pairs = _pairs(np.frombuffer(row.codes, dtype=np.uint16), cuts)
-            n = np.diff(cuts)
-            own = np.repeat((marks[1:] < 0).astype(np.int64), n)
-            total = sums_by_text(losses[np.searchsorted(codes, pairs), own] if len(pairs) else np.zeros(0), cuts)
-            done.append(pd.DataFrame({"doc_id": np.frombuffer(row.target, dtype=np.int64), "n_tokens": n,
-                                      "loss_difference": np.where(n > 0, total / np.maximum(n, 1), np.nan)}))
-        return pd.concat(done) if done else pd.DataFrame({"doc_id": [], "n_tokens": [], "loss_difference": []})
-
-    # The tokens are stored, so a chunk holds the same documents when its answers come back.
-    messages = tokens.mapInPandas(send, _COUNTS)
-    answers = messages.where("bucket >= 0").groupBy("bucket").applyInPandas(answer, "chunk bigint, codes binary, losses binary")
-    scored = messages.where("bucket < 0").groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInPandas(
-        score, "doc_id bigint, n_tokens bigint, loss_difference double")
-    return scored.withColumn("loss_difference", F.nanvl("loss_difference", F.lit(None).cast("double")))
+    def add_up(rows: pd.DataFrame) -> pd.DataFrame:
+        """The sums over all chunks for each code that a chunk sent, in the same order."""
+        sizes = [len(codes) // 8 for codes in rows["codes"]]
+        unique, inverse = np.unique(np.frombuffer(b"".join(rows["codes"]), dtype=np.uint64), return_inverse=True)
+        answers = {"chunk": rows["chunk"], "bucket": rows["bucket"], "n": sizes}
+        for name in ("counts", "target"):
+            sent = np.concatenate([unpack(x, n) for x, n in zip(rows[name], sizes, strict=True)])
+            sums = np.bincount(inverse, sent, len(unique)).astype(np.int64)[inverse]
+            answers[name] = [pack(x) for x in np.split(sums, np.cumsum(sizes)[:-1])]
+        return pd.DataFrame(answers)
+
+    def score(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        done = [pd.DataFrame({"doc_id": [], "n_tokens": [], "loss_difference": []})]
+        answers = answers.sort_values("bucket")
+        for row in rows.itertuples():
+            chunk = Chunk(row.words, row.tokens, row.lengths, row.targets)
+            total = np.zeros(len(chunk.cuts) - 1)
+            if len(chunk.tokens):
+                _, order, _ = chunk.by_bucket(buckets)
+                counts, target = np.empty((2, len(order)), dtype=np.int64)
+                for sums, name in ((counts, "counts"), (target, "target")):
+                    sums[order] = np.concatenate([unpack(x, n) for x, n in zip(answers[name], answers["n"], strict=True)])
+                difference = chunk.losses(target, in_target, chunk.in_target) - chunk.losses(counts - target, in_background, ~chunk.in_target)
+                total = sums_by_text(difference, chunk.cuts)
+            n = np.diff(chunk.cuts)
+            done.append(pd.DataFrame({"doc_id": row.ids, "n_tokens": n, "loss_difference": np.where(n > 0, total / np.maximum(n, 1), np.nan)}))
+        return pd.concat(done[1:] or done)
+
+    answers = (marked.mapInPandas(send, "bucket int, chunk bigint, codes binary, counts binary, target binary")
+               .groupBy("bucket").applyInPandas(add_up, "chunk bigint, bucket int, n bigint, counts binary, target binary"))
+    scored = marked.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInPandas(
+        score, "doc_id string, n_tokens bigint, loss_difference double")
+    return scored.select(F.col("doc_id").cast(documents.schema["doc_id"].dataType), "n_tokens",
+                         F.nanvl("loss_difference", F.lit(None).cast("double")).alias("loss_difference"))
