@@ -127,6 +127,12 @@ def test_shared_lines_stay_once(spark):
     assert cleaned[1].text == f"own text 1\n{rare}" and cleaned[5].number == 5
 
 
+def test_short_shared_lines_go_and_blank_ones_stay(spark):
+    rows = [(i, f"own {i}\n\t\r\nShare\r\n\u00a0\nend {i}", f"site{i}") for i in range(6)]
+    cleaned = {r.doc_id: r.text for r in remove_shared_lines(spark.createDataFrame(rows, "doc_id bigint, text string, source string")).collect()}
+    assert cleaned == {i: text if i == 0 else text.replace("Share\r\n", "") for i, text, _ in rows}
+
+
 def test_pieces_match_the_library_and_tile_the_text(spark):
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     texts = ["Hello  world ", " ", "", None, "a\nb\t▁ é 漢字 \U0001f600", "x " * 70_000 + "end"]

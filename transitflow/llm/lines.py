@@ -21,20 +21,20 @@ from pyspark.sql import functions as F
 
 #: A line on at least so many sites is boilerplate.
 MIN_SITES = 5
-#: Shorter lines (in characters) say too little to be judged.
-MIN_CHARS = 10
 #: Estimates within this share of the threshold are checked by exact counts; over three standard errors of a sketch.
 NEAR = 0.25
 #: A sketch has two to this power registers.
 SKETCH_BITS = 8
 
+_WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
-def _lines(documents: DataFrame, min_chars: int) -> DataFrame:
-    """``key``, ``doc_id``, ``site``, ``number`` and ``line`` hash of every line that is long enough."""
+
+def _lines(documents: DataFrame) -> DataFrame:
+    """``key``, ``doc_id``, ``site``, ``number`` and ``line`` hash of every line that isn't blank."""
     rows = documents.select(F.xxhash64("text", "doc_id").alias("key"), "doc_id", F.coalesce("source", F.lit("")).alias("site"),
                             F.posexplode(F.split("text", "\n")).alias("number", "content"))
-    content = F.trim("content")
-    return rows.where(F.length(content) >= min_chars).select("key", "doc_id", "site", "number", F.xxhash64(content).alias("line"))
+    content = F.trim("content", F.lit(_WHITE_SPACE))
+    return rows.where(content != "").select("key", "doc_id", "site", "number", F.xxhash64(content).alias("line"))
 
 
 def spread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
@@ -50,14 +50,15 @@ def spread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
             .unionByName(near.join(exact, "line").select("line", "first")))
 
 
-def remove_shared_lines(documents: DataFrame, min_sites: int = MIN_SITES, min_chars: int = MIN_CHARS) -> DataFrame:
+def remove_shared_lines(documents: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     """``documents`` with boilerplate lines taken out of ``text``, and ``removed_lines``.
 
-    Lines are compared without the white space around them.  Null texts stay
+    Lines are compared without the white space around them, and blank ones stay.
+    Short lines are judged like any other, as menus are made of them.  Null texts stay
     null, and documents whose lines all go keep an empty text.  A null source is
     a site of its own.  Repeated rows with one id and text are treated alike.
     """
-    lines = _lines(documents, min_chars)
+    lines = _lines(documents)
     spread = spread_lines(lines, min_sites)
     dropped = (lines.select("key", "number", "line").join(spread, "line")
                .where((F.col("key") != F.col("first.key")) | (F.col("number") != F.col("first.number")))
