@@ -19,6 +19,7 @@ from transitflow.llm.lines import remove_shared_lines
 from transitflow.llm.quality import fit_quality, score_quality
 from transitflow.llm.topk import top_k
 from transitflow.llm.toxicity import fit_toxicity, score_toxicity
+from transitflow.llm.words import SPACED, split_words
 
 WORDS = [f"word{i}" for i in range(400)]
 
@@ -59,6 +60,14 @@ def test_repeated_passages(documents, corpus, monkeypatch):
         assert sorted(map(tuple, substrings.remove_repeated(documents).collect())) == sorted(expected)
 
 
+def test_each_window_lies_in_one_segment_across_blocks(monkeypatch):
+    monkeypatch.setattr(substrings, "_BLOCK", 64)
+    texts = [" ".join(f"w{i}" for i in range(n)).encode() for n in (500, 35, 34, 94)]
+    segments = substrings.find_segments(split_words(texts, SPACED), 35)
+    found = sorted((s.text, s.first + i) for s in segments.itertuples(index=False) for i in range(s.windows))
+    assert found == [(text, i) for text, n in enumerate((466, 1, 0, 60)) for i in range(n)]
+
+
 def test_benchmark_passages(spark, documents, corpus, monkeypatch):
     items = [(1, " ".join(corpus[3][1].split()[:14])), (2, corpus[60][1].upper()), (3, "one two"), (4, None), (4, "two")]
     items = spark.createDataFrame(items, "item_id int, text string")

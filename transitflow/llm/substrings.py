@@ -68,10 +68,8 @@ def find_segments(words: Words, window: int) -> pd.DataFrame:
     gram = _anchor_words(window)
     places = window - gram + 1
     found = []
-    for begin in range(0, max(len(words.hashes) - window + 1, 0), _BLOCK - window):
+    for begin in range(0, max(len(words.hashes) - window + 1, 0), _BLOCK - window + 1):  # blocks share words, but no window
         hashes = words.hashes[begin:begin + _BLOCK]
-        if len(hashes) < window:
-            break
         grams, whole = run_hashes(hashes, gram), run_hashes(hashes, window)
         # The smallest of each window's anchors, its place in the lowest bits; equal ones go by place.
         least = (grams >> np.uint64(22) << np.uint64(22)) | np.arange(len(grams), dtype=np.uint64)
