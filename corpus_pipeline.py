@@ -39,10 +39,18 @@ def drop_shared_lines(spark: SparkSession, documents: DataFrame, root: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    groups = near_duplicates(documents.select("doc_id", "text"))
-    others = groups.where("doc_id <> component_id").select("doc_id")
-    return documents.join(others, "doc_id", "left_anti").select(*documents.columns)
+    """Keep one row of each group of near duplicates, the one with the smallest id; null ids come last.
+
+    Rows go by a key of id and text, as ids may be null or repeated.  Rows that
+    share a key are copies, of which one stays.
+    """
+    keyed = documents.withColumn("row_key", F.xxhash64("text", "doc_id"))
+    groups = near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "text")).select(F.col("doc_id").alias("row_key"), "component_id")
+    ids = keyed.select("row_key", "doc_id").dropDuplicates(["row_key"])
+    first = groups.join(ids, "row_key").groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("first"))
+    kept = first.select(F.col("first.row_key").alias("row_key"))
+    return keyed.dropDuplicates(["row_key"]).join(kept, "row_key", "left_semi").select(*documents.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:

@@ -12,6 +12,7 @@ import sentencepiece
 import xxhash
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_near_duplicates
 from transitflow.llm import cross_entropy, decontamination, pieces, simhash, substrings
 from transitflow.llm.chat import escape, format_chats, read_loss_text, read_turns, text_parts, unescape
 from transitflow.llm.cross_entropy import score_documents
@@ -125,6 +126,15 @@ def test_near_duplicates_keep_every_row(documents, corpus):
     assert len(rows) == len(corpus) and component[70] == 0 and component[74] == component[75] == 73
 
 
+def test_one_row_of_each_group_of_near_duplicates_stays(spark):
+    rng = random.Random(9)
+    a, b, c, d = (prose(rng, 80) for _ in range(4))
+    rows = [(1, a), (1, a), (1, b), (2, b), (None, c), (None, c), (None, d), (3, d)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = [tuple(r) for r in drop_near_duplicates(spark, table, "").collect()]
+    assert sorted(kept, key=str) == sorted([(1, a), (1, b), (None, c), (3, d)], key=str)
+
+
 def test_shared_lines_stay_once(spark):
     line, rare = "a line that many sites share", "a line that two sites share"
     rows = [(i, f"own text {i}\n {line}\n{rare if i < 2 else ''}", f"site{i}", i) for i in range(6)]
