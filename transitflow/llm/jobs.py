@@ -7,13 +7,16 @@ each document (or query) with compact digests of what the operator made.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from transitflow.llm.codes import encode_vectors, fit_codebooks
 from transitflow.llm.cross_entropy import score_documents
 from transitflow.llm.decontamination import find_in_documents
+from transitflow.llm.joins import join_facts
 from transitflow.llm.lines import remove_shared_lines
 from transitflow.llm.pieces import decode_pieces, encode_pieces
 from transitflow.llm.quality import fit_quality, score_quality
@@ -22,6 +25,7 @@ from transitflow.llm.simhash import near_duplicates
 from transitflow.llm.substrings import remove_repeated
 from transitflow.llm.topk import top_k
 from transitflow.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
+from transitflow.session import ensure_checkpoint_dir
 from transitflow.sources.tables import read_table
 
 
@@ -63,6 +67,19 @@ def run_nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     return top_k(vectors, vectors.where(F.col("vec_id") % 50 == 0))
 
 
+def run_vector_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector's code and error, the error of all vectors with its label, and a digest of the codebooks."""
+    ensure_checkpoint_dir(spark)
+    vectors = read_table(spark, root, "embeddings").select("vec_id", "embedding", F.to_json(F.struct("label")).alias("label"))
+    books = fit_codebooks(vectors)
+    coded = encode_vectors(vectors, books).checkpoint()
+    totals = coded.groupBy("label").agg(
+        F.sum(F.col("error").cast("decimal(38,0)")).try_cast("bigint").alias("label_error"), F.count(F.lit(1)).alias("n")).checkpoint()
+    digest = hashlib.sha256(",".join(map(str, books.entries.ravel())).encode()).hexdigest()
+    return join_facts(coded, totals, "label", "n", F.xxhash64("vec_id", "code")).select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
 def run_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """The fingerprint of every document and its component of near duplicates."""
     return near_duplicates(read_table(spark, root, "documents"))
