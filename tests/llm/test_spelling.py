@@ -61,7 +61,7 @@ def test_groups_equal_a_comparison_of_all_pairs(spark, monkeypatch):
     words = spark.createDataFrame(list(counts.items()), "word string, n bigint").repartition(4)
     expected = brute_force(counts)
     # The second run has long lists, few rows at once, and a larger dictionary of short grams.
-    for limits in ({}, {"LIST_WORDS": 20, "HELD_ROWS": 100, "PAIRS": 50, "EXTENDED": 30}):
+    for limits in ({}, {"LIST_WORDS": 20, "TABLE_LETTERS": 8, "HELD_ROWS": 100, "PAIRS": 50, "EXTENDED": 30}):
         for name, value in limits.items():
             monkeypatch.setattr(sp, name, value)
         found = [tuple(row) for row in sp.group_variants(words).collect()]

@@ -41,9 +41,11 @@ KNOWN = 1 << 16
 LIST_WORDS = 4096
 #: Rows of whole lists that are held at once, and pairs that are compared at once.
 HELD_ROWS = 1 << 17
-PAIRS = 1 << 21
+PAIRS = 1 << 18
+#: Letters that are compared for many pairs at once.
+TABLE_LETTERS = 32
 
-_WORD = re.compile("[a-zÀ-ÿ]+")
+_LETTERS = "[a-zÀ-ÿ]"
 _START, _END = "\x02", "\x03"
 
 
@@ -58,10 +60,10 @@ def count_words(documents: DataFrame, min_letters: int = 6, min_count: int = 5)
             return pa.record_batch([pa.array(list(held), pa.string()), pa.array(list(held.values()), pa.int64())], ["word", "n"])
 
         held: Counter[str] = Counter()
+        whole_word = re.compile(f"{_LETTERS}{{{min_letters},}}")  # takes all letters of a run, or none of it
         for batch in batches:
             for text in batch.column(0):
-                lowered = (text.as_py() or b"").lower().decode()  # bytes have no upper case beyond A-Z
-                held.update(word for word in _WORD.findall(lowered) if len(word) >= min_letters)
+                held.update(whole_word.findall((text.as_py() or b"").lower().decode()))  # bytes have no upper case beyond A-Z
                 if len(held) > HELD_ROWS:
                     yield rows()
                     held.clear()
@@ -144,12 +146,29 @@ def one_edit_apart(a: str, b: str) -> bool:
     return a[first + (len(a) == len(b)):] == b[first + 1:]
 
 
+def _one_edit_apart(words: np.ndarray, letters: np.ndarray, left: np.ndarray, right: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """The same for pairs of rows at once, where the right word is as long as the left one or a letter longer.
+
+    ``table`` has the first letters of each word, and a last column without any; longer words are compared one by one.
+    """
+    a, b = table[left], table[right]
+    differ = a != b
+    after = np.arange(table.shape[1] - 1) >= differ.argmax(axis=1)[:, None]
+    near = np.where(letters[left] == letters[right], differ.sum(axis=1) == 1, ~((a[:, :-1] != b[:, 1:]) & after).any(axis=1))
+    for i in np.flatnonzero(letters[right] >= table.shape[1]):
+        near[i] = one_edit_apart(words[left[i]], words[right[i]])
+    return near
+
+
 def _near_on_lists(rows: pd.DataFrame) -> pd.DataFrame:
     """Pairs of near words on the same list; the rows are sorted by list and number of letters."""
     words, counts = rows["word"].to_numpy(), rows["n"].to_numpy()
     bound, grams = rows["bound"].to_numpy(), rows["grams"].to_numpy().view(np.uint64)
     lists = np.cumsum(rows["list"].ne(rows["list"].shift()).to_numpy())
-    order = lists * (1 << 32) + rows["letters"].to_numpy()
+    letters = rows["letters"].to_numpy()
+    order = lists * (1 << 32) + letters
+    width = min(int(letters.max(initial=0)), TABLE_LETTERS) + 1
+    table = np.array(words.tolist(), dtype=f"U{width}").view(np.uint32).reshape(-1, width)
     partners = np.searchsorted(order, order + 1, side="right") - np.arange(len(order)) - 1  # later rows with at most one letter more
     found = []
     runs = np.flatnonzero(np.diff(np.cumsum(partners) // PAIRS, prepend=-1))
@@ -158,8 +177,10 @@ def _near_on_lists(rows: pd.DataFrame) -> pd.DataFrame:
         right = np.arange(len(left)) - np.repeat(np.cumsum(partners[begin:stop]) - partners[begin:stop], partners[begin:stop]) + left + 1
         alike = ((np.bitwise_count(grams[left] & ~grams[right]) <= bound[left])
                  & (np.bitwise_count(grams[right] & ~grams[left]) <= bound[right]))
-        found += [(a, b) for a, b in zip(left[alike].tolist(), right[alike].tolist(), strict=True) if one_edit_apart(words[a], words[b])]
-    a, b = np.array(found, dtype=np.int64).reshape(-1, 2).T
+        left, right = left[alike], right[alike]
+        near = _one_edit_apart(words, letters, left, right, table)
+        found.append(np.stack([left[near], right[near]]))
+    a, b = np.concatenate([np.zeros((2, 0), dtype=np.int64), *found], axis=1)
     return pd.DataFrame({"a": words[a], "a_n": counts[a], "b": words[b], "b_n": counts[b]}).drop_duplicates()
 
 
@@ -191,7 +212,9 @@ def near_words(words: DataFrame) -> DataFrame:
         if held:
             yield _near_on_lists(pd.concat(held, ignore_index=True))
 
-    pairs = (rows.repartition("list").sortWithinPartitions("list", "letters")
+    # Few bytes make much work here, so the number of tasks must not follow the size of the rows.
+    tasks = int(words.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pairs = (rows.repartition(tasks, "list").sortWithinPartitions("list", "letters")
              .mapInPandas(merge, "a string, a_n bigint, b string, b_n bigint"))
     sides = F.array(F.struct(F.col("a").alias("word"), F.col("a_n").alias("n"), F.col("b").alias("near"), F.col("b_n").alias("near_n")),
                     F.struct(F.col("b").alias("word"), F.col("b_n").alias("n"), F.col("a").alias("near"), F.col("a_n").alias("near_n")))
