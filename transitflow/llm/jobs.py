@@ -25,7 +25,8 @@ from transitflow.llm.simhash import near_duplicates
 from transitflow.llm.substrings import remove_repeated
 from transitflow.llm.topk import top_k
 from transitflow.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
-from transitflow.session import ensure_checkpoint_dir
+from transitflow.llm.warc import page_of, page_records, read_archives, write_archives
+from transitflow.session import ensure_checkpoint_dir, new_run_dir
 from transitflow.sources.tables import read_table
 
 
@@ -67,6 +68,16 @@ def run_nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     return top_k(vectors, vectors.where(F.col("vec_id") % 50 == 0))
 
 
+def run_page_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Write all pages to web archives, and return what the records read back say."""
+    archives = write_archives(page_records(read_table(spark, root, "pages")), new_run_dir(spark, "page-archive"))
+    records = read_archives(archives, payloads=False)
+    damaged = F.raise_error(F.concat_ws(": ", "archive", "record_id", "problem"))
+    return records.select(
+        F.when(F.col("problem").isNull(), page_of("record_id")).otherwise(damaged.cast("bigint")).alias("page_id"), "payload_bytes",
+        "payload_digest", "record_type", page_of("refers_to").alias("refers_to"))
+
+
 def run_vector_codes(spark: SparkSession, root: str) -> DataFrame:
     """Every vector's code and error, the error of all vectors with its label, and a digest of the codebooks."""
     ensure_checkpoint_dir(spark)
