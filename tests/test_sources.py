@@ -160,3 +160,10 @@ def test_dump_lines_parse_by_content(spark):
     rows = parse_track_lines(df).orderBy("tstamp").collect()
     assert [(r["speed"], r["estimated_load"], r["train_mileage"]) for r in rows] == [(7.5, None, None), (3.0, 5, 1.5)]
     assert rows[0]["tstamp"] == dt.datetime(2026, 9, 6, 8, 0, 5)
+
+
+def test_each_text_is_parsed_into_fields_once(spark):
+    message = spark.createDataFrame([(1, T0, "{}")], "message_id bigint, publish_ts timestamp_ntz, data string")
+    payload = spark.createDataFrame([(T0.date(), "a.json", "[{}]")], "ingest_date date, file_name string, content string")
+    for rows, parsers in ((ms.decode_breadcrumb_messages(message), 1), (lf.scan_breadcrumb_json(payload), 2)):  # arrays are split first
+        assert rows._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == parsers

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from transitflow.schemas import FEED_FIELDS
-from transitflow.sources.messages import decode_fields, is_json_array
+from transitflow.sources.messages import decode_records, is_json_array
 
 
 def scan_breadcrumb_json(files: DataFrame) -> DataFrame:
@@ -35,9 +35,8 @@ def scan_breadcrumb_json(files: DataFrame) -> DataFrame:
     valid = files.where(is_json_array(F.col("content")))
     elements = valid.select("ingest_date", "file_name",
                             F.posexplode(F.from_json("content", "array<string>")).alias("position", "_e"))
-    rows = elements.select("ingest_date", "file_name", F.col("position").cast("int").alias("position"),
-                           decode_fields(F.col("_e")).alias("_r"))
-    return rows.select("ingest_date", "file_name", "position", *[F.col(f"_r.{c}").alias(c) for c in FEED_FIELDS])
+    rows = elements.select("ingest_date", "file_name", F.col("position").cast("int").alias("position"), "_e")
+    return decode_records(rows, "_e", ["ingest_date", "file_name", "position"])
 
 
 def published_elements(files: DataFrame) -> DataFrame:
