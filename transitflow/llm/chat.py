@@ -42,10 +42,22 @@ def text_parts(text: Column) -> Column:
                             F.lit(None).cast("double").alias("units"))).cast(PARTS)
 
 
-def _visit(part: Column) -> Column:
-    """What a part leaves in the text."""
-    placeholder = F.concat(F.lit("<|"), part["kind"], F.lit("|>"))
-    return F.when(part["kind"].isin(*TOKENS_PER_UNIT), placeholder).otherwise(escape(F.coalesce(part["text"], F.lit(""))))
+def _content(parts: Column) -> Column:
+    """What all parts leave in the text.
+
+    Neighbouring text parts are joined before they are escaped, so that no
+    control string can come from the end of one and the start of the next.
+    """
+    def state(written: Column, text: Column) -> Column:
+        return F.struct(written.alias("written"), text.alias("text"))
+
+    def visit(so_far: Column, part: Column) -> Column:
+        placeholder = F.concat(F.lit("<|"), part["kind"], F.lit("|>"))
+        return F.when(part["kind"].isin(*TOKENS_PER_UNIT),
+                      state(F.concat(so_far["written"], escape(so_far["text"]), placeholder), F.lit(""))).otherwise(
+            state(so_far["written"], F.concat(so_far["text"], F.coalesce(part["text"], F.lit("")))))
+
+    return F.aggregate(parts, state(F.lit(""), F.lit("")), visit, lambda end: F.concat(end["written"], escape(end["text"])))
 
 
 def _attachment(part: Column) -> Column:
@@ -68,7 +80,7 @@ def format_chats(turns: DataFrame) -> DataFrame:
     parts = F.coalesce("parts", F.array().cast(PARTS))
     visited = turns.select(
         "conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"),
-        F.array_join(F.transform(parts, _visit), "").alias("content"),
+        _content(parts).alias("content"),
         F.transform(F.filter(parts, lambda p: p["kind"].isin(*TOKENS_PER_UNIT)), _attachment).alias("attached"))
     head = F.concat(F.lit("<|turn|>"), escape(F.col("role")), F.lit("<|text|>"))
     placed = visited.withColumns({"head": head, "written": F.concat(head, F.col("content"), F.lit("<|end|>"))})

@@ -35,7 +35,7 @@ BLOCK_WINDOWS = 1 << 18
 #: Positions left free between two documents.
 GAP = 64
 
-INDEX_SCHEMA = ("shard bigint, gap int, doc_ids binary, starts binary, terms binary, term_starts binary,"
+INDEX_SCHEMA = ("shard bigint, gap int, doc_ids array<string>, starts binary, terms binary, term_starts binary,"
                 " positions binary")
 
 
@@ -43,7 +43,7 @@ def _index(batches: Iterable[pd.DataFrame], gap: int) -> Iterator[pd.DataFrame]:
     """One index row for each run of neighbouring documents."""
     shard = TaskContext.get().partitionId() << 32
     for batch in batches:
-        texts, ids = list(batch["text"]), batch["doc_id"].to_numpy(dtype=np.int64)
+        texts, ids = list(batch["text"]), list(batch["doc_id"])
         for part in chunks(texts):
             words = split_words(texts[part], LETTERS, lower=True)
             starts = words.cuts + gap * np.arange(len(words.cuts))
@@ -53,7 +53,7 @@ def _index(batches: Iterable[pd.DataFrame], gap: int) -> Iterator[pd.DataFrame]:
             firsts = np.flatnonzero(np.diff(terms, prepend=~terms[:1]))
             yield pd.DataFrame({
                 "shard": [shard], "gap": [gap],
-                "doc_ids": [ids[part].tobytes()],
+                "doc_ids": [ids[part]],
                 "starts": [starts.astype(np.int64).tobytes()],
                 "terms": [terms[firsts].tobytes()],
                 "term_starts": [np.append(firsts, len(order)).astype(np.int64).tobytes()],
@@ -74,7 +74,8 @@ def build_index(documents: DataFrame, gap: int = GAP) -> DataFrame:
 
 
 def _texts(documents: DataFrame) -> DataFrame:
-    return documents.select("doc_id", F.col("text").cast("binary").alias("text"))
+    # Ids travel as text: pandas would turn long ones into doubles wherever one is null.
+    return documents.select(F.col("doc_id").cast("string"), F.col("text").cast("binary"))
 
 
 def phrases(items: Iterable[tuple[object, str | None]], window: int = WINDOW_WORDS) -> dict[tuple[int, ...], set[str]]:
@@ -186,7 +187,7 @@ def _find(rows: DataFrame, items: DataFrame, window: int, slack: int, shards: Ca
     if block or not passes:
         passes.append(_search(rows, block, slack, shards))
     found = passes[0] if len(passes) == 1 else _merge(passes)
-    return found.select("doc_id", "n_words", "hits", "item_ids")
+    return found.select(F.col("doc_id").cast("bigint"), "n_words", "hits", "item_ids")
 
 
 def _search(rows: DataFrame, found: dict[tuple[int, ...], set[str]], slack: int, shards: Callable) -> DataFrame:
@@ -202,7 +203,7 @@ def _search(rows: DataFrame, found: dict[tuple[int, ...], set[str]], slack: int,
             for shard in batch.itertuples():
                 yield _search_shard(shard, shared.value, slack)
 
-    return rows.mapInPandas(match, "shard bigint, place int, doc_id bigint, n_words bigint,"
+    return rows.mapInPandas(match, "shard bigint, place int, doc_id string, n_words bigint,"
                                    " hits array<struct<first:int,last:int>>, item_ids array<string>")
 
 
@@ -227,7 +228,7 @@ def _merge(passes: list[DataFrame]) -> DataFrame:
 
 def _search_shard(shard: tuple, blocks: list, slack: int) -> pd.DataFrame:
     """The matches of all phrases in one shard, gathered by document."""
-    ids, starts = np.frombuffer(shard.doc_ids, dtype=np.int64), np.frombuffer(shard.starts, dtype=np.int64)
+    ids, starts = list(shard.doc_ids), np.frombuffer(shard.starts, dtype=np.int64)
     postings = Postings(np.frombuffer(shard.terms, dtype=np.uint64), np.frombuffer(shard.term_starts, dtype=np.int64),
                         np.frombuffer(shard.positions, dtype=np.int32))
     edges = np.zeros(int(starts[-1]) + 1, dtype=np.int64)

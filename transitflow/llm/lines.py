@@ -19,6 +19,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from transitflow.llm.joins import join_facts
+from transitflow.session import ensure_checkpoint_dir
+
 #: A line on at least so many sites is boilerplate.
 MIN_SITES = 5
 #: Estimates within this share of the threshold are checked by exact counts; over three standard errors of a sketch.
@@ -38,16 +41,17 @@ def _lines(documents: DataFrame) -> DataFrame:
 
 
 def spread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
-    """``line`` and ``first`` place of the lines on at least ``min_sites`` sites."""
+    """``line``, ``first`` place and number ``n`` of occurrences of the lines on at least ``min_sites`` sites."""
     sketches = lines.groupBy("line").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("site", SKETCH_BITS)).alias("sites"),
-        F.min(F.struct("doc_id", "number", "key")).alias("first"))
-    candidates = sketches.where(F.col("sites") >= min_sites * (1 - NEAR))
+        F.min(F.struct("doc_id", "number", "key")).alias("first"), F.count(F.lit(1)).alias("n"))
+    candidates = sketches.where(F.col("sites") >= min_sites * (1 - NEAR)).checkpoint()
     near = candidates.where(F.col("sites") <= min_sites * (1 + NEAR))
-    exact = (lines.join(near.select("line"), "line", "left_semi").select("line", "site").dropDuplicates()
+    carried = join_facts(lines.select("line", "site", "key"), near.select("line", "n"), "line", "n", F.col("key")).where("n is not null")
+    exact = (carried.select("line", "site").dropDuplicates()
              .groupBy("line").count().where(F.col("count") >= min_sites).select("line"))
-    return (candidates.where(F.col("sites") > min_sites * (1 + NEAR)).select("line", "first")
-            .unionByName(near.join(exact, "line").select("line", "first")))
+    return (candidates.where(F.col("sites") > min_sites * (1 + NEAR)).select("line", "first", "n")
+            .unionByName(near.join(exact, "line").select("line", "first", "n")))
 
 
 def remove_shared_lines(documents: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
@@ -57,13 +61,15 @@ def remove_shared_lines(documents: DataFrame, min_sites: int = MIN_SITES) -> Dat
     Short lines are judged like any other, as menus are made of them.  Null texts stay
     null, and documents whose lines all go keep an empty text.  A null source is
     a site of its own.  Repeated rows with one id and text are treated alike.
+    A column that is already named ``removed_lines`` is replaced.
     """
+    ensure_checkpoint_dir(documents.sparkSession)
     lines = _lines(documents)
-    spread = spread_lines(lines, min_sites)
-    dropped = (lines.select("key", "number", "line").join(spread, "line")
-               .where((F.col("key") != F.col("first.key")) | (F.col("number") != F.col("first.number")))
+    spread = spread_lines(lines, min_sites).checkpoint()
+    dropped = (join_facts(lines.select("key", "number", "line"), spread, "line", "n", F.col("key"))
+               .where(F.col("n").isNotNull()).where((F.col("key") != F.col("first.key")) | (F.col("number") != F.col("first.number")))
                .groupBy("key").agg(F.collect_list("number").alias("dropped")))
-    names = documents.columns
+    names = [name for name in documents.columns if name != "removed_lines"]
 
     @F.pandas_udf("string")
     def keep(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:

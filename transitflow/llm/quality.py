@@ -146,5 +146,6 @@ def score_quality(documents: DataFrame, model: tuple[np.ndarray, float]) -> Data
             scores = [score_texts(texts[part], *shared.value) for part in chunks(texts)]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "score": np.concatenate([np.zeros(0), *scores])})
 
-    rows = documents.select("doc_id", F.col("text").cast("binary").alias("text"))
-    return rows.mapInPandas(score, "doc_id bigint, score double")
+    # Ids travel as text: pandas would turn long ones into doubles wherever one is null.
+    rows = documents.select(F.col("doc_id").cast("string"), F.col("text").cast("binary"))
+    return rows.mapInPandas(score, "doc_id string, score double").withColumn("doc_id", F.col("doc_id").cast("bigint"))

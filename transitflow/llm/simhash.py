@@ -70,8 +70,9 @@ def fingerprints(documents: DataFrame, shingle_words: int = 3) -> DataFrame:
             bits = np.array([fingerprint(text, shingle_words) for text in batch["text"]], dtype=np.uint64)
             yield pd.DataFrame({"doc_id": batch["doc_id"], "bits": bits.view(np.int64)})
 
-    rows = documents.select("doc_id", F.col("text").cast("binary").alias("text"))
-    return rows.mapInPandas(hash_texts, "doc_id bigint, bits bigint")
+    # Ids travel as text: pandas would turn long ones into doubles wherever one is null.
+    rows = documents.select(F.col("doc_id").cast("string"), F.col("text").cast("binary"))
+    return rows.mapInPandas(hash_texts, "doc_id string, bits bigint").withColumn("doc_id", F.col("doc_id").cast("bigint"))
 
 
 class Forest:

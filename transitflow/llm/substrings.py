@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transitflow.llm.fm_index import repeated_windows
+from transitflow.llm.joins import join_facts
 from transitflow.llm.words import SPACED, Words, chunks, mix, split_words
 from transitflow.session import ensure_checkpoint_dir
 
@@ -93,8 +94,8 @@ def find_segments(words: Words, window: int) -> pd.DataFrame:
 
 
 def _keyed(documents: DataFrame) -> DataFrame:
-    """``doc_id``, ``text`` as bytes and a ``key`` that tells rows with one id and different texts apart."""
-    return documents.select("doc_id", F.col("text").cast("binary").alias("text")).withColumn("key", F.xxhash64("text", "doc_id"))
+    """``doc_id`` as text, ``text`` as bytes and a ``key`` that tells rows with one id and different texts apart."""
+    return documents.select(F.col("doc_id").cast("string"), F.col("text").cast("binary"), F.xxhash64("text", "doc_id").alias("key"))
 
 
 def _segments(documents: DataFrame, window: int) -> DataFrame:
@@ -111,8 +112,9 @@ def _segments(documents: DataFrame, window: int) -> DataFrame:
 
 def _asked(segments: DataFrame) -> DataFrame:
     """For each text the segments to search for, one place of each; ``parts`` says how finely to deal them out."""
-    others = segments.groupBy("anchor").agg(F.ceil(F.count(F.lit(1)) / GROUP_SEGMENTS).cast("int").alias("parts"))
-    return (segments.join(others, "anchor").select("place.*", "anchor", "segment", "copies", "parts")
+    others = segments.groupBy("anchor").agg(F.count(F.lit(1)).alias("others")).checkpoint()
+    return (join_facts(segments, others, "anchor", "others", F.col("segment"))
+            .select("place.*", "anchor", "segment", "copies", F.ceil(F.col("others") / GROUP_SEGMENTS).cast("int").alias("parts"))
             .groupBy("key").agg(F.collect_list(F.struct("first", "windows", "anchor", "segment", "copies", "parts")).alias("asked")))
 
 
@@ -183,15 +185,16 @@ def remove_repeated(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFra
     ensure_checkpoint_dir(documents.sparkSession)
     placed = _segments(documents, window)
     repeated = (placed.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), (F.min("segment") != F.max("segment")).alias("differ"))
-                .where("n > 1").select("anchor", "differ"))
-    placed = placed.join(repeated, "anchor").checkpoint()
+                .where("n > 1").checkpoint())
+    placed = join_facts(placed, repeated, "anchor", "n", F.col("key")).where("n is not null").drop("n").checkpoint()
     segments = placed.groupBy("segment").agg(
         F.min("anchor").alias("anchor"), F.max("differ").alias("differ"), F.count(F.lit(1)).alias("copies"),
         F.min(F.struct("key", "first", "windows")).alias("place")).checkpoint()
     full = F.expr("shiftleft(1L, place.windows) - 1")
-    marks = (segments.where("copies > 1").select("segment", full.alias("mask"))
-             .unionByName(_shared_windows(documents, segments.where("differ"), window)))
-    covered = (placed.select("key", "first", "segment").join(marks, "segment")
+    marks = (segments.where("copies > 1").select("segment", "copies", full.alias("mask"))
+             .unionByName(_shared_windows(documents, segments.where("differ"), window).withColumn("copies", F.lit(1).cast("bigint")))
+             .groupBy("segment").agg(F.max("copies").alias("copies"), F.bit_or("mask").alias("mask")).checkpoint())
+    covered = (join_facts(placed.select("key", "first", "segment"), marks, "segment", "copies", F.col("key")).where("mask is not null")
                .groupBy("key").agg(F.collect_set(F.struct("first", "mask")).alias("marks")))
 
     def keep(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -216,5 +219,5 @@ def remove_repeated(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFra
             yield pd.DataFrame({"doc_id": batch["doc_id"], "text": texts, "n_words": counts, "n_removed": removed})
 
     rows = _keyed(documents).join(covered, "key", "left").select("doc_id", "text", "marks")
-    return (rows.mapInPandas(keep, "doc_id bigint, text binary, n_words bigint, n_removed bigint")
-            .withColumn("text", F.col("text").cast("string")))
+    return (rows.mapInPandas(keep, "doc_id string, text binary, n_words bigint, n_removed bigint")
+            .withColumns({"doc_id": F.col("doc_id").cast("bigint"), "text": F.col("text").cast("string")}))

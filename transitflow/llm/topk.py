@@ -12,6 +12,9 @@ shard; the others are probed, strongest first, only for vectors that can still
 compete.
 Each shard gives its k best vectors of each query, and a ranking over the
 shards' results gives the final ones.
+
+The queries are stored in the shared folder.  Each task reads them there block by
+block, so they may be any number and never pass through the Spark driver.
 """
 
 from __future__ import annotations
@@ -20,12 +23,19 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Vectors of one shard, and queries that one pass searches for.
+from transitflow.session import new_run_dir
+from transitflow.storage import open_location, qualified
+
+#: Vectors of one shard, and queries that are searched for at once.
 SHARD_ROWS = 8192
 BLOCK_QUERIES = 4096
+#: Vectors that a task goes through for each block of queries, in bytes.
+HELD_BYTES = 64 << 20
 
 
 def _whole_steps(vectors: DataFrame, id_column: str, vector_column: str, scale: int) -> DataFrame:
@@ -93,40 +103,49 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: int = 256,
     A query never finds the vector with its own id; ties go to the smaller id.
     Vectors that are null or hold a null or non-finite component take no part.
     A repeated vector row is a candidate of its own; a repeated query counts once.
-    Queries are searched in blocks of ``BLOCK_QUERIES``, so what is sent to the
-    executors at once is bounded.
+    Queries are read in blocks of ``BLOCK_QUERIES``, so what a task holds is bounded.
     """
     spark = vectors.sparkSession
     candidates = _whole_steps(vectors, id_column, vector_column, scale)
-    wanted = _whole_steps(queries, id_column, vector_column, scale).dropDuplicates(["id"])
-    found: DataFrame | None = None
-    block: list = []
-
-    def search(rows: list) -> DataFrame:
-        shared = spark.sparkContext.broadcast((np.array([r.id for r in rows], dtype=np.int64),
-                                               _matrix(np.array(r.steps, dtype=np.int64) for r in rows)))
-
-        def match(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            query_ids, matrix = shared.value
-            floor = np.full(len(query_ids), -np.inf)
-            for batch in batches:
-                for begin in range(0, len(batch), SHARD_ROWS):
-                    part = batch.iloc[begin:begin + SHARD_ROWS].sort_values("id")
-                    hits = list(search_shard(query_ids, matrix, part["id"].to_numpy(), _matrix(part["steps"]), k, floor))
-                    yield pd.DataFrame({
-                        "query_id": np.repeat([query_ids[place] for place, _, _ in hits], [len(ids) for _, ids, _ in hits]),
-                        "vec_id": np.concatenate([np.zeros(0, dtype=np.int64), *(ids for _, ids, _ in hits)]),
-                        "score": np.concatenate([np.zeros(0), *(scores for _, _, scores in hits)]).astype(np.int64)})
-
-        return candidates.mapInPandas(match, "query_id bigint, vec_id bigint, score bigint")
-
-    for row in wanted.toLocalIterator():
-        block.append(row)
-        if len(block) == BLOCK_QUERIES:
-            found = search(block) if found is None else found.unionByName(search(block))
-            block = []
-    if block or found is None:
-        found = search(block) if found is None else found.unionByName(search(block))
+    stored = new_run_dir(spark, "top-k") + "/queries"
+    _whole_steps(queries, id_column, vector_column, scale).dropDuplicates(["id"]).write.parquet(stored)
+    location = qualified(spark, stored)
+
+    def query_blocks() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        filesystem, folder = open_location(location)
+        for file in sorted(filesystem.get_file_info(fs.FileSelector(folder)), key=lambda info: info.path):
+            if file.path.endswith(".parquet"):
+                with filesystem.open_input_file(file.path) as data:
+                    for rows in pq.ParquetFile(data).iter_batches(BLOCK_QUERIES, columns=["id", "steps"]):
+                        yield rows.column(0).to_numpy(), _matrix(rows.column(1).to_numpy(zero_copy_only=False))
+
+    def match(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for shards in _held_shards(batches):
+            for query_ids, matrix in query_blocks():
+                floor = np.full(len(query_ids), -np.inf)
+                hits = [hit for ids, rows in shards for hit in search_shard(query_ids, matrix, ids, rows, k, floor)]
+                found = pd.DataFrame({
+                    "query_id": np.repeat(query_ids[[place for place, _, _ in hits]], [len(ids) for _, ids, _ in hits]),
+                    "vec_id": np.concatenate([ids for _, ids, _ in hits]),
+                    "score": np.concatenate([scores for _, _, scores in hits]).astype(np.int64)})
+                yield found[found["score"] >= np.repeat(floor[[place for place, _, _ in hits]], [len(ids) for _, ids, _ in hits])]
+
+    found = candidates.mapInPandas(match, "query_id bigint, vec_id bigint, score bigint")
     best = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
     return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
+
+
+def _held_shards(batches: Iterable[pd.DataFrame]) -> Iterator[list[tuple[np.ndarray, np.ndarray]]]:
+    """Ids (ascending) and vectors of a task's shards, as many at once as fit ``HELD_BYTES``."""
+    held, size = [], 0
+    for batch in batches:
+        for begin in range(0, len(batch), SHARD_ROWS):
+            part = batch.iloc[begin:begin + SHARD_ROWS].sort_values("id")
+            held.append((part["id"].to_numpy(), _matrix(part["steps"])))
+            size += held[-1][1].nbytes
+            if size > HELD_BYTES:
+                yield held
+                held, size = [], 0
+    if held:
+        yield held
