@@ -27,41 +27,61 @@ def _with_length(documents: DataFrame, columns: list[str]) -> DataFrame:
     return documents.select(*columns)
 
 
+def _keyed(documents: DataFrame) -> DataFrame:
+    """``key``, ``text`` and the whole ``row`` of each document.
+
+    Ids may be null or repeated, so rows go by a key of id and text.  Rows that
+    share one are copies and are judged alike.  Columns of any name are safe in ``row``.
+    """
+    return documents.select(F.xxhash64("text", "doc_id").alias("key"), "text", F.struct(*documents.columns).alias("row"))
+
+
 def drop_toxic(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
-    """Leave out documents that are more likely toxic than not."""
+    """Leave out documents that are more likely toxic than not.
+
+    Null and empty texts stay.  Repeated rows, and rows without an id, are judged by their text like any other.
+    """
     model = toxicity_model(documents, read_table(spark, root, "labels"))
-    return score_toxicity(documents, model).where("toxicity < 0.5").select(*documents.columns)
+    return score_toxicity(_keyed(documents), model).where("toxicity < 0.5").select("row.*")
 
 
 def drop_shared_lines(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
-    """Take boilerplate lines out of all texts; every document stays."""
+    """Take boilerplate lines out of all texts; every document stays.
+
+    Null texts stay null, and a text whose lines all go is empty.  Copies of a row lose the same lines.
+    """
     return _with_length(remove_shared_lines(documents), documents.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
     """Keep one row of each group of near duplicates, the one with the smallest id; null ids come last.
 
-    Rows go by a key of id and text, as ids may be null or repeated.  Rows that
-    share a key are copies, of which one stays.
+    Null and empty texts are near duplicates of each other.  Of repeated rows one stays.
     """
-    keyed = documents.withColumn("row_key", F.xxhash64("text", "doc_id"))
-    groups = near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "text")).select(F.col("doc_id").alias("row_key"), "component_id")
-    ids = keyed.select("row_key", "doc_id").dropDuplicates(["row_key"])
-    first = groups.join(ids, "row_key").groupBy("component_id").agg(
-        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("first"))
-    kept = first.select(F.col("first.row_key").alias("row_key"))
-    return keyed.dropDuplicates(["row_key"]).join(kept, "row_key", "left_semi").select(*documents.columns)
+    keyed = _keyed(documents)
+    groups = near_duplicates(keyed.select(F.col("key").alias("doc_id"), "text")).select(F.col("doc_id").alias("key"), "component_id")
+    ids = keyed.select("key", "row.doc_id").dropDuplicates(["key"])
+    first = groups.join(ids, "key").groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key")).alias("first"))
+    return keyed.dropDuplicates(["key"]).join(first.select("first.key"), "key", "left_semi").select("row.*")
 
 
 def drop_benchmark_passages(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
-    """Leave out documents that hold a passage of a benchmark item."""
-    found = find_in_documents(documents, read_table(spark, root, "benchmark"))
-    held = found.where(F.size("hits") > 0).select("doc_id")
-    return documents.join(held, "doc_id", "left_anti").select(*documents.columns)
+    """Leave out documents that hold a passage of a benchmark item.
+
+    Null and empty texts hold none and stay.  Of several rows with one id, or without any, only those with a passage go.
+    """
+    keyed = _keyed(documents)
+    found = find_in_documents(keyed.select(F.col("key").alias("doc_id"), "text"), read_table(spark, root, "benchmark"))
+    held = found.where(F.size("hits") > 0).select(F.col("doc_id").alias("key"))
+    return keyed.join(held, "key", "left_anti").select("row.*")
 
 
 def tokenize(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
-    """Add the ids of each text's pieces, and where in the text each one ends."""
+    """Add the ids of each text's pieces, and where in the text each one ends.
+
+    Null and empty texts get just the begin and end ids.  Repeated rows are encoded each.
+    """
     return encode_pieces(documents, piece_model())
 
 
