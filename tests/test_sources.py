@@ -12,6 +12,7 @@ from transitflow.sources import landed_files as lf
 from transitflow.sources import messages as ms
 from transitflow.sources import stop_pages as sp
 from transitflow.sources.delimited import parse_track_lines
+from transitflow.storage import open_location
 
 T0 = dt.datetime(2026, 9, 6, 8, 0, 0)
 
@@ -90,6 +91,14 @@ def test_landing_stores_payloads_byte_for_byte_and_replaces(spark, tmp_path):
     assert back[(dt.date(2026, 9, 8), "3003-1.json")]["content"] == ""
     assert [r["file_name"] for r in lf.read_landed_payloads(spark, target, dt.date(2026, 9, 7)).collect()] == ["3001-1.json"]
     assert lf.read_landed_payloads(spark, target, dt.date(2026, 9, 9)).count() == 0
+    assert lf.read_landed_payloads(spark, str(tmp_path / "never")).count() == 0
+
+
+def test_object_stores_open_under_the_names_that_spark_uses():
+    filesystem, path = open_location("s3a://bucket/folder/a.json?region=us-west-2")
+    assert filesystem.type_name == "s3" and path == "bucket/folder/a.json"
+    with pytest.raises(ValueError, match="no file system for gopher://"):
+        open_location("gopher://host/a.json")
 
 
 def test_landed_records_are_published_unchanged_day_by_day(spark, tmp_path):

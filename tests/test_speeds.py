@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 
 from builders import readings
 from pyspark.sql import functions as F
@@ -140,3 +141,19 @@ def test_splitting_a_trip_with_untimed_readings_changes_nothing(spark):
     for build in (sp.build_breadcrumbs, sp.reference_speeds):
         whole, split = (sorted(map(str, build(rows, hot_trip_rows=n).collect())) for n in (2_000_000, 1))
         assert len(whole) == 5 and split == whole
+
+
+def test_a_hot_trip_is_spread_even_after_a_join_by_trip(spark):
+    # Invented readings of one long trip; without broadcasts the join leaves a trip's rows in one partition.
+    rows = readings(spark, [dict(trip=10, act=600 * i, meters=i) for i in range(40)])
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        chosen = rows.join(rows.select("EVENT_NO_TRIP").distinct(), "EVENT_NO_TRIP", "left_semi")
+        found = sp.speeds(chosen, hot=[10])
+        speeds = _by_seq(found, "speed")
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert re.search(r"hashpartitioning\(EVENT_NO_TRIP#\d+L, _chunk#\d+L, \d+\), REPARTITION_BY_COL", plan)
+    assert speeds == _by_seq(sp.speeds(rows, hot=[]), "speed")

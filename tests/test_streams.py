@@ -128,3 +128,31 @@ def test_positions_stay_the_latest_for_any_split_and_restart(spark, tmp_path):
             ps.track_positions(_stream(spark, src), f"{store}/table", f"{store}/checkpoint")
         found = {r["vehicle_id"]: (r["trip_id"], r["latitude"]) for r in ps.read_positions(spark, f"{store}/table").collect()}
         assert found == {1: (10, 45.2), 2: (None, 45.5)}
+
+
+def test_batches_read_only_the_dates_of_their_trips(spark, tmp_path):
+    # Invented feeds: three days with a trip each.  The last day's files of arrivals and stops are made
+    # unreadable on purpose, so a later batch fails if it reads them.
+    from builders import stop_events
+
+    def day(i):
+        return f"0{i}SEP2026:00:00:00"
+
+    store = str(tmp_path / "store")
+    handle_crumbs, handle_stops = ig.breadcrumb_batch_handler(spark, store), ig.stop_batch_handler(spark, store)
+
+    def messages(rows, first_id):
+        found = ms.publish_breadcrumb_messages(readings(spark, rows)).collect()
+        return spark.createDataFrame([(first_id + i, dt.datetime(2026, 9, 6), r["value"]) for i, r in enumerate(found)], MESSAGES_SCHEMA)
+
+    handle_crumbs(messages([dict(trip=i, opd=day(i), act=10 * k, meters=k) for i in (5, 6, 7) for k in range(2)], 0), 0)
+    handle_stops(stop_events(spark, [dict(seq=i, trip=i, route=i, timestamp=day(i)) for i in (5, 6, 7)]), 0)
+    spoiled = [file for table in ("raw_records", "raw_stops", "stop") for file in (tmp_path / "store" / table).glob("service_date=2026-09-07/**/*.parquet")]
+    assert len(spoiled) == 3
+    for file in spoiled:
+        file.write_bytes(b"unreadable")
+        (file.parent / f".{file.name}.crc").unlink()
+    handle_crumbs(messages([dict(trip=5, opd=day(5), act=30, meters=9)], 100), 1)
+    handle_stops(stop_events(spark, [dict(seq=9, trip=5, route=50, timestamp=day(5)), dict(seq=8, trip=6, route=60, timestamp=day(5))]), 1)
+    trips = {r["trip_id"]: r["route_id"] for r in read_stored(spark, table_location(store, "trip")).collect()}
+    assert trips == {5: 50, 6: 60, 7: 7}

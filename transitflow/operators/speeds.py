@@ -100,6 +100,9 @@ def _speed_chain(readings: DataFrame, fill: bool, infinite: bool = False,
     if hot is None:
         hot = hot_trips(rows, hot_trip_rows=hot_trip_rows)
     rows = _with_chunk(rows, hot)
+    if hot:
+        # Joined readings may lie together by trip, which would do for the windows; a hot trip has to be spread.
+        rows = rows.repartition(TRIP, "_chunk")
     w = chunk_order()
     rows = rows.withColumns({
         "_raw": _speed(F.col("METERS") - F.lag("METERS").over(w),

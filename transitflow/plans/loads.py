@@ -20,8 +20,13 @@ Incremental loads (streams, late readings) keep the arrived records in a raw
 table and recompute whole service dates.  A trip can carry readings of two
 operating days (a faulty reading with the previous day), and a new reading can
 change the speeds of its whole trip.  So a batch rewrites the dates of its own
-readings and the other dates of their trips, and no more.  ``trip_dates`` keeps
-the pairs of trip and date that this needs, so arrivals are not searched again.
+readings and the other dates of their trips, and no more.
+
+Three small tables say which dates a batch has to read.  ``reading_dates`` and
+``stop_dates`` keep the dates of each trip's readings and stops, in folders by a
+hash of the trip; ``date_links`` keeps the dates that share a trip.  They are only
+ever appended to: a pair that is repeated or out of date makes a load read a date
+more, and never changes its result.
 """
 
 from __future__ import annotations
@@ -45,6 +50,41 @@ from transitflow.sinks.tables import (has_data, on_dates, partition_counts, read
 SUMMARY_COLUMNS = ["table_name", "service_date", "rows"]
 
 
+#: Folders of the tables that keep each trip's dates.
+TRIP_FOLDERS = 16
+
+
+# --- dates of trips ----------------------------------------------------------
+
+def _in_folders(pairs: DataFrame) -> DataFrame:
+    return pairs.withColumn("folder", F.pmod(F.xxhash64("trip_id"), F.lit(TRIP_FOLDERS)).cast("int"))
+
+
+def note_dates(pairs: DataFrame, path: str) -> None:
+    """Append the pairs of ``trip_id`` and ``service_date`` that aren't noted yet; those without a trip are left out."""
+    pairs = pairs.where(F.col("trip_id").isNotNull()).distinct()
+    if has_data(pairs.sparkSession, path):
+        noted = pairs.sparkSession.read.parquet(path).drop("folder").alias("noted")
+        pairs = pairs.alias("new").join(noted, (F.col("new.trip_id") == F.col("noted.trip_id"))
+                                        & F.col("new.service_date").eqNullSafe(F.col("noted.service_date")), "left_anti")
+    (_in_folders(pairs).hint("rebalance", F.col("folder"))
+     .write.mode("append").partitionBy("folder").parquet(path))
+
+
+def _noted_dates(spark: SparkSession, path: str, trips: DataFrame) -> DataFrame:
+    """Noted pairs of ``trips`` (``trip_id``), read from the folders that can hold them."""
+    folders = [r[0] for r in _in_folders(trips.select("trip_id")).select("folder").distinct().collect()]
+    if not has_data(spark, path):
+        return spark.createDataFrame([], "trip_id bigint, service_date date")
+    noted = spark.read.parquet(path).where(F.col("folder").isin(folders)).drop("folder")
+    return noted.join(trips.select("trip_id"), "trip_id", "left_semi").distinct()
+
+
+def dates_of_trips(spark: SparkSession, path: str, trips: DataFrame) -> list:
+    """Service dates noted for any of ``trips``."""
+    return [r[0] for r in _noted_dates(spark, path, trips).select("service_date").distinct().collect()]
+
+
 # --- breadcrumbs -------------------------------------------------------------
 
 def _null_key_rejects(firsts: DataFrame) -> DataFrame:
@@ -54,26 +94,28 @@ def _null_key_rejects(firsts: DataFrame) -> DataFrame:
 
 
 def _with_stored_routes(trips: DataFrame, store: str) -> DataFrame:
-    """``trips`` with route and direction from the stored stops, those still waiting for a trip included."""
+    """``trips`` with route and direction from their stored stops, those still waiting for a trip included."""
     spark = trips.sparkSession
     for_routes = ["trip_id", "seq", "route_id", "direction"]
-    stops = [read_stored(spark, path).select(*for_routes)
-             for path in (table_location(store, "stop"), table_location(store, "stop_rejected")) if has_data(spark, path)]
+    dates = dates_of_trips(spark, table_location(store, "stop_dates"), trips.select("trip_id"))
+    stops = [read_stored(spark, path).where(on_dates(dates)).select(*for_routes)
+             for path in (table_location(store, "stop"), table_location(store, "stop_rejected")) if dates and has_data(spark, path)]
     return tr.enrich_trips(trips, reduce(DataFrame.unionByName, stops)) if stops else trips
 
 
-def _accept_waiting_stops(spark: SparkSession, store: str) -> None:
-    """Judge the stops of every date anew on which a rejected stop's trip now exists."""
+def _accept_waiting_stops(spark: SparkSession, store: str, new_trips: DataFrame) -> None:
+    """Judge the stops of every date anew on which a rejected stop has one of ``new_trips``."""
     waiting_path, stop_path = table_location(store, "stop_rejected"), table_location(store, "stop")
     if not has_data(spark, waiting_path):
         return
-    waiting = read_stored(spark, waiting_path).drop("reason")
-    trips = read_stored(spark, table_location(store, "trip")).select("trip_id")
-    dates = [r[0] for r in waiting.join(trips, "trip_id", "left_semi").select("service_date").distinct().collect()]
+    near = dates_of_trips(spark, table_location(store, "stop_dates"), new_trips)
+    waiting = read_stored(spark, waiting_path).where(on_dates(near)).drop("reason")
+    dates = [r[0] for r in waiting.join(new_trips, "trip_id", "left_semi").select("service_date").distinct().collect()]
     if dates:
         if has_data(spark, stop_path):
             # A run that ended between the two writes of store_stops left rows in both tables.
             waiting = waiting.unionByName(read_stored(spark, stop_path)).dropDuplicates()
+        trips = read_stored(spark, table_location(store, "trip")).select("trip_id")
         store_stops(waiting.where(on_dates(dates)), trips, store, dates)
 
 
@@ -81,8 +123,9 @@ def _write_breadcrumb_tables(readings: DataFrame, store: str) -> None:
     # One row per trip, computed once and shared by the trip table and its rejects.
     ensure_checkpoint_dir(readings.sparkSession)
     firsts = tr.first_record_per_trip(readings).checkpoint()
-    write_partitioned(_with_stored_routes(tr.build_trips(firsts), store), table_location(store, "trip"))
-    _accept_waiting_stops(readings.sparkSession, store)
+    trips = tr.build_trips(firsts)
+    write_partitioned(_with_stored_routes(trips, store), table_location(store, "trip"))
+    _accept_waiting_stops(readings.sparkSession, store, trips.select("trip_id"))
     _null_key_rejects(firsts).write.mode("overwrite").parquet(table_location(store, "trip_rejected"))
     write_partitioned(sp.build_breadcrumbs(readings), table_location(store, "breadcrumb"))
 
@@ -116,6 +159,7 @@ def store_stops(stops: DataFrame, trips: DataFrame, store: str, dates: list | No
     judged = cs.split_by_trip(stops, trips.select("trip_id")).select(*stops.columns, "known_trip").checkpoint()
     if dates is None:
         dates = [r[0] for r in judged.select("service_date").distinct().collect()]
+    note_dates(judged.select("trip_id", "service_date"), table_location(store, "stop_dates"))
     accepted = judged.where("known_trip").drop("known_trip")
     rejected = judged.where(~F.col("known_trip")).drop("known_trip").withColumn("reason", F.lit("unknown_trip"))
     replace_dates(accepted, table_location(store, "stop"), dates)
@@ -167,10 +211,27 @@ def append_arrivals(records: DataFrame, raw_path: str, batch_id: int,
                       [partition_by, "batch_id"])
 
 
-def _dates_of_trips(pairs: DataFrame, trips: DataFrame) -> set:
-    """Service dates on which any of ``trips`` has a reading."""
-    linked = pairs.join(trips.select("trip").distinct(), "trip", "left_semi")
-    return {r[0] for r in linked.select("service_date").distinct().collect()}
+def _linked_dates(new: DataFrame, store: str) -> list:
+    """Service dates of ``new`` pairs of trip and date, and all other dates of their trips."""
+    spark = new.sparkSession
+    path = table_location(store, "reading_dates")
+    note_dates(new, path)
+    links = (new.join(_noted_dates(spark, path, new).withColumnRenamed("service_date", "other_date"), "trip_id")
+             .select("service_date", "other_date").distinct().checkpoint())
+    crossing = links.where(~F.col("service_date").eqNullSafe(F.col("other_date")))
+    if not crossing.isEmpty():
+        crossing.coalesce(1).write.mode("append").parquet(table_location(store, "date_links"))
+    return [r[0] for r in new.select("service_date").union(links.select("other_date")).distinct().collect()]
+
+
+def _dates_sharing_a_trip(spark: SparkSession, store: str, dates: list) -> set:
+    """Other dates on which a trip of ``dates`` has readings."""
+    path = table_location(store, "date_links")
+    if not has_data(spark, path):
+        return set()
+    links = spark.read.parquet(path)
+    both_ways = links.unionByName(links.select(F.col("other_date").alias("service_date"), F.col("service_date").alias("other_date")))
+    return {r[0] for r in both_ways.where(on_dates(dates)).select("other_date").distinct().collect()}
 
 
 def recompute_breadcrumb_dates(spark: SparkSession, raw_path: str, store: str, batch_id: int,
@@ -182,24 +243,20 @@ def recompute_breadcrumb_dates(spark: SparkSession, raw_path: str, store: str, b
     :mod:`transitflow.operators.speeds`); by default they are found anew.
     Returns the service dates rewritten.
     """
+    ensure_checkpoint_dir(spark)
     raw = read_stored(spark, raw_path)
-    arrived = raw.where(F.col("batch_id") == batch_id)
-    write_partitioned(arrived.select(F.col("EVENT_NO_TRIP").alias("trip"), "service_date", "batch_id").distinct(),
-                      table_location(store, "trip_dates"), ["batch_id"])
-    pairs = read_stored(spark, table_location(store, "trip_dates"))
-    new = pairs.where(F.col("batch_id") == batch_id)
-    own = {r[0] for r in new.select("service_date").distinct().collect()}
-    dates = list(own | _dates_of_trips(pairs, new))
-    reach = list(set(dates) | _dates_of_trips(pairs, pairs.where(on_dates(dates))))
+    new = (raw.where(F.col("batch_id") == batch_id)
+           .select(F.col("EVENT_NO_TRIP").alias("trip_id"), "service_date").distinct().checkpoint())
+    dates = _linked_dates(new, store)
+    reach = list(set(dates) | _dates_sharing_a_trip(spark, store, dates))
     readings = raw.where(on_dates(reach)).drop("service_date", "batch_id")
 
-    ensure_checkpoint_dir(spark)
-    trips = tr.trips_from_readings(readings).where(on_dates(dates))
+    trips = tr.trips_from_readings(readings).where(on_dates(dates)).checkpoint()
     replace_dates(_with_stored_routes(trips, store).checkpoint(), table_location(store, "trip"), dates)
-    _accept_waiting_stops(spark, store)
+    _accept_waiting_stops(spark, store, trips.select("trip_id"))
     write_partitioned(sp.build_breadcrumbs(readings, hot=hot).where(on_dates(dates)), table_location(store, "breadcrumb"))
     rejected_path = table_location(store, "trip_rejected")
-    if not has_data(spark, rejected_path) or not new.where(F.col("trip").isNull()).isEmpty():
+    if not has_data(spark, rejected_path) or not new.where(F.col("trip_id").isNull()).isEmpty():
         # The trip-less candidate is a single group over every arrival: recompute it whole.
         firsts = tr.first_record_per_trip(raw.where(F.col("EVENT_NO_TRIP").isNull()).drop("service_date", "batch_id"))
         _null_key_rejects(firsts).write.mode("overwrite").parquet(rejected_path)

@@ -4,6 +4,8 @@
 served file name.  Spark's file writers choose their own file names, so the
 files are written from inside tasks through Arrow's filesystem layer (local,
 HDFS or object stores alike), each task writing the rows of its partition.
+What was written is listed in a small table beside the files, so that nobody has
+to search the folders for them.
 A file is first written under a temporary name and then moved into place, so
 a retried task replaces it instead of leaving a half-written copy.
 
@@ -19,12 +21,16 @@ import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from transitflow.schemas import FEED_FIELDS
+from transitflow.sinks.tables import has_data
 from transitflow.sources.messages import decode_records, is_json_array
+from transitflow.storage import open_location, qualified
+
+_PAYLOAD_COLUMNS = "ingest_date date, file_name string, bytes bigint, content string"
+_PAYLOADS = pa.schema([("ingest_date", pa.date32()), ("file_name", pa.string()), ("bytes", pa.int64()), ("content", pa.string())])
 
 
 def scan_breadcrumb_json(files: DataFrame) -> DataFrame:
@@ -69,40 +75,8 @@ def readings_from_files(files: DataFrame) -> DataFrame:
         F.col("ingest_date").cast("timestamp_ntz").alias("ingest_ts"), *FEED_FIELDS)
 
 
-_WRITE_RESULT = T.StructType([T.StructField("path", T.StringType()), T.StructField("bytes", T.LongType())])
-_WRITE_RESULT_ARROW = pa.schema([("path", pa.string()), ("bytes", pa.int64())])
-
-
-def _writer(root: str):
-    # A closure, shipped to the workers by value (see ``_reader``).
-    schema = _WRITE_RESULT_ARROW
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyarrow import fs as pafs
-
-        local = root.removeprefix("file:")
-        filesystem, base = pafs.FileSystem.from_uri(root) if "://" in local else (pafs.LocalFileSystem(), local)
-        for batch in batches:
-            paths, sizes = [], []
-            cols = batch.to_pydict()
-            for day, name, content in zip(cols["ingest_date"], cols["file_name"], cols["content"]):
-                folder = f"{base}/ingest_date={day.isoformat()}"
-                filesystem.create_dir(folder, recursive=True)
-                data = content.encode("utf-8")
-                staging = f"{folder}/.{name}.{uuid.uuid4().hex}.tmp"
-                with filesystem.open_output_stream(staging) as out:
-                    out.write(data)
-                filesystem.move(staging, f"{folder}/{name}")
-                paths.append(f"{folder}/{name}")
-                sizes.append(len(data))
-            yield pa.RecordBatch.from_pydict({"path": paths, "bytes": sizes}, schema=schema)
-    return write
-
-
-def _qualified(spark: SparkSession, root: str) -> str:
-    """``root`` with the file system that Spark's settings give a path without one."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
-    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toUri().toString()
+#: Folder beside the days' folders that lists the landed files, by fetch date.
+MANIFEST = "_landed"
 
 
 def land_payloads(files: DataFrame, root: str) -> int:
@@ -110,73 +84,58 @@ def land_payloads(files: DataFrame, root: str) -> int:
 
     Copies of one (day, name) pair are reduced to one first, so no two tasks
     ever write the same file.  Storing again replaces files, never duplicates.
+    ``root`` may be local, on HDFS or in an object store; a store that single files
+    can't be written to is named in the error.
     """
-    unique = files.dropDuplicates(["ingest_date", "file_name"]).select("ingest_date", "file_name", "content")
-    written = unique.mapInArrow(_writer(_qualified(files.sparkSession, root)), _WRITE_RESULT)
-    return written.count()
-
+    target = qualified(files.sparkSession, root)
+    open_location(target)  # fails here if tasks could not write there
 
-def _list_files(spark: SparkSession, root: str) -> list[str]:
-    """Data files under ``root`` (hidden and marker files left out), via Hadoop's listing."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    out, it = [], fs.listFiles(path, True)
-    while it.hasNext():
-        p = it.next().getPath()
-        if not p.getName().startswith(("_", ".")):
-            out.append(p.toUri().toString())
-    return out
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, base = open_location(target)
+        for batch in batches:
+            for row in batch.to_pylist():
+                folder = f"{base}/ingest_date={row['ingest_date'].isoformat()}"
+                filesystem.create_dir(folder, recursive=True)
+                staging = f"{folder}/.{row['file_name']}.{uuid.uuid4().hex}.tmp"
+                with filesystem.open_output_stream(staging, compression=None) as out:
+                    out.write(row["content"].encode("utf-8"))
+                filesystem.move(staging, f"{folder}/{row['file_name']}")
+            yield batch.select(["ingest_date", "file_name"])
 
+    unique = files.dropDuplicates(["ingest_date", "file_name"]).select("ingest_date", "file_name", "content")
+    written = Observation()
+    (unique.mapInArrow(write, "ingest_date date, file_name string").observe(written, F.count(F.lit(1)).alias("files"))
+     .write.mode("append").partitionBy("ingest_date").parquet(f"{root}/{MANIFEST}"))
+    return written.get["files"]
 
-_READ_RESULT = T.StructType([T.StructField("path", T.StringType()), T.StructField("bytes", T.LongType()),
-                             T.StructField("content", T.StringType())])
-_READ_RESULT_ARROW = pa.schema([("path", pa.string()), ("bytes", pa.int64()), ("content", pa.string())])
 
+def read_landed_payloads(spark: SparkSession, root: str, day: dt.date | None = None) -> DataFrame:
+    """Stored payloads read back: ``ingest_date, file_name, bytes, content``.
 
-def _reader():
-    # Built as a closure so it is shipped to the workers by value: they need
-    # Arrow, not this package, on their path.
-    schema = _READ_RESULT_ARROW
+    With ``day``, only that fetch day's files are read; a day on which nothing landed has no rows.
+    Spark's file sources skip zero-length files, so the files are found in the
+    list that landing them left, and read inside tasks with the same file system
+    layer that wrote them; empty payloads come back as empty text.
+    """
+    source = qualified(spark, root)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyarrow import fs as pafs
-
+        filesystem, base = open_location(source)
         for batch in batches:
-            paths, sizes, texts = [], [], []
-            for uri in batch.column("path").to_pylist():
-                local = uri.removeprefix("file:")
-                if "://" in local:
-                    filesystem, inner = pafs.FileSystem.from_uri(uri)
-                else:
-                    filesystem, inner = pafs.LocalFileSystem(), local
-                with filesystem.open_input_stream(inner) as stream:
+            for row in batch.to_pylist():
+                path = f"{base}/ingest_date={row['ingest_date'].isoformat()}/{row['file_name']}"
+                with filesystem.open_input_stream(path, compression=None) as stream:
                     data = stream.read()
-                paths.append(uri)
-                sizes.append(len(data))
-                texts.append(data.decode("utf-8"))
-            yield pa.RecordBatch.from_pydict({"path": paths, "bytes": sizes, "content": texts}, schema=schema)
-    return read
+                yield pa.RecordBatch.from_pylist([row | {"bytes": len(data), "content": data.decode("utf-8")}], schema=_PAYLOADS)
 
-
-def read_landed_payloads(spark: SparkSession, root: str, day: dt.date | None = None) -> DataFrame:
-    """Stored payloads read back: ``ingest_date, file_name, bytes, content``.
-
-    With ``day``, only that fetch day's folder is listed and read; a day without
-    a folder has no rows.
-    Spark's file sources skip zero-length files, so the files are listed and
-    then read inside tasks with the same filesystem layer that wrote them;
-    empty payloads come back as empty text.
-    """
-    folder = f"{root}/ingest_date={day.isoformat()}" if day else root
-    paths = spark.createDataFrame([(p,) for p in _list_files(spark, folder)], "path string")
-    files = paths.repartition(max(1, spark.sparkContext.defaultParallelism)).mapInArrow(_reader(), _READ_RESULT)
-    return files.select(
-        F.to_date(F.regexp_extract("path", r"ingest_date=(\d{4}-\d{2}-\d{2})", 1)).alias("ingest_date"),
-        F.regexp_extract("path", r"([^/]+)$", 1).alias("file_name"),
-        "bytes", "content")
+    if not has_data(spark, f"{root}/{MANIFEST}"):
+        return spark.createDataFrame([], _PAYLOAD_COLUMNS)
+    landed = spark.read.schema("file_name string, ingest_date date").parquet(f"{root}/{MANIFEST}")
+    if day:
+        landed = landed.where(F.col("ingest_date") == F.lit(day))
+    # The list is short next to the files it names, so its rows are dealt out over all tasks.
+    files = landed.select("ingest_date", "file_name").distinct().repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return files.mapInArrow(read, _PAYLOAD_COLUMNS)
 
 
 def publish_landed(spark: SparkSession, root: str, topic: str, day: dt.date | None = None) -> None:
