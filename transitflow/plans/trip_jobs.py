@@ -10,7 +10,8 @@ from transitflow.operators import service as sv
 from transitflow.operators import stops as st
 from transitflow.operators import summaries as sm
 from transitflow.operators import trips as tr
-from transitflow.operators.speeds import speeds
+from transitflow.operators.encounters import vehicle_encounters
+from transitflow.operators.speeds import speeds, with_event_time
 from transitflow.plans import inputs
 
 
@@ -110,3 +111,8 @@ def run_vehicle_speed_outliers(spark: SparkSession, root: str) -> DataFrame:
     moves = speeds(inputs.readings(spark, root)).select(
         "seq", F.col("VEHICLE_ID").alias("vehicle_id"), F.col("EVENT_NO_TRIP").alias("trip_id"), "tstamp", "speed")
     return sv.speed_outliers(moves, inputs.enriched_trips(spark, root))
+
+
+def run_vehicle_encounters(spark: SparkSession, root: str) -> DataFrame:
+    """Vehicles that came within 50 metres and 30 seconds of each other."""
+    return vehicle_encounters(with_event_time(inputs.readings(spark, root)))
