@@ -239,12 +239,12 @@ def test_classifiers_on_held_out_texts(spark):
     table = spark.createDataFrame(rows, "doc_id bigint, text string, good int, toxic int")
     known = table.where("doc_id < 300")
     good = score_quality(table, fit_quality(table, known.selectExpr("doc_id", "good label"))).collect()
-    toxic = score_toxicity(table, fit_toxicity(known, known.where("toxic = 1"), 0.2)).collect()
+    toxic = score_toxicity(table, fit_toxicity(known, known.where("toxic = 1"), known, 0.2)).collect()
     assert len(good) == len(toxic) == 402 and all(0 <= r.score <= 1 for r in good)
     assert np.mean([(r.score >= 0.5) == bool(rows[r.doc_id][2]) for r in good if 300 <= r.doc_id < 400]) > 0.95
     assert np.mean([(r.toxicity >= 0.5) == bool(r.toxic) for r in toxic if 300 <= r.doc_id < 400]) > 0.95
     nothing = table.where("false")
-    assert score_toxicity(nothing, fit_toxicity(nothing, nothing, 0.0)).count() == 0
+    assert score_toxicity(nothing, fit_toxicity(nothing, nothing, nothing, 0.0)).count() == 0
 
 
 def test_loss_difference_tells_target_text_apart(spark):

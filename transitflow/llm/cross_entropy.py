@@ -11,8 +11,9 @@ are cut into chunks; a chunk sends each bucket of words and pairs the counts of
 its own different ones, the bucket adds up all chunks and sends back the sums,
 and the chunk looks up its tokens in them.  Common words and pairs are counted
 within a chunk first, so none is a hot key.  The number of buckets grows with
-the square root of the number of chunks, which keeps both the size of a bucket
-and the number of messages in hand.
+the square root of the number of chunks, which keeps the number of messages in
+hand, until a bucket would hold the counts of ``BUCKET_BYTES`` of text; from there
+on it grows with the corpus, so that the buckets don't.
 
 Words and pairs are told apart by 64-bit hashes.
 """
@@ -34,6 +35,8 @@ from transitflow.session import ensure_checkpoint_dir
 
 #: Bytes of text in a chunk.
 CHUNK_BYTES = 24 << 20
+#: Bytes of text whose counts one bucket adds up at most.
+BUCKET_BYTES = 512 << 20
 #: Weight of the pair model against the single-word model.
 PAIR_WEIGHT = 0.7
 
@@ -164,7 +167,7 @@ def score_documents(documents: DataFrame, target: DataFrame) -> DataFrame:
     # Ids travel as strings, in which null and large ones stay as they are.
     texts = documents.select(F.col("doc_id").cast("string"), F.col("text").cast("binary").alias("text"))
     size_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = 16 * math.ceil(math.sqrt(size_bytes / CHUNK_BYTES + 1))
+    buckets = max(16 * math.ceil(math.sqrt(size_bytes / CHUNK_BYTES + 1)), math.ceil(size_bytes / BUCKET_BYTES))
     # The chunks are stored, so each holds the same documents when its answers come back.
     chunked = cut_chunks(texts).checkpoint()
 

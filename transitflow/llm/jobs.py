@@ -42,7 +42,7 @@ def toxicity_model(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     """A model from the labels outside the held-out fifth; they also give the share of toxic documents."""
     known = labels.where((fold("doc_id") != 0) & F.col("toxic").isNotNull())
     prior = known.agg(F.avg("toxic")).first()[0] or 0.0
-    return fit_toxicity(documents.where(fold("doc_id") != 0), known.where("toxic = 1"), prior)
+    return fit_toxicity(documents, known.where("toxic = 1"), known, prior)
 
 
 def run_toxicity_scores(spark: SparkSession, root: str) -> DataFrame:

@@ -7,8 +7,8 @@ the unlabelled texts less the part that toxic ones contribute; that difference
 can't be negative for any true classifier, so where a batch makes it negative,
 the step goes the other way instead of fitting the noise further.
 
-The features of a text are the words that it holds, out of a vocabulary of at
-most ``vocabulary_size`` words that are much more frequent in toxic texts.
+The features of a text are the words that it holds, out of a vocabulary of all
+words that are much more frequent in toxic texts.
 Several linear classifiers are trained in numpy, each on its own part of the
 unlabelled texts, and their logits are averaged.
 """
@@ -84,7 +84,7 @@ def _matrix(texts: list[np.ndarray], vocabulary: np.ndarray) -> np.ndarray:
     return held
 
 
-def choose_vocabulary(positive: list[np.ndarray], unlabelled: list[np.ndarray], size: int,
+def choose_vocabulary(positive: list[np.ndarray], unlabelled: list[np.ndarray],
                       min_share: float = 0.01, min_excess: float = 2.0) -> np.ndarray:
     """Words held by at least ``min_share`` of the toxic texts, and by far more than chance would have it."""
     words, held = np.unique(np.concatenate(positive), return_counts=True)
@@ -95,32 +95,29 @@ def choose_vocabulary(positive: list[np.ndarray], unlabelled: list[np.ndarray],
         others += np.isin(words, text, assume_unique=True)
     expected = others * len(positive) / max(len(unlabelled), 1)
     excess = (held - expected) / np.sqrt(expected + 1)  # in standard deviations of a chance count
-    lift = np.log((held + 0.5) / (expected + 0.5))
-    best = np.argsort(-lift * np.sqrt(held), kind="stable")[:size]
-    return np.sort(words[best[excess[best] > min_excess]])
+    return words[excess > min_excess]
 
 
-def fit_toxicity(documents: DataFrame, confirmed: DataFrame, prior: float, max_rows: int = MAX_ROWS,
-                 vocabulary_size: int = 256, members: int = 3) -> ToxicityModel:
-    """Fit a model from ``documents`` and the ``doc_id`` of ``confirmed`` toxic ones.
+def fit_toxicity(documents: DataFrame, confirmed: DataFrame, unlabelled: DataFrame, prior: float,
+                 max_rows: int = MAX_ROWS, members: int = 3) -> ToxicityModel:
+    """Fit a model from the texts of ``documents`` with the ``doc_id`` of ``confirmed`` toxic and of ``unlabelled`` ones.
 
-    ``prior`` is the share of toxic texts in ``documents``.  At most ``max_rows``
+    ``prior`` is the share of toxic texts in the unlabelled ones.  At most ``max_rows``
     confirmed and as many unlabelled texts are used, chosen by a hash of their
     id.  Equal texts count once.  Without any confirmed text, the model calls
     every text clean.
     """
-    ids = documents.select("doc_id").where(F.col("doc_id").isNotNull())
     positive = labelled_texts(documents, confirmed.select("doc_id", F.lit(1).alias("label")), max_rows)
-    others = labelled_texts(documents, ids.select("doc_id", F.lit(0).alias("label")), max_rows)
+    others = labelled_texts(documents, unlabelled.select("doc_id", F.lit(0).alias("label")), max_rows)
     sets: dict[float, dict[bytes, None]] = {1.0: {}, 0.0: {}}
     for row in positive.unionByName(others).mapInPandas(_word_sets, "label double, words binary").toLocalIterator():
         sets[row.label][bytes(row.words)] = None
-    toxic, unlabelled = ([np.frombuffer(words, dtype=np.uint64) for words in sorted(sets[k])] for k in (1.0, 0.0))
+    toxic, mixed = ([np.frombuffer(words, dtype=np.uint64) for words in sorted(sets[k])] for k in (1.0, 0.0))
     nothing = ToxicityModel(np.zeros(0, dtype=np.uint64), np.zeros(0), -5.0)
-    if not toxic or not unlabelled:
+    if not toxic or not mixed:
         return nothing
-    vocabulary = choose_vocabulary(toxic, unlabelled, vocabulary_size)
-    held, rest = _matrix(toxic, vocabulary), _matrix(unlabelled, vocabulary)
+    vocabulary = choose_vocabulary(toxic, mixed)
+    held, rest = _matrix(toxic, vocabulary), _matrix(mixed, vocabulary)
     rest = rest[np.random.default_rng(0).permutation(len(rest))]
     parts = [rest[i::members] for i in range(members) if len(rest[i::members])]
     weights = np.mean([train_classifier(held, part, prior, seed=i) for i, part in enumerate(parts)], axis=0)
