@@ -16,7 +16,7 @@ def on_earth(latitude: str, longitude: str) -> Column:
     return F.coalesce(F.col(latitude).between(-90, 90) & F.col(longitude).between(-180, 180), F.lit(False))
 
 
-def _cell(coordinate: str) -> Column:
+def map_cell(coordinate: str) -> Column:
     # Decimals hold a coordinate as it prints: 1000 times the double 39.561 is just below 39561.
     return F.floor(F.col(coordinate).cast("decimal(24,20)") * CELLS_PER_DEGREE).cast("bigint")
 
@@ -28,7 +28,7 @@ def cell_speeds(breadcrumbs: DataFrame) -> DataFrame:
     range and rows without a speed are left out.
     """
     rows = breadcrumbs.where(F.col("speed").isNotNull() & on_earth("latitude", "longitude"))
-    return rows.groupBy(_cell("latitude").alias("lat_cell"), _cell("longitude").alias("lon_cell")).agg(
+    return rows.groupBy(map_cell("latitude").alias("lat_cell"), map_cell("longitude").alias("lon_cell")).agg(
         F.count(F.lit(1)).alias("readings"), F.avg("speed").alias("avg_speed"))
 
 

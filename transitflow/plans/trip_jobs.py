@@ -11,8 +11,10 @@ from transitflow.operators import stops as st
 from transitflow.operators import summaries as sm
 from transitflow.operators import trips as tr
 from transitflow.operators.encounters import vehicle_encounters
+from transitflow.operators.paths import match_to_paths, usual_paths
 from transitflow.operators.speeds import speeds, with_event_time
 from transitflow.plans import inputs
+from transitflow.session import new_run_dir
 
 
 def run_first_record_per_trip(spark: SparkSession, root: str) -> DataFrame:
@@ -116,3 +118,11 @@ def run_vehicle_speed_outliers(spark: SparkSession, root: str) -> DataFrame:
 def run_vehicle_encounters(spark: SparkSession, root: str) -> DataFrame:
     """Vehicles that came within 50 metres and 30 seconds of each other."""
     return vehicle_encounters(with_event_time(inputs.readings(spark, root)))
+
+
+def run_route_shapes(spark: SparkSession, root: str) -> DataFrame:
+    """Learn the usual path of every route, store it, and match all readings to it."""
+    readings, trips = with_event_time(inputs.readings(spark, root)), inputs.enriched_trips(spark, root)
+    stored = new_run_dir(spark, "route-shapes") + "/paths"
+    usual_paths(readings, trips).write.parquet(stored)
+    return match_to_paths(readings, trips, spark.read.parquet(stored))
