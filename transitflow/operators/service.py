@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # A speed so far above the usual one (metres per second) points to a faulty odometer or clock.
@@ -41,6 +41,31 @@ def stop_headways(stops: DataFrame, trips: DataFrame) -> DataFrame:
                                            seconds.alias("headway_seconds"))
 
 
+def stop_running_times(visits: DataFrame, trips: DataFrame) -> DataFrame:
+    """Usual and slow running times from each stop location to the next, per service day type.
+
+    ``visits`` are those of :func:`stop_headways`.  ``median_seconds`` and
+    ``slow_seconds``, which nine runs out of ten don't exceed, are exact: runs are
+    counted per number of seconds first, so a busy link has few rows to order.
+    """
+    trip = Window.partitionBy("trip_id", "service_date").orderBy("visit_time", "location_id")
+    runs = visits.select("trip_id", F.col("location_id").alias("from_location"), F.lead("location_id").over(trip).alias("to_location"),
+                         F.timestamp_diff("SECOND", F.col("visit_time"), F.lead("visit_time").over(trip)).alias("seconds")
+                         ).where("to_location is not null")
+    link = ["from_location", "to_location", "service_key"]
+    counted = (runs.join(trips.select("trip_id", "service_key"), "trip_id", "left").groupBy(*link, "seconds")
+               .agg(F.count(F.lit(1)).alias("n")))
+    ranked = counted.withColumns({"up_to": F.sum("n").over(Window.partitionBy(*link).orderBy("seconds")),
+                                  "runs": F.sum("n").over(Window.partitionBy(*link))})
+
+    def smallest(enough: str) -> Column:
+        return F.min(F.when(F.expr(enough), F.col("seconds")))
+
+    return ranked.groupBy(*link).agg(
+        F.max("runs").alias("runs"), ((smallest("2 * up_to >= runs") + smallest("2 * up_to > runs")) / 2).alias("median_seconds"),
+        smallest("10 * up_to >= 9 * runs").alias("slow_seconds"))
+
+
 def speed_outliers(breadcrumbs: DataFrame, trips: DataFrame, excess: float = EXCESS_SPEED) -> DataFrame:
     """Readings more than ``excess`` above the median speed of their route and service day type.
 

@@ -1,10 +1,11 @@
-"""Data-check jobs over the breadcrumb readings."""
+"""Data-check jobs over the breadcrumb readings and stop events."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from transitflow.operators import checks as ck
+from transitflow.operators.stop_checks import stop_quality_report
 from transitflow.plans import inputs
 
 
@@ -66,3 +67,8 @@ def run_quality_report_by_service_date(spark: SparkSession, root: str) -> DataFr
 def run_readings_failing_checks(spark: SparkSession, root: str) -> DataFrame:
     """The readings that fail a check, once for each check."""
     return ck.failing_readings(inputs.readings(spark, root))
+
+
+def run_stop_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """All checks of the stop feed, one line each."""
+    return stop_quality_report(inputs.stop_events(spark, root), inputs.readings(spark, root))

@@ -108,6 +108,11 @@ def run_stop_headways(spark: SparkSession, root: str) -> DataFrame:
     return sv.stop_headways(cs.split_by_trip(inputs.stops(spark, root), trips).where("known_trip"), trips)
 
 
+def run_stop_running_times(spark: SparkSession, root: str) -> DataFrame:
+    """Usual and slow running times between successive stop locations."""
+    return sv.stop_running_times(run_stop_headways(spark, root), inputs.enriched_trips(spark, root))
+
+
 def run_vehicle_speed_outliers(spark: SparkSession, root: str) -> DataFrame:
     """Readings far faster than usual on their route and day type."""
     moves = speeds(inputs.readings(spark, root)).select(
