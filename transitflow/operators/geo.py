@@ -65,6 +65,20 @@ def point_features(places: DataFrame, properties: list[str]) -> DataFrame:
     return places.withColumn("feature", F.to_json(_point(F.struct(*properties)), {"ignoreNullFields": "false"}))
 
 
+def line_features(points: DataFrame, key: str, order: str) -> DataFrame:
+    """One line ``feature`` per ``key``, its only property, through its ``points`` in ``order``; a single point stays a point."""
+    place = F.array("longitude", "latitude")
+    lines = points.groupBy(key).agg(F.sort_array(F.collect_list(F.struct(order, place.alias("place")))).alias("_places"))
+
+    def feature(shape: str, coordinates: Column) -> Column:
+        return F.to_json(F.struct(
+            F.lit("Feature").alias("type"), F.struct(F.lit(shape).alias("type"), coordinates.alias("coordinates")).alias("geometry"),
+            F.struct(key).alias("properties")))
+
+    return lines.select(key, F.when(F.size("_places") == 1, feature("Point", F.col("_places")[0]["place"]))
+                        .otherwise(feature("LineString", F.col("_places.place"))).alias("feature"))
+
+
 def tiled_collections(features: DataFrame, tiles_per_degree: int = 10) -> DataFrame:
     """One FeatureCollection per square map tile (``tile_lat, tile_lon``), so that none grows with the network."""
     tiled = features.withColumns({

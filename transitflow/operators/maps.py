@@ -16,9 +16,9 @@ def on_earth(latitude: str, longitude: str) -> Column:
     return F.coalesce(F.col(latitude).between(-90, 90) & F.col(longitude).between(-180, 180), F.lit(False))
 
 
-def map_cell(coordinate: str) -> Column:
+def map_cell(coordinate: str, per_degree: int = CELLS_PER_DEGREE) -> Column:
     # Decimals hold a coordinate as it prints: 1000 times the double 39.561 is just below 39561.
-    return F.floor(F.col(coordinate).cast("decimal(24,20)") * CELLS_PER_DEGREE).cast("bigint")
+    return F.floor(F.col(coordinate).cast("decimal(24,20)") * per_degree).cast("bigint")
 
 
 def cell_speeds(breadcrumbs: DataFrame) -> DataFrame:

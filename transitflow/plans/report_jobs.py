@@ -15,6 +15,7 @@ from transitflow.operators import reports as rp
 from transitflow.operators.constraints import split_by_trip
 from transitflow.operators.speeds import build_breadcrumbs, hot_trips, with_event_time
 from transitflow.operators.timeline import fill_stop_positions, trip_timeline
+from transitflow.operators.tracks import simplified_tracks
 from transitflow.plans import inputs
 from transitflow.session import ensure_checkpoint_dir, new_run_dir
 from transitflow.sinks.geojson import read_feature_collections, write_feature_collections
@@ -158,3 +159,17 @@ def run_stop_crowding_map(spark: SparkSession, root: str) -> DataFrame:
     write_feature_collections(geo.tiled_collections(points), new_run_dir(spark, "stop-crowding-map") + "/collections",
                               ("tile_lat", "tile_lon"))
     return places
+
+
+# Points in a file of track lines, about.
+_FILE_POINTS = 100_000
+
+
+def run_simplified_tracks(spark: SparkSession, root: str) -> DataFrame:
+    """Every trip's track with few points, also written as GeoJSON lines in files of bounded size."""
+    tracks = _materialized(spark, simplified_tracks(with_event_time(inputs.readings(spark, root))))
+    files = 1 + tracks.count() // _FILE_POINTS
+    lines = geo.line_features(tracks, "trip_id", "point_no").withColumn("part", F.pmod(F.xxhash64("trip_id"), F.lit(files)))
+    write_feature_collections(geo.feature_collections(lines, ["part"], ["trip_id"]), new_run_dir(spark, "simplified-tracks") + "/collections",
+                              ("part",))
+    return tracks

@@ -11,10 +11,11 @@ from transitflow.operators import stops as st
 from transitflow.operators import summaries as sm
 from transitflow.operators import trips as tr
 from transitflow.operators.encounters import vehicle_encounters
+from transitflow.operators.halts import halting_cells, halting_places, halts_by_trip
 from transitflow.operators.paths import match_to_paths, usual_paths
-from transitflow.operators.speeds import speeds, with_event_time
+from transitflow.operators.speeds import derive_speed, speeds, with_event_time
 from transitflow.plans import inputs
-from transitflow.session import new_run_dir
+from transitflow.session import ensure_checkpoint_dir, new_run_dir
 
 
 def run_first_record_per_trip(spark: SparkSession, root: str) -> DataFrame:
@@ -131,3 +132,13 @@ def run_route_shapes(spark: SparkSession, root: str) -> DataFrame:
     stored = new_run_dir(spark, "route-shapes") + "/paths"
     usual_paths(readings, trips).write.parquet(stored)
     return match_to_paths(readings, trips, spark.read.parquet(stored))
+
+
+def run_discovered_stops(spark: SparkSession, root: str) -> DataFrame:
+    """Places where buses of several trips halt, whether or not a stop is listed there."""
+    ensure_checkpoint_dir(spark)
+    stored = new_run_dir(spark, "discovered-stops")
+    halts_by_trip(derive_speed(inputs.readings(spark, root))).write.parquet(f"{stored}/halts")
+    by_trip = spark.read.parquet(f"{stored}/halts")
+    halting_cells(by_trip).write.parquet(f"{stored}/cells")
+    return halting_places(by_trip, spark.read.parquet(f"{stored}/cells"))
