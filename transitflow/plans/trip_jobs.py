@@ -11,6 +11,7 @@ from transitflow.operators import stops as st
 from transitflow.operators import summaries as sm
 from transitflow.operators import trips as tr
 from transitflow.operators.encounters import vehicle_encounters
+from transitflow.operators.flows import passenger_flows
 from transitflow.operators.halts import halting_cells, halting_places, halts_by_trip
 from transitflow.operators.paths import match_to_paths, usual_paths
 from transitflow.operators.speeds import derive_speed, speeds, with_event_time
@@ -142,3 +143,11 @@ def run_discovered_stops(spark: SparkSession, root: str) -> DataFrame:
     by_trip = spark.read.parquet(f"{stored}/halts")
     halting_cells(by_trip).write.parquet(f"{stored}/cells")
     return halting_places(by_trip, spark.read.parquet(f"{stored}/cells"))
+
+
+def run_passenger_flows(spark: SparkSession, root: str) -> DataFrame:
+    """How many passengers ride between each pair of stop locations; a stop that was delivered again counts once."""
+    events = inputs.stop_events(spark, root)
+    once = events.groupBy(*[c for c in events.columns if c not in ("seq", "ingest_ts")]).agg(F.min("seq").alias("seq"))
+    trips = inputs.enriched_trips(spark, root)
+    return passenger_flows(cs.split_by_trip(st.build_stops(once), trips).where("known_trip"), trips)
