@@ -12,6 +12,7 @@ first, all its pieces at once, until each piece fits a task.
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -58,16 +59,33 @@ def kept_points(x: np.ndarray, y: np.ndarray, metres: float) -> np.ndarray:
 
 
 def _simplify(metres: float):
-    """The function that simplifies one piece of a trip, up to the point after its last one if there is an ``end``."""
-    def simplify(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("number")
+    """The function that simplifies pieces whose points come one after the other, in order, over any number of batches.
+
+    A piece goes up to the point after its last one if it has an ``end``.
+    """
+    def kept(rows: pd.DataFrame) -> pd.DataFrame:
         latitude, longitude = rows["latitude"].to_numpy(), rows["longitude"].to_numpy()
-        start, after = rows["start_latitude"].iloc[0], [rows["end_latitude"].iloc[0], rows["end_longitude"].iloc[0]]
-        shrink = np.cos(np.radians(latitude[0] if pd.isna(start) else start))
-        if not pd.isna(after[0]):
-            latitude, longitude = np.append(latitude, after[0]), np.append(longitude, after[1])
-        keep = kept_points(longitude * METRES_PER_DEGREE * shrink, latitude * METRES_PER_DEGREE, metres)
-        return rows.loc[keep[:len(rows)], ["trip_id", "piece", "number", "seq", "longitude", "latitude"]]
+        start, end_latitude, end_longitude = (rows[c].to_numpy() for c in ("start_latitude", "end_latitude", "end_longitude"))
+        keep = np.zeros(len(rows), dtype=bool)
+        firsts = np.flatnonzero(rows["number"].to_numpy() == 1)
+        for first, after in zip(firsts, np.append(firsts[1:], len(rows)), strict=True):
+            shrink = np.cos(np.radians(latitude[first] if np.isnan(start[first]) else start[first]))
+            x, y = longitude[first:after], latitude[first:after]
+            if not np.isnan(end_latitude[first]):
+                x, y = np.append(x, end_longitude[first]), np.append(y, end_latitude[first])
+            keep[first:after] = kept_points(x * METRES_PER_DEGREE * shrink, y * METRES_PER_DEGREE, metres)[:after - first]
+        return rows.loc[keep, ["trip_id", "piece", "number", "seq", "longitude", "latitude"]]
+
+    def simplify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        begun = []  # the piece that the next batch may continue
+        for batch in batches:
+            firsts = np.flatnonzero(batch["number"].to_numpy() == 1)
+            if len(firsts):
+                yield kept(pd.concat([*begun, batch[:firsts[-1]]], ignore_index=True))
+                begun, batch = [], batch[firsts[-1]:]
+            begun.append(batch)
+        if begun:
+            yield kept(pd.concat(begun, ignore_index=True))
     return simplify
 
 
@@ -137,7 +155,7 @@ def simplified_tracks(readings: DataFrame, metres: float = METRES_OFF, piece_row
                                                F.col("end.longitude").alias("end_longitude")))
     numbered = pieces.select("*", F.row_number().over(Window.partitionBy("trip_id", "piece").orderBy("at")).alias("number"))
     kept = (numbered.select("trip_id", "piece", "number", "at.seq", "at.latitude", "at.longitude", "start_latitude", "end_latitude", "end_longitude")
-            .groupBy("trip_id", "piece").applyInPandas(_simplify(metres), _KEPT))
+            .repartition("trip_id", "piece").sortWithinPartitions("trip_id", "piece", "number").mapInPandas(_simplify(metres), _KEPT))
     if large:
         kept = kept.unionByName(last)
     order = F.row_number().over(Window.partitionBy("trip_id").orderBy("piece", "number"))
