@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import re
 
 import pytest
 from builders import readings
@@ -101,6 +102,17 @@ def test_object_stores_open_under_the_names_that_spark_uses():
         open_location("gopher://host/a.json")
 
 
+def test_published_elements_do_not_carry_their_payload(spark):
+    # An invented payload of many elements, every third one a text.
+    elements = [str(i) if i % 3 == 0 else {"METERS": i} for i in range(3000)]
+    files = spark.createDataFrame([(dt.date(2026, 9, 7), "a.json", json.dumps(elements))], "ingest_date date, file_name string, content string")
+    published = lf.published_elements(files)
+    assert [json.loads(r["value"]) for r in published.orderBy("position").collect()] == elements
+    plan = published._jdf.queryExecution().executedPlan().toString()
+    kept = re.findall(r"Generate posexplode\(.*\), \[([^\]]*)\], ", plan)
+    assert kept and all(re.sub(r"#\d+", "", columns) == "ingest_date, file_name" for columns in kept)
+
+
 def test_landed_records_are_published_unchanged_day_by_day(spark, tmp_path):
     # Invented payloads: unknown keys, wrong types, repeated keys, a text element, trailing text and an empty array.
     days = [dt.date(2026, 9, 7), dt.date(2026, 9, 9)]

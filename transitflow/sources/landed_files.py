@@ -52,11 +52,13 @@ def published_elements(files: DataFrame) -> DataFrame:
     unknown keys and values of unexpected types stay as they are.
     """
     valid = files.where(is_json_array(F.col("content")))
-    # Text elements lose their quotes in a string array; variants tell which ones they are.
-    elements = valid.select("ingest_date", "file_name", F.from_json("content", "array<variant>").alias("_typed"),
-                            F.posexplode(F.from_json("content", "array<string>")).alias("position", "_e"))
-    typed = F.try_element_at("_typed", F.col("position") + 1)
-    value = F.when(F.schema_of_variant(typed) == "STRING", F.to_json(typed)).otherwise(F.coalesce("_e", F.lit("null")))
+    # Text elements lose their quotes in a string array; variants tell which ones they are.  A payload that can't be read as variants has none.
+    parsed = valid.select("ingest_date", "file_name", F.from_json("content", "array<string>").alias("text"),
+                          F.coalesce(F.from_json("content", "array<variant>"), F.from_json(F.lit("[]"), "array<variant>")).alias("typed"))
+    # Both are taken apart together, so that no element carries the other elements of its payload.
+    elements = parsed.select("ingest_date", "file_name", F.posexplode(F.arrays_zip("text", "typed")).alias("position", "_e"))
+    text, typed = F.col("_e.text"), F.col("_e.typed")
+    value = F.when(F.schema_of_variant(typed) == "STRING", F.to_json(typed)).otherwise(F.coalesce(text, F.lit("null")))
     return elements.select("ingest_date", "file_name", F.col("position").cast("int").alias("position"), value.alias("value"))
 
 
