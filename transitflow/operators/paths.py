@@ -11,11 +11,13 @@ each other as the readings do.
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitflow.operators.maps import map_cell, on_earth
@@ -54,40 +56,77 @@ def usual_paths(readings: DataFrame, trips: DataFrame, min_trips: int = MIN_TRIP
     ).where(F.col("trips") >= min_trips)
 
 
-def likeliest_places(latitude: np.ndarray, longitude: np.ndarray, nearby: list[np.ndarray]) -> list[int]:
-    """For each reading which of its ``nearby`` places (latitude, longitude) it belongs to, all readings taken together.
+def likeliest_in_runs(readings: np.ndarray, firsts: np.ndarray, places: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For each of ``readings`` the row of ``places`` that it belongs to, all readings of a run taken together.
+
+    Readings and places are rows of latitude and longitude.  Runs lie one after the
+    other and begin at ``firsts``; ``counts`` says how many of the places, in order, are near each reading.
 
     The cost of a sequence is half the square of every reading's distance from its
     place, plus how much each step between places differs in length from the step between
     the readings, both in units of ``METRES_OFF``.  The cheapest one is found by
-    dynamic programming; the first place wins a tie.
+    dynamic programming, one step of all runs at a time; the first place wins a tie.
     """
-    scale = np.array([METRES_PER_DEGREE, METRES_PER_DEGREE * np.cos(np.radians(latitude[0]))]) / METRES_OFF
-    readings = np.column_stack([latitude, longitude]) * scale
-    places = [near * scale for near in nearby]
-    off = [((near - reading) ** 2).sum(axis=1) / 2 for near, reading in zip(places, readings, strict=True)]
-    cost, came_from = off[0], []
-    for i in range(1, len(places)):
-        step = np.linalg.norm(readings[i] - readings[i - 1])
-        between = np.linalg.norm(places[i][None] - places[i - 1][:, None], axis=2)
-        total = cost[:, None] + np.abs(between - step)
-        came_from.append(total.argmin(axis=0))
-        cost = total.min(axis=0) + off[i]
-    chosen = [int(cost.argmin())]
-    for back in reversed(came_from):
-        chosen.append(int(back[chosen[-1]]))
-    return chosen[::-1]
-
-
-def _match_hour(rows: pd.DataFrame) -> pd.DataFrame:
-    rows = rows.sort_values(["tstamp", "seq"])
-    nearby = [np.array([[place["latitude"], place["longitude"]] for place in places]) for places in rows["nearby"]]
-    latitude, longitude = rows["latitude"].to_numpy(), rows["longitude"].to_numpy()
-    chosen = likeliest_places(latitude, longitude, nearby)
-    found = np.array([places[i] for places, i in zip(nearby, chosen, strict=True)])
-    north, east = (found[:, 0] - latitude), (found[:, 1] - longitude) * np.cos(np.radians(latitude))
-    return pd.DataFrame({"seq": rows["seq"], "path_latitude": found[:, 0], "path_longitude": found[:, 1],
-                         "metres_off": np.hypot(north, east) * METRES_PER_DEGREE})
+    lengths = np.diff(np.append(firsts, len(readings)))
+    shrink = np.repeat(np.cos(np.radians(readings[firsts, 0])), lengths)
+    scale = np.column_stack([np.full(len(readings), METRES_PER_DEGREE), METRES_PER_DEGREE * shrink]) / METRES_OFF
+    begins = np.cumsum(counts) - counts
+    listed = np.arange(counts.max()) < counts[:, None]
+    near = np.zeros((*listed.shape, 2))
+    near[listed] = places * np.repeat(scale, counts, axis=0)
+    here = readings * scale
+    cost = np.where(listed, ((near - here[:, None]) ** 2).sum(axis=2) / 2, np.inf)
+    came_from = np.zeros(listed.shape, dtype=np.int64)
+    # Long runs come first, so that those that go on are always the first ones.
+    longest = np.argsort(-lengths, kind="stable")
+    starts, going_on = firsts[longest], np.searchsorted(-lengths[longest], -np.arange(lengths.max()), side="left")
+    for i in range(1, lengths.max()):
+        at = starts[:going_on[i]] + i
+        step = np.linalg.norm(here[at] - here[at - 1], axis=1)
+        between = np.linalg.norm(near[at][:, None] - near[at - 1][:, :, None], axis=3)
+        total = cost[at - 1][:, :, None] + np.abs(between - step[:, None, None])
+        came_from[at] = total.argmin(axis=1)
+        cost[at] += total.min(axis=1)
+    chosen = cost.argmin(axis=1)  # right for the last reading of each run; the others follow from it
+    for i in range(lengths.max() - 1, 0, -1):
+        at = starts[:going_on[i]] + i
+        chosen[at - 1] = came_from[at, chosen[at]]
+    return begins + chosen
+
+
+def likeliest_places(latitude: np.ndarray, longitude: np.ndarray, nearby: list[np.ndarray]) -> list[int]:
+    """For each reading of one run which of its ``nearby`` places (latitude, longitude) it belongs to; see :func:`likeliest_in_runs`."""
+    counts = np.array([len(near) for near in nearby])
+    rows = likeliest_in_runs(np.column_stack([latitude, longitude]), np.array([0]), np.concatenate(nearby), counts)
+    return (rows - np.cumsum(counts) + counts).tolist()
+
+
+def _matched(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """The places of whole runs."""
+    rows = pa.Table.from_batches(batches)
+    readings = np.column_stack([rows["latitude"].to_numpy(), rows["longitude"].to_numpy()])
+    places = np.column_stack([pc.list_flatten(rows[name]).to_numpy() for name in ("near_latitude", "near_longitude")])
+    counts = pc.list_value_length(rows["near_latitude"]).to_numpy().astype(np.int64)
+    found = places[likeliest_in_runs(readings, np.flatnonzero(rows["number"].to_numpy() == 1), places, counts)]
+    north, east = (found - readings).T
+    metres_off = np.hypot(north, east * np.cos(np.radians(readings[:, 0]))) * METRES_PER_DEGREE
+    return pa.RecordBatch.from_arrays([rows["seq"].combine_chunks(), pa.array(found[:, 0]), pa.array(found[:, 1]), pa.array(metres_off)],
+                                      names=["seq", "path_latitude", "path_longitude", "metres_off"])
+
+
+def _match_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Match runs whose readings come one after the other, in order, over any number of batches."""
+    begun = []  # the run that the next batch may continue
+    for batch in batches:
+        firsts = np.flatnonzero(batch["number"].to_numpy() == 1)
+        if len(firsts):
+            done = [part for part in (*begun, batch.slice(0, firsts[-1])) if part.num_rows]
+            if done:
+                yield _matched(done)
+            begun, batch = [], batch.slice(firsts[-1])
+        begun.append(batch)
+    if any(part.num_rows for part in begun):
+        yield _matched(begun)
 
 
 def match_to_paths(readings: DataFrame, trips: DataFrame, paths: DataFrame) -> DataFrame:
@@ -106,6 +145,10 @@ def match_to_paths(readings: DataFrame, trips: DataFrame, paths: DataFrame) -> D
                        (F.col("lon_cell") + F.col("east")).alias("lon_cell"))
               .agg(F.sort_array(F.collect_list(F.struct("latitude", "longitude"))).alias("nearby")))
     rows = _on_routes(readings, trips).join(listed, ["route_id", "direction", "lat_cell", "lon_cell"], "left")
-    hours = rows.where(F.col("nearby").isNotNull()).withColumn("hour", event_hour("tstamp")).groupBy("trip_id", "vehicle_id", "hour")
-    matched = hours.applyInPandas(_match_hour, _MATCHED)
+    run = ["trip_id", "vehicle_id", "hour"]
+    hours = rows.where(F.col("nearby").isNotNull()).withColumn("hour", event_hour("tstamp")).repartition(*run)
+    numbered = hours.withColumn("number", F.row_number().over(Window.partitionBy(*run).orderBy("tstamp", "seq"))).sortWithinPartitions(*run, "number")
+    # Many runs are matched in one call: most are short.
+    matched = numbered.select("seq", "number", "latitude", "longitude", F.col("nearby.latitude").alias("near_latitude"),
+                              F.col("nearby.longitude").alias("near_longitude")).mapInArrow(_match_runs, _MATCHED)
     return (rows.select("seq", "trip_id", "route_id", "direction", "latitude", "longitude").join(matched, "seq", "left"))
