@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from builders import readings, stop_events
+from pyspark.sql import functions as F
 
 from transitflow.functions.calendar import operating_date
 from transitflow.plans import load_jobs, loads
@@ -56,6 +57,20 @@ def test_day_by_day_replay_equals_one_shot_load(spark, tmp_path):
         assert _table(spark, batch, t) == _table(spark, replay, t)
 
 
+def test_each_day_of_a_replay_reads_its_own_arrivals(spark, tmp_path, monkeypatch):
+    _sample(spark).coalesce(1).write.parquet(str(tmp_path / "readings"))
+    files, append = [], loads.append_arrivals
+
+    def noting_files(records, *args):
+        files.append({r[0] for r in records.select(F.input_file_name()).collect()})
+        append(records, *args)
+
+    monkeypatch.setattr(loads, "append_arrivals", noting_files)
+    loads.replay_late_readings(spark, spark.read.parquet(str(tmp_path / "readings")), str(tmp_path / "replay"))
+    assert len(files) == 3 and all(files)
+    assert sum(map(len, files)) == len(set.union(*files))
+
+
 def test_stop_load_rejects_unknown_trips_and_enriches(spark, tmp_path):
     store = str(tmp_path / "store")
     loads.load_breadcrumbs(spark, _sample(spark), store)
