@@ -12,12 +12,12 @@ the others.  Trips and stops are ordered by trip.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from transitflow.operators.maps import on_earth
 from transitflow.session import new_run_dir
-from transitflow.sinks.tables import has_data, read_stored, table_location
+from transitflow.sinks.tables import has_data, on_dates, read_stored, table_location
 
 # Rows that a file of a large date holds, about, and at most.
 FILE_ROWS = 750_000
@@ -37,31 +37,32 @@ def curve_cell(latitude: str, longitude: str, bits: int = _CURVE_BITS) -> Column
     """
     side = 1 << bits
     y, x = (F.least(F.floor((F.col(c) / span + 0.5) * side), F.lit(side - 1)).cast("bigint") for c, span in ((latitude, 180), (longitude, 360)))
-    bit = [F.shiftleft(F.shiftright(axis, i).bitwiseAND(F.lit(1)), 2 * i + up) for i in range(bits) for axis, up in ((y, 1), (x, 0))]
-    number = bit[0]
-    for other in bit[1:]:
-        number = number.bitwiseOR(other)
-    return F.when(on_earth(latitude, longitude), number).otherwise(F.lit(-1).cast("bigint"))
+    # Binary digits read as digits to base 4 leave a free bit before each one.
+    spread_y, spread_x = (F.conv(F.bin(axis), 4, 10).cast("bigint") for axis in (y, x))
+    return F.when(on_earth(latitude, longitude), spread_y * 2 + spread_x).otherwise(F.lit(-1).cast("bigint"))
 
 
 def _with_file(rows: DataFrame, work: str, file_rows: int) -> DataFrame:
     """``rows`` with the number of their ``file`` within their service date, by their ``place``.
 
-    Only dates too large for one file are looked at.  A file holds a stretch of places, and rows of one place may be dealt to several.
+    Places are counted only on dates too large for one file.  A file holds a stretch of places, and rows of one place may be dealt to several.
     """
     spark = rows.sparkSession
-    counts = rows.groupBy("service_date", "place").agg(F.count(F.lit(1)).alias("here"))
-    counts.write.parquet(f"{work}/counts")
-    counts = spark.read.parquet(f"{work}/counts")
-    large = counts.groupBy("service_date").agg(F.sum("here").alias("n")).where(F.col("n") > file_rows)
-    if large.isEmpty():
+    sizes = rows.groupBy("service_date").agg(F.count(F.lit(1)).alias("n"))
+    large = [r[0] for r in sizes.where(F.col("n") > file_rows).select("service_date").collect()]
+    if not large:
         return rows.withColumn("file", F.lit(0).cast("bigint"))
-    before = F.expr("sum(here) over (partition by service_date order by place) - here")
-    # Stored, so that Spark can split a place with very many rows.  A null date is one more date.
-    (counts.withColumn("before", before).withColumn("day", F.struct("service_date"))
-     .join(large.select(F.struct("service_date").alias("day")), "day", "left_semi").drop("service_date").write.parquet(f"{work}/stretches"))
-    joined = rows.withColumn("day", F.struct("service_date")).join(spark.read.parquet(f"{work}/stretches"), ["day", "place"], "left")
-    number = F.floor((F.col("before") + F.pmod(F.xxhash64(*rows.columns), F.col("here"))) / file_rows)
+    in_order = Window.partitionBy("service_date").orderBy("place")
+    counts = rows.where(on_dates(large)).groupBy("service_date", "place").agg(F.count(F.lit(1)).alias("here"))
+    counts = counts.withColumn("after", F.sum("here").over(in_order)).withColumn("before", F.col("after") - F.col("here"))
+    # Only the places where a file ends are kept: at most one row for each file, whatever the number of places.
+    ends = counts.where(F.floor(F.col("before") / file_rows) < F.floor(F.col("after") / file_rows))
+    (ends.select(F.col("service_date").alias("day"), F.col("place").alias("end"), F.lead("place").over(in_order).alias("next_end"), "here", "before", "after")
+     .write.parquet(f"{work}/ends"))
+    at_or_past = (F.col("place") >= F.col("end")) & (F.col("next_end").isNull() | (F.col("place") < F.col("next_end")))
+    joined = rows.join(F.broadcast(spark.read.parquet(f"{work}/ends")), F.col("service_date").eqNullSafe(F.col("day")) & at_or_past, "left")
+    dealt = F.col("before") + F.pmod(F.xxhash64(*rows.columns), F.col("here"))
+    number = F.floor(F.when(F.col("place") == F.col("end"), dealt).otherwise(F.col("after")) / file_rows)
     return joined.select(*rows.columns, F.coalesce(number, F.lit(0)).alias("file"))
 
 
@@ -70,7 +71,7 @@ def compact_table(rows: DataFrame, place: Column, order: list[str], path: str, f
 
     Every row stays as it is, repeats included.  No file holds more than ``most_rows`` rows.
     """
-    placed = _with_file(rows.withColumn("place", place), new_run_dir(rows.sparkSession, "compaction"), file_rows)
+    placed = _with_file(rows.withColumn("place", F.coalesce(place, F.lit(-1))), new_run_dir(rows.sparkSession, "compaction"), file_rows)
     (placed.repartition("service_date", "file").sortWithinPartitions("service_date", "file", "place", *order).drop("place", "file")
      .write.option("maxRecordsPerFile", most_rows).partitionBy("service_date").parquet(path))
 
